@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.plans import analysis, checks, dashboard, datasets, deliveries, ingest
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
-from crashlake.session import shared_folder
+from crashlake.session import new_run_folder, shared_folder
 from crashlake.sources.tables import publish_view, save_table
 
 
@@ -357,3 +357,35 @@ def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.csv_malformed_lines(export_lines(spark, tables_dir))
+
+
+# -- streaming -------------------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
+    """Run a dataset stream over the raw records until they are all processed, in a fresh
+    run folder (checkpoint and output), and return the maintained table."""
+    from crashlake.streaming import aggregates
+
+    run = new_run_folder(spark, f"stream-{name}")
+    raw = aggregates.raw_stream(spark, f"{tables_dir.rstrip('/')}/unfall_roh.parquet")
+    query = start(raw, f"{run}/result", f"{run}/checkpoint")
+    query.awaitTermination()
+    return aggregates.read_result(spark, f"{run}/result")
+
+
+def streaming_accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlake.streaming.aggregates import start_accident_counts
+    return _run_stream(spark, tables_dir, "unfaelle", start_accident_counts).select(
+        *datasets.ACCIDENT_KEYS, "unfaelle", "toedliche")
+
+
+def streaming_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlake.streaming.aggregates import start_geo_grid
+    return _run_stream(spark, tables_dir, "karte", start_geo_grid).select(
+        "jahr", "bundesland", "lat", "lon", "unfaelle", "toedliche")
+
+
+def streaming_delivery_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crashlake.streaming.aggregates import start_delivery_monitor
+    return _run_stream(spark, tables_dir, "lieferungen", start_delivery_monitor).select(
+        "quelldatei", "datei_zeit", "zeilen", "jahre", "min_jahr", "max_jahr", "rescued", "ohne_id")

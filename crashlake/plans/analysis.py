@@ -17,6 +17,7 @@ from crashlake.operators.ranking import top_n, top_n_per_group
 from crashlake.operators.reshape import all_false, any_flag, exactly_one
 from crashlake.plans import codebook as cb
 from crashlake.plans.datasets import weekday_abbreviation
+from crashlake.plans.silver import BRIDGE_ROWS_SQL, SILVER_ROWS_SQL
 
 FLAGS = list(cb.MODES)
 
@@ -184,3 +185,127 @@ def approx_grid_cells_by_year(silver: DataFrame, digits: int = 1, box: Mapping =
     return (inside.groupBy("jahr")
             .agg(F.approx_count_distinct(cell, rsd).cast("double").alias("zellen_ungefaehr"))
             .orderBy(F.col("jahr").asc_nulls_first()))
+
+
+# -- analyses in plain SQL (DuckDB dialect) over ``unfall_roh`` ------------------------------
+_S = f"({SILVER_ROWS_SQL}) s"
+_B = f"({BRIDGE_ROWS_SQL}) b"
+_FATAL = "CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT)"
+_SHARE = "100.0 * CAST(count(*) FILTER (WHERE ist_toedlich) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
+
+DISTRICT_ACCIDENTS_SQL = f"""
+SELECT kreis_ags, jahr, min(bundesland) AS bundesland, CAST(count(*) AS BIGINT) AS unfaelle,
+       {_FATAL} AS toedliche
+FROM {_S} GROUP BY kreis_ags, jahr
+"""
+
+TOP_DISTRICTS_PER_YEAR_SQL = f"""
+SELECT jahr, CAST(rang AS INTEGER) AS rang, kreis_ags, unfaelle, toedliche FROM (
+  SELECT jahr, kreis_ags, unfaelle, toedliche,
+         row_number() OVER (PARTITION BY jahr ORDER BY unfaelle DESC, kreis_ags) AS rang
+  FROM (SELECT jahr, kreis_ags, CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche
+        FROM {_S} WHERE jahr IS NOT NULL AND kreis_ags IS NOT NULL GROUP BY jahr, kreis_ags) a
+) r WHERE rang <= 10
+"""
+
+GRID_HOTSPOTS_SQL = f"""
+SELECT CAST(rang AS INTEGER) AS rang, lat, lon, unfaelle, toedliche FROM (
+  SELECT lat, lon, unfaelle, toedliche,
+         row_number() OVER (ORDER BY toedliche DESC, unfaelle DESC, lat, lon) AS rang
+  FROM (SELECT CAST(round(lat_text, 1) AS DOUBLE) AS lat, CAST(round(lon_text, 1) AS DOUBLE) AS lon,
+               CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche
+        FROM {_S} WHERE lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16 GROUP BY 1, 2) c
+) r WHERE rang <= 20
+"""
+
+YEARLY_CHANGE_BY_STATE_SQL = f"""
+WITH y AS (SELECT bundesland, jahr, CAST(count(*) AS BIGINT) AS unfaelle FROM {_S}
+           WHERE jahr IS NOT NULL AND bundesland IS NOT NULL GROUP BY bundesland, jahr)
+SELECT a.bundesland, a.jahr, a.unfaelle, p.unfaelle AS vorjahr,
+       100.0 * CAST(a.unfaelle - p.unfaelle AS DOUBLE) / CAST(p.unfaelle AS DOUBLE) AS aenderung_pct
+FROM y a LEFT JOIN y p ON a.bundesland = p.bundesland AND p.jahr = a.jahr - 1
+"""
+
+_MODE_FLAGS = """(VALUES ('Fahrrad', 'ist_rad'), ('PKW', 'ist_pkw'), ('Fußgänger', 'ist_fuss'),
+  ('Motorrad', 'ist_krad'), ('Güterkraftfahrzeug', 'ist_lkw'), ('Sonstige', 'ist_sonstige'))"""
+
+MODE_PAIR_MATRIX_SQL = f"""
+WITH s AS (SELECT * FROM {_S}),
+pairs AS (
+  SELECT a.m AS verkehrsmittel_a, b.m AS verkehrsmittel_b, a.f AS fa, b.f AS fb
+  FROM {_MODE_FLAGS} a(m, f), {_MODE_FLAGS} b(m, f) WHERE a.m <> b.m)
+SELECT verkehrsmittel_a, verkehrsmittel_b, unfaelle, toedliche FROM (
+  SELECT p.verkehrsmittel_a, p.verkehrsmittel_b,
+    CAST(count(*) FILTER (WHERE
+      (CASE p.fa WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
+        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)
+      AND (CASE p.fb WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
+        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)) AS BIGINT) AS unfaelle,
+    CAST(count(*) FILTER (WHERE s.ist_toedlich AND
+      (CASE p.fa WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
+        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)
+      AND (CASE p.fb WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
+        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)) AS BIGINT) AS toedliche
+  FROM pairs p, s GROUP BY 1, 2) t
+WHERE unfaelle > 0
+"""
+
+SINGLE_MODE_ACCIDENTS_SQL = f"""
+SELECT verkehrsmittel, CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche, {_SHARE} AS anteil_toedlich_pct
+FROM (SELECT CASE
+        WHEN ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_krad AND NOT ist_lkw AND NOT ist_sonstige THEN 'Fahrrad'
+        WHEN ist_pkw AND NOT ist_rad AND NOT ist_fuss AND NOT ist_krad AND NOT ist_lkw AND NOT ist_sonstige THEN 'PKW'
+        WHEN ist_fuss AND NOT ist_rad AND NOT ist_pkw AND NOT ist_krad AND NOT ist_lkw AND NOT ist_sonstige THEN 'Fußgänger'
+        WHEN ist_krad AND NOT ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_lkw AND NOT ist_sonstige THEN 'Motorrad'
+        WHEN ist_lkw AND NOT ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_krad AND NOT ist_sonstige THEN 'Güterkraftfahrzeug'
+        WHEN ist_sonstige AND NOT ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_krad AND NOT ist_lkw THEN 'Sonstige'
+      END AS verkehrsmittel, ist_toedlich FROM {_S}) t
+WHERE verkehrsmittel IS NOT NULL GROUP BY verkehrsmittel
+"""
+
+MODE_HEATMAP_SQL = f"""
+SELECT verkehrsmittel, stunde, CASE wochentag_nr WHEN 1 THEN 'So' WHEN 2 THEN 'Mo' WHEN 3 THEN 'Di'
+  WHEN 4 THEN 'Mi' WHEN 5 THEN 'Do' WHEN 6 THEN 'Fr' WHEN 7 THEN 'Sa' END AS wochentag_kuerzel,
+  CAST(count(*) AS BIGINT) AS beteiligungen
+FROM {_B} GROUP BY 1, 2, 3
+"""
+
+FATALITY_BY_DAYPART_SQL = f"""
+SELECT tageszeit, ist_wochenende, CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche,
+       {_SHARE} AS anteil_toedlich_pct
+FROM {_S} GROUP BY tageszeit, ist_wochenende
+"""
+
+FATALITY_BY_LIGHT_ROAD_SQL = f"""
+SELECT lichtverhaeltnisse, strassenzustand, CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche,
+       {_SHARE} AS anteil_toedlich_pct
+FROM {_S} GROUP BY lichtverhaeltnisse, strassenzustand
+"""
+
+FATALITY_BY_ACCIDENT_TYPE_SQL = f"""
+SELECT unfalltyp, CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Getötete') AS BIGINT) AS toedliche,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Schwerverletzte') AS BIGINT) AS schwer,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Leichtverletzte') AS BIGINT) AS leicht,
+       100.0 * CAST(count(*) FILTER (WHERE unfallkategorie = 'Getötete') AS DOUBLE) / CAST(count(*) AS DOUBLE)
+         AS anteil_toedlich_pct
+FROM {_S} GROUP BY unfalltyp
+"""
+
+COORDINATE_QUALITY_BY_STATE_SQL = f"""
+SELECT bundesland, CAST(count(*) AS BIGINT) AS zeilen,
+  CAST(count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS BIGINT) AS ohne,
+  CAST(count(*) FILTER (WHERE lat = 0 AND lon = 0) AS BIGINT) AS null_null,
+  CAST(count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0)
+    AND NOT (lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16)) AS BIGINT) AS ausserhalb,
+  CAST(count(*) FILTER (WHERE lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16) AS BIGINT) AS im_rahmen
+FROM {_S} GROUP BY bundesland
+"""
+
+ACCIDENTS_WITHOUT_FLAG_STATUS_SQL = f"""
+SELECT jahr, bundesland, quelldatei,
+  CASE WHEN ist_rad IS NULL OR ist_pkw IS NULL OR ist_fuss IS NULL OR ist_krad IS NULL
+         OR ist_lkw IS NULL OR ist_sonstige IS NULL THEN 'unbestimmt' ELSE 'ohne_flag' END AS status
+FROM {_S}
+WHERE NOT coalesce(ist_rad OR ist_pkw OR ist_fuss OR ist_krad OR ist_lkw OR ist_sonstige, false)
+"""

@@ -18,6 +18,7 @@ from crashlake.operators.quality import (
 )
 from crashlake.operators.reshape import without_flags
 from crashlake.plans import codebook as cb
+from crashlake.plans.silver import SILVER_ROWS_SQL
 
 FLAGS = list(cb.MODES)
 
@@ -203,3 +204,113 @@ def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, popula
     missing = check_unmatched_keys(silver, population)
     r.add("unmatched_state_values", missing, F.count(F.lit(1)), F.count(F.lit(1)) == 0, "0")
     return r.to_df()
+
+
+# -- checks in plain SQL (DuckDB dialect) over ``unfall_roh`` and ``einwohner_land`` --------
+_S = f"({SILVER_ROWS_SQL}) s"
+
+CHECK_ROWS_PER_YEAR_SQL = "SELECT UJAHR, CAST(count(*) AS BIGINT) AS zeilen FROM unfall_roh GROUP BY UJAHR"
+
+CHECK_SCHEMA_DRIFT_SQL = """
+SELECT UJAHR, CAST(count(*) AS BIGINT) AS zeilen, CAST(count(STRZUSTAND) AS BIGINT) AS strzustand,
+       CAST(count(IstStrassenzustand) AS BIGINT) AS iststrassenzustand,
+       CAST(count(OBJECTID) AS BIGINT) AS objectid, CAST(count(OID_) AS BIGINT) AS oid_,
+       CAST(count(_rescued_data) AS BIGINT) AS rescued
+FROM unfall_roh GROUP BY UJAHR
+"""
+
+# Keys in SQL: '<year>-<id>' for rows with an export id; every row without one gets its own
+# generated key, so those rows count once each (when the year is known).
+_KEYED = f"""(SELECT jahr, unfall_id_quelle,
+  CASE WHEN jahr IS NULL THEN NULL WHEN id_text IS NOT NULL THEN CAST(jahr AS VARCHAR) || '-' || id_text
+       END AS key_text,
+  jahr IS NOT NULL AND id_text IS NULL AS generated
+FROM {_S}) k"""
+
+CHECK_KEY_UNIQUE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS zeilen,
+       CAST(count(DISTINCT key_text) + count(*) FILTER (WHERE generated) AS BIGINT) AS ids
+FROM {_KEYED}
+"""
+
+CHECK_KEY_UNIQUE_BY_YEAR_SQL = f"""
+SELECT jahr, CAST(count(*) AS BIGINT) AS zeilen,
+       CAST(count(DISTINCT key_text) + count(*) FILTER (WHERE generated) AS BIGINT) AS ids
+FROM {_KEYED} GROUP BY jahr
+"""
+
+KEY_SOURCE_PROFILE_SQL = f"""
+SELECT jahr, unfall_id_quelle, CAST(count(*) AS BIGINT) AS zeilen,
+       CAST(count(DISTINCT key_text) + count(*) FILTER (WHERE generated) AS BIGINT) AS ids
+FROM {_KEYED} GROUP BY jahr, unfall_id_quelle
+"""
+
+_NULLS = """CAST(count(*) AS BIGINT) AS gesamt,
+  CAST(count(*) FILTER (WHERE unfallkategorie IS NULL) AS BIGINT) AS null_kategorie,
+  CAST(count(*) FILTER (WHERE unfalltyp IS NULL) AS BIGINT) AS null_typ,
+  CAST(count(*) FILTER (WHERE bundesland IS NULL) AS BIGINT) AS null_land,
+  CAST(count(*) FILTER (WHERE wochentag IS NULL) AS BIGINT) AS null_wochentag,
+  CAST(count(*) FILTER (WHERE lichtverhaeltnisse IS NULL) AS BIGINT) AS null_licht,
+  CAST(count(*) FILTER (WHERE strassenzustand IS NULL) AS BIGINT) AS null_strasse,
+  CAST(count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS BIGINT) AS null_koordinate"""
+
+CHECK_NULL_PROFILE_SQL = f"SELECT {_NULLS} FROM {_S}"
+
+NULL_PROFILE_BY_YEAR_SQL = f"SELECT jahr, {_NULLS} FROM {_S} GROUP BY jahr"
+
+CHECK_CODE_FREQUENCY_SQL = "SELECT UTYP1, CAST(count(*) AS BIGINT) AS zeilen FROM unfall_roh GROUP BY UTYP1"
+
+CODE_FREQUENCY_ALL_SQL = """
+WITH v AS (
+  SELECT 'ULAND' AS spalte, ULAND AS wert, ULAND BETWEEN 1 AND 16 AS ok FROM unfall_roh
+  UNION ALL SELECT 'UKATEGORIE', UKATEGORIE, UKATEGORIE BETWEEN 1 AND 3 FROM unfall_roh
+  UNION ALL SELECT 'UTYP1', UTYP1, UTYP1 BETWEEN 1 AND 7 FROM unfall_roh
+  UNION ALL SELECT 'ULICHTVERH', ULICHTVERH, ULICHTVERH BETWEEN 0 AND 2 FROM unfall_roh
+  UNION ALL SELECT 'UWOCHENTAG', UWOCHENTAG, UWOCHENTAG BETWEEN 1 AND 7 FROM unfall_roh
+  UNION ALL SELECT 'USTUNDE', USTUNDE, USTUNDE BETWEEN 0 AND 23 FROM unfall_roh
+  UNION ALL SELECT 'STRZUSTAND', STRZUSTAND, STRZUSTAND BETWEEN 0 AND 2 FROM unfall_roh
+  UNION ALL SELECT 'IstStrassenzustand', IstStrassenzustand, IstStrassenzustand BETWEEN 0 AND 2 FROM unfall_roh
+  UNION ALL SELECT 'IstRad', IstRad, IstRad IN (0, 1) FROM unfall_roh
+  UNION ALL SELECT 'IstPKW', IstPKW, IstPKW IN (0, 1) FROM unfall_roh
+  UNION ALL SELECT 'IstFuss', IstFuss, IstFuss IN (0, 1) FROM unfall_roh
+  UNION ALL SELECT 'IstKrad', IstKrad, IstKrad IN (0, 1) FROM unfall_roh
+  UNION ALL SELECT 'IstGkfz', IstGkfz, IstGkfz IN (0, 1) FROM unfall_roh
+  UNION ALL SELECT 'IstSonstige', IstSonstige, IstSonstige IN (0, 1) FROM unfall_roh)
+SELECT spalte, CAST(wert AS INTEGER) AS wert, CAST(count(*) AS BIGINT) AS zeilen, bool_or(ok) AS bekannt
+FROM v GROUP BY spalte, wert
+"""
+
+CHECK_BRIDGE_INTEGRITY_SQL = f"""
+WITH k AS (SELECT *, CASE WHEN jahr IS NULL THEN NULL
+                          WHEN id_text IS NOT NULL THEN CAST(jahr AS VARCHAR) || '-' || id_text END AS key_text,
+                  coalesce(ist_rad OR ist_pkw OR ist_fuss OR ist_krad OR ist_lkw OR ist_sonstige, false) AS in_bridge
+           FROM {_S})
+SELECT CAST(count(*) AS BIGINT) AS zeilen_silver,
+       CAST(sum(coalesce(ist_rad, false)::INT + coalesce(ist_pkw, false)::INT + coalesce(ist_fuss, false)::INT
+                + coalesce(ist_krad, false)::INT + coalesce(ist_lkw, false)::INT
+                + coalesce(ist_sonstige, false)::INT) AS BIGINT) AS zeilen_beteiligte,
+       CAST(count(DISTINCT key_text) FILTER (WHERE in_bridge)
+            + count(*) FILTER (WHERE in_bridge AND jahr IS NOT NULL AND id_text IS NULL) AS BIGINT) AS ids_beteiligte,
+       CAST(count(*) FILTER (WHERE NOT ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_krad
+                               AND NOT ist_lkw AND NOT ist_sonstige) AS BIGINT) AS ohne_flag
+FROM k
+"""
+
+CHECK_JOIN_COVERAGE_SQL = f"""
+SELECT CAST(count(DISTINCT s.bundesland) AS BIGINT) AS bundeslaender_im_join,
+       CAST(count(*) AS BIGINT) AS unfaelle_im_join
+FROM {_S} JOIN einwohner_land e ON s.bundesland = e.bundesland
+"""
+
+CHECK_UNMATCHED_KEYS_SQL = f"""
+SELECT DISTINCT s.bundesland FROM {_S}
+WHERE NOT EXISTS (SELECT 1 FROM einwohner_land e WHERE e.bundesland = s.bundesland)
+"""
+
+FILE_DELIVERY_PROFILE_SQL = """
+SELECT quelldatei, max(datei_zeit) AS datei_zeit, CAST(count(*) AS BIGINT) AS zeilen,
+       CAST(count(DISTINCT UJAHR) AS BIGINT) AS jahre, min(UJAHR) AS min_jahr, max(UJAHR) AS max_jahr,
+       CAST(count(_rescued_data) AS BIGINT) AS rescued,
+       CAST(count(*) FILTER (WHERE OBJECTID IS NULL AND OID_ IS NULL AND UIDENTSTLAE IS NULL) AS BIGINT) AS ohne_id
+FROM unfall_roh GROUP BY quelldatei
+"""

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from crashlake.operators.measures import order_by_list
 from crashlake.plans import codebook as cb
-from crashlake.plans.datasets import accidents_dataset, modes_dataset, states_dataset
+from crashlake.plans.datasets import (
+    DS_BUNDESLAND_SQL, DS_UNFAELLE_SQL, DS_VERKEHRSMITTEL_SQL, accidents_dataset, modes_dataset,
+    states_dataset,
+)
 
 Filters = Mapping[str, Sequence] | None
 
@@ -132,3 +135,117 @@ def mode_share_by_state(ds_modes: DataFrame, filters: Filters = None) -> DataFra
         "anteil_pct",
         F.try_divide(F.lit(100.0) * F.col("beteiligungen").cast("double"), state_total.cast("double")))
         .orderBy(F.col("bundesland").asc_nulls_first(), F.col("verkehrsmittel").asc_nulls_first()))
+
+
+# -- dashboard queries in plain SQL (DuckDB dialect), over the dataset statements ----------
+_WEEKDAY_ABBR = """CASE wochentag_nr WHEN 1 THEN 'So' WHEN 2 THEN 'Mo' WHEN 3 THEN 'Di'
+  WHEN 4 THEN 'Mi' WHEN 5 THEN 'Do' WHEN 6 THEN 'Fr' WHEN 7 THEN 'Sa' END"""
+_MODE_SHORT = """CASE verkehrsmittel WHEN 'Fahrrad' THEN 'Rad' WHEN 'PKW' THEN 'PKW'
+  WHEN 'Fußgänger' THEN 'Fuß' WHEN 'Motorrad' THEN 'Moto' WHEN 'Güterkraftfahrzeug' THEN 'LKW'
+  WHEN 'Sonstige' THEN 'Sonst' ELSE verkehrsmittel END"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+SELECT stunde, {_WEEKDAY_ABBR} AS wochentag_kuerzel, CAST(sum(unfaelle) AS BIGINT) AS unfaelle
+FROM ({DS_UNFAELLE_SQL}) d GROUP BY 1, 2
+"""
+
+YEARLY_TREND_SQL = f"""
+SELECT jahr, CAST(sum(unfaelle) AS BIGINT) AS unfaelle FROM ({DS_UNFAELLE_SQL}) d GROUP BY jahr
+"""
+
+TOTAL_ACCIDENTS_SQL = f"SELECT CAST(sum(unfaelle) AS BIGINT) AS unfaelle FROM ({DS_UNFAELLE_SQL}) d"
+
+TOTAL_FATAL_ACCIDENTS_SQL = f"SELECT CAST(sum(toedliche) AS BIGINT) AS toedliche FROM ({DS_UNFAELLE_SQL}) d"
+
+FATALITY_RATE_SQL = f"""
+SELECT 100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(unfaelle) AS DOUBLE), 0)
+       AS anteil_toedlich_pct
+FROM ({DS_UNFAELLE_SQL}) d
+"""
+
+_STATE_RATE = """100000.0 * CAST(sum(unfaelle) AS DOUBLE) / CAST(max(einwohner) AS DOUBLE)
+       / nullif(CAST(count(DISTINCT jahr) AS DOUBLE), 0)"""
+
+STATE_RATE_PER_100K_SQL = f"""
+SELECT bundesland, {_STATE_RATE} AS unfaelle_je_100k
+FROM ({DS_BUNDESLAND_SQL}) d GROUP BY bundesland
+"""
+
+FILTERED_STATE_RATE_PER_100K_SQL = f"""
+SELECT bundesland, {_STATE_RATE} AS unfaelle_je_100k
+FROM ({DS_BUNDESLAND_SQL}) d WHERE jahr IN (2023, 2024) GROUP BY bundesland
+"""
+
+STATE_RATE_SPREAD_SQL = f"""
+SELECT max(unfaelle_je_100k) / nullif(min(unfaelle_je_100k), 0) AS faktor
+FROM ({STATE_RATE_PER_100K_SQL}) r
+"""
+
+INVOLVEMENTS_BY_MODE_SQL = f"""
+SELECT {_MODE_SHORT} AS verkehrsmittel_kurz, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY 1
+"""
+
+FATALITY_RATE_BY_MODE_SQL = f"""
+SELECT {_MODE_SHORT} AS verkehrsmittel_kurz,
+       100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(beteiligungen) AS DOUBLE), 0)
+       AS toedliche_beteiligung
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY 1
+"""
+
+FILTERED_MODE_FATALITY_SQL = f"""
+SELECT {_MODE_SHORT} AS verkehrsmittel_kurz, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen,
+       100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(beteiligungen) AS DOUBLE), 0)
+       AS toedliche_beteiligung
+FROM ({DS_VERKEHRSMITTEL_SQL}) d WHERE bundesland IN ('Bayern', 'Nordrhein-Westfalen') GROUP BY 1
+"""
+
+ACCIDENT_TYPES_BY_MODE_SQL = f"""
+SELECT unfalltyp, {_MODE_SHORT} AS verkehrsmittel_kurz, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY 1, 2
+"""
+
+FILTERED_HEATMAP_SQL = f"""
+SELECT stunde, {_WEEKDAY_ABBR} AS wochentag_kuerzel, CAST(sum(unfaelle) AS BIGINT) AS unfaelle
+FROM ({DS_UNFAELLE_SQL}) d WHERE jahr IN (2025) AND bundesland IN ('Berlin') GROUP BY 1, 2
+"""
+
+FATALITY_BY_STATE_YEAR_SQL = f"""
+SELECT jahr, bundesland, CAST(sum(unfaelle) AS BIGINT) AS unfaelle, CAST(sum(toedliche) AS BIGINT) AS toedliche,
+       100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(unfaelle) AS DOUBLE), 0) AS anteil_toedlich_pct
+FROM ({DS_UNFAELLE_SQL}) d GROUP BY jahr, bundesland
+"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT jahr, monat, CAST(sum(unfaelle) AS BIGINT) AS unfaelle, CAST(sum(toedliche) AS BIGINT) AS toedliche
+FROM ({DS_UNFAELLE_SQL}) d GROUP BY jahr, monat
+"""
+
+STATE_YEAR_RATE_PER_100K_SQL = f"""
+SELECT jahr, bundesland, unfaelle, 100000.0 * CAST(unfaelle AS DOUBLE) / CAST(einwohner AS DOUBLE)
+       AS unfaelle_je_100k
+FROM ({DS_BUNDESLAND_SQL}) d
+"""
+
+MODE_YEARLY_TREND_SQL = f"""
+SELECT jahr, verkehrsmittel, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen,
+       CAST(sum(toedliche) AS BIGINT) AS toedliche,
+       100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(beteiligungen) AS DOUBLE), 0)
+       AS toedliche_beteiligung
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY jahr, verkehrsmittel
+"""
+
+FATALITY_BY_MODE_YEAR_SQL = f"""
+SELECT jahr, {_MODE_SHORT} AS verkehrsmittel_kurz, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen,
+       CAST(sum(toedliche) AS BIGINT) AS toedliche,
+       100.0 * CAST(sum(toedliche) AS DOUBLE) / nullif(CAST(sum(beteiligungen) AS DOUBLE), 0)
+       AS toedliche_beteiligung
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY 1, 2
+"""
+
+MODE_SHARE_BY_STATE_SQL = f"""
+SELECT bundesland, verkehrsmittel, CAST(sum(beteiligungen) AS BIGINT) AS beteiligungen,
+       100.0 * CAST(sum(beteiligungen) AS DOUBLE)
+         / CAST(sum(sum(beteiligungen)) OVER (PARTITION BY bundesland) AS DOUBLE) AS anteil_pct
+FROM ({DS_VERKEHRSMITTEL_SQL}) d GROUP BY bundesland, verkehrsmittel
+"""

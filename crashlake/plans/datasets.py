@@ -17,6 +17,7 @@ from crashlake.operators.geo import grid_counts, within_bbox
 from crashlake.operators.joins import enrich
 from crashlake.operators.measures import Dataset, per_capita, ratio, sum_long
 from crashlake.plans import codebook as cb
+from crashlake.plans.silver import BRIDGE_ROWS_SQL, SILVER_ROWS_SQL
 
 ACCIDENT_KEYS = ["jahr", "monat", "wochentag", "wochentag_nr", "stunde", "bundesland"]
 MODE_KEYS = ["jahr", "bundesland", "verkehrsmittel", "unfalltyp"]
@@ -110,3 +111,41 @@ def states_dataset(df: DataFrame) -> Dataset:
                   "unfaelle_je_100k": lambda: per_capita("unfaelle", "einwohner", "jahr")},
         unit_measures={"unfaelle_je_100k": "bundesland"},
     )
+
+
+# -- the datasets in plain SQL (DuckDB dialect) over ``unfall_roh`` and ``einwohner_land`` ----
+
+DS_UNFAELLE_SQL = f"""
+SELECT jahr, monat, wochentag, wochentag_nr, stunde, bundesland,
+       CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
+FROM ({SILVER_ROWS_SQL}) s
+GROUP BY jahr, monat, wochentag, wochentag_nr, stunde, bundesland
+"""
+
+DS_VERKEHRSMITTEL_SQL = f"""
+SELECT jahr, bundesland, verkehrsmittel, unfalltyp,
+       CAST(count(*) AS BIGINT) AS beteiligungen,
+       CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
+FROM ({BRIDGE_ROWS_SQL}) b
+GROUP BY jahr, bundesland, verkehrsmittel, unfalltyp
+"""
+
+DS_KARTE_SQL = f"""
+SELECT jahr, bundesland, CAST(round(lat_text, 1) AS DOUBLE) AS lat,
+       CAST(round(lon_text, 1) AS DOUBLE) AS lon,
+       CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
+FROM ({SILVER_ROWS_SQL}) s
+WHERE lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16
+GROUP BY jahr, bundesland, round(lat_text, 1), round(lon_text, 1)
+HAVING count(*) >= 5
+"""
+
+DS_BUNDESLAND_SQL = f"""
+SELECT s.jahr, s.bundesland, e.einwohner,
+       CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE s.ist_toedlich) AS BIGINT) AS toedliche
+FROM ({SILVER_ROWS_SQL}) s JOIN einwohner_land e ON s.bundesland = e.bundesland
+GROUP BY s.jahr, s.bundesland, e.einwohner
+"""

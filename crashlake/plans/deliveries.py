@@ -186,3 +186,66 @@ def refresh_silver_partitions(current: DataFrame, silver_path: str,
     columns = rebuilt.columns
     save_table(rebuilt, silver_path, partition_by=["jahr"], mode="partitions")
     return load_table(spark, silver_path, columns=columns)
+
+
+# -- delivery reports in plain SQL (DuckDB dialect) over ``unfall_roh`` ----------------------
+_LIEFERJAHR = "TRY_CAST(regexp_extract(quelldatei, '(\\d{4})', 1) AS INTEGER)"
+
+CURRENT_ROWS_SQL = f"""
+SELECT r.* FROM unfall_roh r JOIN (
+  SELECT quelldatei FROM (
+    SELECT quelldatei, row_number() OVER (PARTITION BY lieferjahr ORDER BY datei_zeit DESC, quelldatei DESC) AS rn
+    FROM (SELECT quelldatei, {_LIEFERJAHR} AS lieferjahr, max(datei_zeit) AS datei_zeit
+          FROM unfall_roh GROUP BY quelldatei) f) w
+  WHERE rn = 1) c ON r.quelldatei = c.quelldatei
+"""
+
+CURRENT_ACCIDENTS_BY_YEAR_SQL = f"""
+SELECT UJAHR AS jahr, CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE UKATEGORIE = 1) AS BIGINT) AS toedliche
+FROM (SELECT DISTINCT * FROM ({CURRENT_ROWS_SQL}) c
+      WHERE XGCSWGS84 IS DISTINCT FROM 'XGCSWGS84') d
+GROUP BY UJAHR
+"""
+
+DELIVERY_COMPARISON_SQL = """
+WITH r AS (SELECT UIDENTSTLAE AS id, quelldatei = 'unfaelle_2025_vorab.csv' AS vorab, UKATEGORIE AS kat
+           FROM unfall_roh
+           WHERE quelldatei IN ('unfaelle_2025_vorab.csv', 'unfaelle_2025.csv')
+             AND UIDENTSTLAE IS NOT NULL AND UIDENTSTLAE <> 'UIDENTSTLAE'),
+ids AS (SELECT id, bool_or(vorab) AS v, bool_or(NOT vorab) AS f FROM r GROUP BY id),
+changed AS (SELECT DISTINCT p.id FROM r p JOIN r q ON p.id = q.id
+            WHERE p.vorab AND NOT q.vorab AND p.kat IS DISTINCT FROM q.kat),
+st AS (SELECT CASE WHEN v AND f THEN 'beide' WHEN v THEN 'nur_vorab' ELSE 'nur_final' END AS status,
+              id IN (SELECT id FROM changed) AND v AND f AS ch FROM ids)
+SELECT s.status, CAST(count(st.status) AS BIGINT) AS ids,
+       CAST(count(*) FILTER (WHERE st.ch) AS BIGINT) AS kategorie_geaendert
+FROM (VALUES ('nur_vorab'), ('nur_final'), ('beide')) s(status) LEFT JOIN st ON s.status = st.status
+GROUP BY s.status
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT quelldatei, UJAHR, OBJECTID, OID_, UIDENTSTLAE, kopien FROM (
+  SELECT *, CAST(count(*) AS BIGINT) AS kopien FROM unfall_roh GROUP BY ALL) d
+WHERE kopien > 1
+"""
+
+EXPORT_ID_COLLISIONS_SQL = """
+SELECT UIDENTSTLAE, CAST(count(*) AS BIGINT) AS datensaetze, CAST(count(DISTINCT UJAHR) AS BIGINT) AS jahre,
+       CAST(count(DISTINCT quelldatei) AS BIGINT) AS dateien
+FROM (SELECT DISTINCT * FROM unfall_roh
+      WHERE quelldatei <> 'unfaelle_2025_vorab.csv' AND UIDENTSTLAE IS NOT NULL AND UIDENTSTLAE <> 'UIDENTSTLAE') d
+GROUP BY UIDENTSTLAE HAVING count(*) >= 2
+"""
+
+LATE_RECORD_REPORT_SQL = f"""
+SELECT {_LIEFERJAHR} AS lieferjahr, UJAHR, quelldatei, CAST(count(*) AS BIGINT) AS zeilen
+FROM unfall_roh WHERE UJAHR IS NOT NULL AND UJAHR IS DISTINCT FROM {_LIEFERJAHR}
+GROUP BY 1, 2, 3
+"""
+
+RESCUED_ROWS_QUARANTINE_SQL = """
+SELECT quelldatei, UJAHR, OBJECTID, OID_, UIDENTSTLAE, _rescued_data,
+       CASE WHEN XGCSWGS84 = 'XGCSWGS84' THEN 'kopfzeile' ELSE 'fehlerhaft' END AS grund
+FROM unfall_roh WHERE _rescued_data IS NOT NULL
+"""

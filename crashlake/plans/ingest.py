@@ -33,3 +33,14 @@ def csv_header_layouts(export_lines: DataFrame) -> DataFrame:
 def csv_malformed_lines(export_lines: DataFrame) -> DataFrame:
     """Data lines repeating the header or with too few or too many fields."""
     return malformed_lines(export_lines)
+
+
+# Header layouts in plain SQL (DuckDB dialect) over ``export_zeilen``; headers are ASCII.
+CSV_HEADER_LAYOUTS_SQL = """
+SELECT quelldatei, rtrim(decode(max(zeile) FILTER (WHERE zeile_nr = 1)), chr(13)) AS header,
+       CAST(len(string_split(rtrim(decode(max(zeile) FILTER (WHERE zeile_nr = 1)), chr(13)), ';')) AS INTEGER)
+         AS spalten,
+       CAST(count(*) FILTER (WHERE zeile_nr > 1 AND octet_length(zeile) > 0 AND zeile <> '\\x0D'::BLOB) AS BIGINT)
+         AS zeilen
+FROM export_zeilen WHERE quelldatei LIKE '%.csv' GROUP BY quelldatei
+"""

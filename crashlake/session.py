@@ -34,13 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder, as named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts live below it, so every executor
-    sees them.  Raises when the session names no such folder.
+    sees them.  When the session names no checkpoint folder, a folder inside the
+    session's warehouse (``spark.sql.warehouse.dir``, also cluster-wide storage) is used
+    and registered as the checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_crashlake_shared")
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
     return folder.rstrip("/")
 
 
