@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.operators.measures import order_by_list
+from crashlake.operators.measures import apply_filters, order_by_list
 from crashlake.plans import codebook as cb
 from crashlake.plans.datasets import (
     DS_BUNDESLAND_SQL, DS_UNFAELLE_SQL, DS_VERKEHRSMITTEL_SQL, accidents_dataset, modes_dataset,
@@ -105,10 +105,13 @@ def monthly_trend(ds_unfaelle: DataFrame, filters: Filters = None) -> DataFrame:
 
 
 def state_year_rate_per_100k(ds_bundesland: DataFrame, filters: Filters = None) -> DataFrame:
-    """Accidents per 100,000 residents for every state and year (one year per row)."""
-    out = states_dataset(ds_bundesland).query(["jahr", "bundesland"], ["unfaelle", "unfaelle_je_100k"],
-                                              filters)
-    return out.orderBy(F.col("jahr").asc_nulls_first(), "bundesland")
+    """Accidents per 100,000 residents for every state and year (one year per row, so no
+    division by a number of years; a NULL year keeps its own row)."""
+    per_row = apply_filters(ds_bundesland, filters).groupBy("jahr", "bundesland").agg(
+        F.sum("unfaelle").cast("long").alias("unfaelle"), F.max("einwohner").alias("einwohner"))
+    rate = F.try_divide(F.lit(100000.0) * F.col("unfaelle").cast("double"), F.col("einwohner").cast("double"))
+    return (per_row.select("jahr", "bundesland", "unfaelle", rate.alias("unfaelle_je_100k"))
+            .orderBy(F.col("jahr").asc_nulls_first(), "bundesland"))
 
 
 def mode_yearly_trend(ds_modes: DataFrame, filters: Filters = None) -> DataFrame:
