@@ -4,7 +4,8 @@ records repeat, collide or arrived late.
 A delivery year is the four-digit year in the file name, not the accident year: late
 records of December sit in the next year's file.  A newer file of a delivery year replaces
 everything loaded before from that year.  Per-file metadata (a handful of rows per file) is
-computed with an aggregate and joined back with a checked broadcast; the raw rows are never
+computed with an aggregate, stored once as a small table (so the planner sees its real size
+and broadcasts it when it is under the threshold) and joined back; the raw rows are never
 collected.
 """
 
@@ -14,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.columns import delivery_year
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans import codebook as cb
 from crashlake.plans.silver import build_silver
-from crashlake.sources.tables import load_table, save_table, table_exists
+from crashlake.sources.tables import load_table, save_table, stage, table_exists
 
 HEADER_MARK_COLUMN = "XGCSWGS84"
 
@@ -41,7 +41,7 @@ def latest_files(files: DataFrame) -> DataFrame:
 
 def current_deliveries(bronze: DataFrame) -> DataFrame:
     """Raw rows of the newest file of each delivery year, all columns unchanged."""
-    newest = broadcast_if_small(latest_files(delivery_files(bronze)).select("quelldatei"))
+    newest = stage(latest_files(delivery_files(bronze)).select("quelldatei"), "newest_files")
     return bronze.join(newest, "quelldatei", "left_semi").select(*bronze.columns)
 
 
@@ -171,9 +171,9 @@ def refresh_silver_partitions(current: DataFrame, silver_path: str,
         return load_table(spark, silver_path)
     lieferjahr = delivery_year("quelldatei")
     new_rows = current.where(lieferjahr.isin(replaced_files_years))
-    current_files = current.select("quelldatei").distinct()
+    current_files = stage(current.select("quelldatei").distinct(), "current_files")
     stored = load_table(spark, silver_path)
-    gone = stored.join(broadcast_if_small(current_files), "quelldatei", "left_anti")
+    gone = stored.join(current_files, "quelldatei", "left_anti")
     touched = (new_rows.select(F.col("UJAHR").alias("jahr"))
                .unionByName(gone.select("jahr")).distinct().collect())
     years = [r["jahr"] for r in touched]

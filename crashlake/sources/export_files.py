@@ -7,8 +7,10 @@ every field by name against its own file's header:
 
 * one scan of the text, decoded with the files' charset by the CSV source (one column per
   line, no quoting), split into tasks like any file scan;
-* headers are found from the first split of each file (``_metadata.file_block_start = 0``)
-  and joined back as a small, size-checked broadcast table (one row per file);
+* headers are found from the first split of each file (``_metadata.file_block_start = 0``),
+  stored once as a small table (one row per file) in the shared folder and joined back;
+  the planner broadcasts it when its stored size is below the broadcast threshold and
+  uses a shuffle join otherwise;
 * fields are typed with ``try_cast``; anything unreadable, surplus or missing is kept in a
   JSON rescue column, so no input is lost or silently shifted.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.columns import plain_file_name
-from crashlake.operators.joins import broadcast_if_small
+from crashlake.sources.tables import stage
 
 # A field separator that never occurs in text lines, so each line is read as one field.
 _WHOLE_LINE_SEP = "\u0001"
@@ -76,7 +78,7 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     does not read as its type is NULL and recorded in ``rescue_col`` (field name -> raw
     text), as are surplus fields (``_c<position>``) and missing ones (``_fehlende_felder``).
     """
-    joined = (lines.join(broadcast_if_small(headers), "file", "inner")
+    joined = (lines.join(headers, "file", "inner")
               .where(F.col("pos") != F.col("header_pos")))
     fields = F.split(F.col("line"), _regex_literal(sep), -1)
     names = F.split(F.col("header"), _regex_literal(sep), -1)
@@ -130,7 +132,7 @@ def read_export_folder(spark: SparkSession, folder: str, type_hints: Mapping[str
     name, in that order, followed by ``rescue_col`` and ``file_col``.
     """
     lines = read_lines(spark, folder, encoding=encoding, glob=glob)
-    headers = file_headers(lines)
+    headers = stage(file_headers(lines), "headers")
     found = header_columns(headers, preferred=required, sep=sep)
     columns = list(required) + [c for c in found if c not in required]
     return parse_by_header(lines, headers, columns, type_hints, default_type, sep=sep,
@@ -164,13 +166,14 @@ def malformed_lines(lines: DataFrame, sep: str = ";", **kw) -> DataFrame:
     """Data lines that repeat their file's header or whose field count differs from it."""
     file_col, number_col = kw.get("file_col", "quelldatei"), kw.get("number_col", "zeile_nr")
     dec = decoded_lines(lines, **kw)
-    headers = dec.where(F.col(number_col) == 1).select(file_col, F.col("text").alias("header"))
+    headers = stage(dec.where(F.col(number_col) == 1).select(file_col, F.col("text").alias("header")),
+                    "headers")
     data = dec.where((F.col(number_col) > 1) & (F.col("text") != ""))
 
     def count(c: Column) -> Column:
         return F.size(F.split(c, _regex_literal(sep), -1)).cast("int")
 
-    out = data.join(broadcast_if_small(headers), file_col, "inner").select(
+    out = data.join(headers, file_col, "inner").select(
         file_col, number_col, count(F.col("text")).alias("felder"),
         count(F.col("header")).alias("erwartet"), (F.col("text") == F.col("header")).alias("same"))
     art = (F.when(F.col("same"), F.lit("kopfzeile"))
