@@ -1,24 +1,25 @@
 """Reading folders of delimited export files whose headers drift from file to file.
 
 Spark's CSV reader applies one header to every file by position, which silently shifts
-values into the wrong columns when layouts differ.  This reader instead scans the folder
-once as decoded lines, takes each file's first line as that file's header, and resolves
-every field by name against its own file's header:
-
-* one scan of the text, decoded with the files' charset by the CSV source (one column per
-  line, no quoting), split into tasks like any file scan;
-* headers are found from the first split of each file (``_metadata.file_block_start = 0``),
-  stored once as a small table (one row per file) in the shared folder and joined back;
-  the planner broadcasts it when its stored size is below the broadcast threshold and
-  uses a shuffle join otherwise;
-* fields are typed with ``try_cast``; anything unreadable, surplus or missing is kept in a
-  JSON rescue column, so no input is lost or silently shifted.
+values into the wrong columns when layouts differ.  This reader instead resolves every field
+by name against its own file's header, in two steps:
+
+* headers: the folder is listed with the binary-file source without reading contents, and a
+  small Arrow-batched task reads only the first line of each file (one row per file);
+* data: one scan of all files as decoded lines (the CSV source with a separator that never
+  occurs, so the charset is honoured and each file's first line is dropped), joined to the
+  header table by file path.  The header table is stored once in the shared folder, so the
+  planner sees its real size and broadcasts it when it is small, or shuffles otherwise.
+
+Fields are typed with ``try_cast``; anything unreadable, surplus or missing is kept in a JSON
+rescue column, so no input is lost or silently shifted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,40 +28,75 @@ from crashlake.sources.tables import stage
 
 # A field separator that never occurs in text lines, so each line is read as one field.
 _WHOLE_LINE_SEP = "\u0001"
+_CHUNK = 1 << 16
+
+
+def _line_reader(spark: SparkSession, encoding: str, glob: str, header: bool):
+    return (spark.read.format("csv")
+            .schema("line string")
+            .option("sep", _WHOLE_LINE_SEP)
+            .option("quote", "\u0000")
+            .option("escape", "\u0000")
+            .option("header", "true" if header else "false")
+            .option("encoding", encoding)
+            .option("pathGlobFilter", glob)
+            .option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0000"))
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
-               glob: str = "*.csv") -> DataFrame:
-    """Non-empty lines of the matching files, decoded: (file, block, pos, line).
+               glob: str = "*.csv", skip_header: bool = False) -> DataFrame:
+    """Non-empty lines of the matching files, decoded: (file_path, file, line).
 
-    ``pos`` increases with the position of a line within its file split, so the smallest
-    ``pos`` of a file's first split is the file's first line.  A trailing carriage return
-    is removed by the line reader.
+    A trailing carriage return is removed by the line reader; with ``skip_header`` the first
+    non-empty line of every file is dropped (repeated header lines later in a file stay).
     """
-    raw = (spark.read.format("csv")
-           .schema("line string")
-           .option("sep", _WHOLE_LINE_SEP)
-           .option("quote", "\u0000")
-           .option("escape", "\u0000")
-           .option("header", "false")
-           .option("encoding", encoding)
-           .option("pathGlobFilter", glob)
-           .option("mode", "PERMISSIVE")
-           .option("nullValue", "\u0000")
-           .load(folder))
+    raw = _line_reader(spark, encoding, glob, skip_header).load(folder)
     return raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
         plain_file_name(F.col("_metadata.file_name")).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
         F.col("line"),
     ).where(F.col("line").isNotNull() & (F.col("line") != ""))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: (file, header_pos, header) from the file's first line."""
-    first = lines.where(F.col("block") == 0)
-    return first.groupBy("file").agg(F.min("pos").alias("header_pos"),
-                                     F.min_by("line", "pos").alias("header"))
+def _open(path: str):
+    from pyarrow import fs
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_stream("/" + path[len("file:"):].lstrip("/"))
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_stream(inner)
+
+
+def first_line(path: str, encoding: str = "ISO-8859-1") -> str | None:
+    """The first non-empty line of a file, decoded, without its line end."""
+    with _open(path) as stream:
+        buf = b""
+        while True:
+            chunk = stream.read(_CHUNK)
+            buf += chunk
+            while b"\n" in buf:
+                line, buf = buf.split(b"\n", 1)
+                line = line.rstrip(b"\r")
+                if line:
+                    return line.decode(encoding)
+            if not chunk:
+                line = buf.rstrip(b"\r")
+                return line.decode(encoding) if line else None
+
+
+def file_headers(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
+                 glob: str = "*.csv") -> DataFrame:
+    """One row per matching file: (file_path, header).  File contents are not scanned; each
+    task reads the first line of its files."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("path")))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"file_path": pdf["file_path"],
+                                "header": [first_line(p, encoding) for p in pdf["path"]]})
+
+    return files.mapInPandas(read, "file_path string, header string").where(F.col("header").isNotNull())
 
 
 def _typed(raw: Column, dtype: str) -> Column:
@@ -78,8 +114,7 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     does not read as its type is NULL and recorded in ``rescue_col`` (field name -> raw
     text), as are surplus fields (``_c<position>``) and missing ones (``_fehlende_felder``).
     """
-    joined = (lines.join(headers, "file", "inner")
-              .where(F.col("pos") != F.col("header_pos")))
+    joined = lines.join(headers, "file_path", "inner")
     fields = F.split(F.col("line"), _regex_literal(sep), -1)
     names = F.split(F.col("header"), _regex_literal(sep), -1)
     staged = joined.select("file", fields.alias("__f"), names.alias("__h"))
@@ -131,8 +166,8 @@ def read_export_folder(spark: SparkSession, folder: str, type_hints: Mapping[str
     Columns are the ``required`` ones (NULL where no file has them) plus every header
     name, in that order, followed by ``rescue_col`` and ``file_col``.
     """
-    lines = read_lines(spark, folder, encoding=encoding, glob=glob)
-    headers = stage(file_headers(lines), "headers")
+    headers = stage(file_headers(spark, folder, encoding=encoding, glob=glob), "headers")
+    lines = read_lines(spark, folder, encoding=encoding, glob=glob, skip_header=True)
     found = header_columns(headers, preferred=required, sep=sep)
     columns = list(required) + [c for c in found if c not in required]
     return parse_by_header(lines, headers, columns, type_hints, default_type, sep=sep,

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlake.functions.columns import plain_file_name
 from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans import codebook as cb
-from crashlake.sources.export_files import file_headers, header_columns, parse_by_header
+from crashlake.sources.export_files import header_columns, parse_by_header
 from crashlake.sources.tables import load_table, save_table, table_exists
 
 _WHOLE_LINE_SEP = "\u0001"
@@ -36,10 +36,19 @@ def stream_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(folder)
-    return raw.select(plain_file_name(F.col("_metadata.file_name")).alias("file"),
+    return raw.select(F.col("_metadata.file_path").alias("file_path"),
+                      plain_file_name(F.col("_metadata.file_name")).alias("file"),
                       F.col("_metadata.file_block_start").alias("block"), "line")
 
 
+def batch_headers(lines: DataFrame) -> DataFrame:
+    """(file_path, header, header_pos) from the first line of each file's first split; the
+    files of a micro-batch arrive whole, so every header is in the batch."""
+    first = lines.where(F.col("block") == 0)
+    return first.groupBy("file_path").agg(F.min("pos").alias("header_pos"),
+                                          F.min_by("line", "pos").alias("header"))
+
+
 def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type: str,
                   required: Sequence[str]):
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -49,12 +58,14 @@ def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type:
         # The batch is read twice (headers, then rows); keep it instead of re-reading files.
         lines = lines.persist()
         try:
-            headers = broadcast_if_small(file_headers(lines))
+            headers = broadcast_if_small(batch_headers(lines))
             found = header_columns(headers, preferred=required)
             if not found:
                 return
             columns = list(required) + [c for c in found if c not in required]
-            parsed = parse_by_header(lines, headers, columns, type_hints, default_type)
+            data = (lines.join(headers.select("file_path", "header_pos"), "file_path", "inner")
+                    .where(F.col("pos") != F.col("header_pos")).drop("header_pos"))
+            parsed = parse_by_header(data, headers.drop("header_pos"), columns, type_hints, default_type)
             mode = "partitions" if table_exists(spark, table_path) else "overwrite"
             save_table(parsed, table_path, partition_by=["quelldatei"], mode=mode)
         finally:
