@@ -114,13 +114,18 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     does not read as its type is NULL and recorded in ``rescue_col`` (field name -> raw
     text), as are surplus fields (``_c<position>``) and missing ones (``_fehlende_felder``).
     """
-    joined = lines.join(headers, "file_path", "inner")
-    fields = F.split(F.col("line"), _regex_literal(sep), -1)
+    # Field positions are resolved once per file on the small header table, so each data
+    # line only indexes into its split fields.
     names = F.split(F.col("header"), _regex_literal(sep), -1)
-    staged = joined.select("file", fields.alias("__f"), names.alias("__h"))
+    positions = headers.select("file_path", F.size(names).alias("__n"),
+                               *[F.array_position(names, F.lit(c)).cast("int").alias(f"__p{i}")
+                                 for i, c in enumerate(columns)])
+    joined = lines.join(positions, "file_path", "inner")
+    fields = F.split(F.col("line"), _regex_literal(sep), -1)
+    staged = joined.select("file", fields.alias("__f"), "__n", *[f"__p{i}" for i in range(len(columns))])
     values, problems = [], []
-    for c in columns:
-        idx = F.array_position(F.col("__h"), F.lit(c)).cast("int")
+    for i, c in enumerate(columns):
+        idx = F.col(f"__p{i}")
         raw = F.when(idx > 0, F.try_element_at(F.col("__f"), idx))
         raw = F.when(raw != "", raw)
         dtype = type_hints.get(c, default_type)
@@ -129,7 +134,7 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
         if dtype != "string":
             problems.append(F.when(raw.isNotNull() & val.isNull(),
                                    F.struct(F.lit(c).alias("k"), raw.alias("v"))))
-    n_fields, n_names = F.size(F.col("__f")), F.size(F.col("__h"))
+    n_fields, n_names = F.size(F.col("__f")), F.col("__n")
     surplus = F.when(n_fields > n_names, F.struct(
         F.concat(F.lit("_c"), n_names.cast("string")).alias("k"),
         F.array_join(F.slice(F.col("__f"), n_names + 1, n_fields), sep).alias("v")))
