@@ -237,6 +237,14 @@ def approx_grid_cells_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis.approx_grid_cells_by_year(silver(spark, tables_dir))
 
 
+def severity_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.severity_by_state_year(silver(spark, tables_dir))
+
+
+def hourly_share_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.hourly_share_by_mode(bridge(spark, tables_dir))
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def check_rows_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:

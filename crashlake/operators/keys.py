@@ -11,6 +11,8 @@ still spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,9 +84,11 @@ def with_key(df: DataFrame, scope: str, candidates: Sequence[str], key_col: str,
         raise ValueError("fallback must be 'hash' or 'monotonic'")
 
     base_cols = list(hash_columns or df.columns)
-    has_id = id_text.isNotNull()
+    # Written as plain NULL tests on the id columns so the scan can evaluate them early.
+    has_id = reduce(or_, [F.col(c).isNotNull() for c in present]) if present else F.lit(False)
+    no_id_rows = reduce(and_, [F.col(c).isNull() for c in present]) if present else F.lit(True)
     with_id = out.where(has_id).withColumn(key_col, F.concat(scope_text, F.lit(sep), id_text))
-    no_id = out.where(~has_id).withColumn("__content", content_hash(base_cols))
+    no_id = out.where(no_id_rows).withColumn("__content", content_hash(base_cols))
     no_id = number_copies(no_id, "__content", "__copy", salt_buckets)
     no_id = no_id.withColumn(
         key_col,

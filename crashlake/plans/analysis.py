@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.operators.geo import grid_counts, in_box, within_bbox
@@ -309,3 +309,40 @@ SELECT jahr, bundesland, quelldatei,
 FROM {_S}
 WHERE NOT coalesce(ist_rad OR ist_pkw OR ist_fuss OR ist_krad OR ist_lkw OR ist_sonstige, false)
 """
+
+
+def severity_by_state_year(silver: DataFrame) -> DataFrame:
+    """Accidents by worst outcome (killed, seriously, slightly injured) per state and year."""
+    cat = F.col("unfallkategorie")
+    return (silver.groupBy("jahr", "bundesland").agg(
+        F.count(F.lit(1)).alias("unfaelle"),
+        F.count_if(cat == cb.SEVERITIES[1]).alias("toedliche"),
+        F.count_if(cat == cb.SEVERITIES[2]).alias("schwer"),
+        F.count_if(cat == cb.SEVERITIES[3]).alias("leicht"))
+        .orderBy(F.col("jahr").asc_nulls_first(), F.col("bundesland").asc_nulls_first()))
+
+
+def hourly_share_by_mode(bridge: DataFrame) -> DataFrame:
+    """Each mode's involvements per hour of day and their share of the mode's involvements,
+    to compare the daily rhythm of cyclists, pedestrians and motor vehicles."""
+    per_hour = bridge.groupBy("verkehrsmittel", "stunde").agg(F.count(F.lit(1)).alias("beteiligungen"))
+    mode_total = F.sum("beteiligungen").over(Window.partitionBy("verkehrsmittel"))
+    share = F.try_divide(F.lit(100.0) * F.col("beteiligungen").cast("double"), mode_total.cast("double"))
+    return (per_hour.withColumn("anteil_pct", share)
+            .orderBy(F.col("verkehrsmittel").asc_nulls_first(), F.col("stunde").asc_nulls_first()))
+
+
+SEVERITY_BY_STATE_YEAR_SQL = f"""
+SELECT jahr, bundesland, CAST(count(*) AS BIGINT) AS unfaelle,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Getötete') AS BIGINT) AS toedliche,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Schwerverletzte') AS BIGINT) AS schwer,
+       CAST(count(*) FILTER (WHERE unfallkategorie = 'Leichtverletzte') AS BIGINT) AS leicht
+FROM {_S} GROUP BY jahr, bundesland
+"""
+
+HOURLY_SHARE_BY_MODE_SQL = f"""
+SELECT verkehrsmittel, stunde, CAST(count(*) AS BIGINT) AS beteiligungen,
+       100.0 * CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY verkehrsmittel) AS DOUBLE)
+         AS anteil_pct
+FROM {_B} GROUP BY verkehrsmittel, stunde
+"""
