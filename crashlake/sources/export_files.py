@@ -59,29 +59,35 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     ).where(F.col("line").isNotNull() & (F.col("line") != ""))
 
 
-def _open(path: str):
-    from pyarrow import fs
-    if path.startswith("file:"):
-        return fs.LocalFileSystem().open_input_stream("/" + path[len("file:"):].lstrip("/"))
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_stream(inner)
-
-
-def first_line(path: str, encoding: str = "ISO-8859-1") -> str | None:
-    """The first non-empty line of a file, decoded, without its line end."""
-    with _open(path) as stream:
-        buf = b""
-        while True:
-            chunk = stream.read(_CHUNK)
-            buf += chunk
-            while b"\n" in buf:
-                line, buf = buf.split(b"\n", 1)
-                line = line.rstrip(b"\r")
-                if line:
-                    return line.decode(encoding)
-            if not chunk:
-                line = buf.rstrip(b"\r")
-                return line.decode(encoding) if line else None
+def first_line_reader(encoding: str = "ISO-8859-1", chunk: int = _CHUNK):
+    """A function path -> first non-empty line of the file, decoded, without its line end.
+
+    It is built as a closure so that tasks receive it by value and need nothing but pyarrow.
+    """
+
+    def first_line(path: str) -> str | None:
+        from pyarrow import fs
+
+        if path.startswith("file:"):
+            stream = fs.LocalFileSystem().open_input_stream("/" + path[len("file:"):].lstrip("/"))
+        else:
+            filesystem, inner = fs.FileSystem.from_uri(path)
+            stream = filesystem.open_input_stream(inner)
+        with stream:
+            buf = b""
+            while True:
+                data = stream.read(chunk)
+                buf += data
+                while b"\n" in buf:
+                    line, buf = buf.split(b"\n", 1)
+                    line = line.rstrip(b"\r")
+                    if line:
+                        return line.decode(encoding)
+                if not data:
+                    line = buf.rstrip(b"\r")
+                    return line.decode(encoding) if line else None
+
+    return first_line
 
 
 def file_headers(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
@@ -90,11 +96,12 @@ def file_headers(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     task reads the first line of its files."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("path")))
+    first_line = first_line_reader(encoding)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"file_path": pdf["file_path"],
-                                "header": [first_line(p, encoding) for p in pdf["path"]]})
+                                "header": [first_line(p) for p in pdf["path"]]})
 
     return files.mapInPandas(read, "file_path string, header string").where(F.col("header").isNotNull())
 
