@@ -51,6 +51,12 @@ def apply_filters(df: DataFrame, filters: Mapping[str, Sequence] | None) -> Data
     return df
 
 
+def apply_filters_to_all(datasets: Mapping[str, DataFrame],
+                         filters: Mapping[str, Sequence] | None) -> dict[str, DataFrame]:
+    """The shared filter: the same field selection applied to every dataset that has the field."""
+    return {name: apply_filters(df, filters) for name, df in datasets.items()}
+
+
 def order_by_list(df: DataFrame, c: str, values: Sequence[str], *then: str | Column) -> DataFrame:
     """Sort rows by the position of ``c`` in ``values`` (others last), then by ``then``."""
     pos = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(c))

@@ -1,0 +1,36 @@
+"""Whole-frame column helpers: renaming, folding drifted spellings, flags to booleans."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crashlake.functions.columns import coalesce_present, to_flag
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: ``{new: old}`` (a column name or an expression), in mapping order."""
+    return df.select(*[(F.col(old) if isinstance(old, str) else old).alias(new)
+                       for new, old in mapping.items()])
+
+
+def coalesce_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]], drop: bool = True) -> DataFrame:
+    """Fold drifted spellings into one column each: ``{name: [alias, ...]}``, first non-NULL
+    wins; aliases missing from ``df`` are skipped, and the aliases are dropped."""
+    out = df.withColumns({name: coalesce_present(df.columns, names) for name, names in aliases.items()})
+    if drop:
+        gone = {a for name, names in aliases.items() for a in names if a != name and a in df.columns}
+        out = out.drop(*gone)
+    return out
+
+
+def to_flags(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Integer 0/1 columns to booleans: ``{new: old}``; 0 is false, others true, NULL stays."""
+    return df.withColumns({new: to_flag(old) for new, old in mapping.items()})
+
+
+def conditional_sum(predicate: Column) -> Column:
+    """``SUM(CASE WHEN predicate THEN 1 ELSE 0 END)``: NULL over no rows, unlike ``count_if``."""
+    return F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))).cast("long")

@@ -169,6 +169,40 @@ def header_columns(headers: DataFrame, preferred: Sequence[str] = (), sep: str =
     return ordered + [c for c in seen if c not in ordered]
 
 
+def _raw_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str], sep: str) -> DataFrame:
+    names = F.split(F.col("header"), _regex_literal(sep), -1)
+    positions = headers.select("file_path", *[F.array_position(names, F.lit(c)).cast("int").alias(f"__p{i}")
+                                              for i, c in enumerate(columns)])
+    fields = F.split(F.col("line"), _regex_literal(sep), -1)
+    joined = lines.join(positions, "file_path", "inner")
+    raws = []
+    for i, _c in enumerate(columns):
+        idx = F.col(f"__p{i}")
+        raw = F.when(idx > 0, F.try_element_at(fields, idx))
+        raws.append(F.when(raw != "", raw).alias(f"__r{i}"))
+    return joined.select(*raws)
+
+
+def infer_types(lines: DataFrame, headers: DataFrame, columns: Sequence[str], sep: str = ";") -> dict[str, str]:
+    """Infer a type per column from all of its non-empty fields, in one aggregate pass.
+
+    ``int`` when every value reads as an integer; ``bigint`` when every value reads as a
+    64-bit integer and none has a leading zero; otherwise ``string``, so long ids keep
+    their leading zeros and decimal-comma numbers keep their text.
+    """
+    raws = _raw_fields(lines, headers, columns, sep)
+    aggs = []
+    for i, _c in enumerate(columns):
+        r = F.col(f"__r{i}")
+        aggs += [F.count_if(r.isNotNull() & r.try_cast("int").isNull()).alias(f"ni{i}"),
+                 F.count_if(r.isNotNull() & (r.try_cast("bigint").isNull() | r.rlike(r"^\s*[+-]?0\d"))).alias(f"nl{i}")]
+    row = raws.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(columns):
+        out[c] = "int" if row[f"ni{i}"] == 0 else "bigint" if row[f"nl{i}"] == 0 else "string"
+    return out
+
+
 def read_export_folder(spark: SparkSession, folder: str, type_hints: Mapping[str, str],
                        default_type: str = "string", required: Sequence[str] = (),
                        encoding: str = "ISO-8859-1", glob: str = "*.csv", sep: str = ";",
@@ -176,12 +210,18 @@ def read_export_folder(spark: SparkSession, folder: str, type_hints: Mapping[str
     """Load a folder of drifting delimited files into one frame, merged by column name.
 
     Columns are the ``required`` ones (NULL where no file has them) plus every header
-    name, in that order, followed by ``rescue_col`` and ``file_col``.
+    name, in that order, followed by ``rescue_col`` and ``file_col``.  Columns without a
+    type hint get ``default_type``; ``default_type='infer'`` infers them from the data
+    (one extra aggregate pass, see ``infer_types``).
     """
     headers = stage(file_headers(spark, folder, encoding=encoding, glob=glob), "headers")
     lines = read_lines(spark, folder, encoding=encoding, glob=glob, skip_header=True)
     found = header_columns(headers, preferred=required, sep=sep)
     columns = list(required) + [c for c in found if c not in required]
+    if default_type == "infer":
+        unhinted = [c for c in columns if c not in type_hints]
+        type_hints = {**infer_types(lines, headers, unhinted, sep), **type_hints} if unhinted else type_hints
+        default_type = "string"
     return parse_by_header(lines, headers, columns, type_hints, default_type, sep=sep,
                            rescue_col=rescue_col, file_col=file_col)
 
