@@ -58,9 +58,10 @@ def apply_filters_to_all(datasets: Mapping[str, DataFrame],
 
 
 def order_by_list(df: DataFrame, c: str, values: Sequence[str], *then: str | Column) -> DataFrame:
-    """Sort rows by the position of ``c`` in ``values`` (others last), then by ``then``."""
+    """Sort rows by the position of ``c`` in ``values`` (other values and NULL last), then
+    by ``then``."""
     pos = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(c))
-    rank = F.when(pos == 0, F.lit(len(values) + 1)).otherwise(pos)
+    rank = F.coalesce(F.when(pos > 0, pos), F.lit(len(values) + 1))
     return df.orderBy(rank, *then)
 
 
