@@ -305,12 +305,11 @@ def approx_distinct_ids_by_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All checks judged against their expectations.  Silver and the bridge are stored once
-    (in the shared folder) so each check reads them instead of recomputing them."""
+    """All checks judged against their expectations.  Silver is stored once (in the shared
+    folder) so the key step runs once; the report then reduces each layer to a summary."""
     folder = output_folder(spark, tables_dir)
     s = write_silver(silver(spark, tables_dir, keyed=True), f"{folder}/report_silver")
-    b = write_bridge(build_bridge(s), f"{folder}/report_beteiligte")
-    return checks.check_report(bronze(spark, tables_dir), s, b, population(spark, tables_dir))
+    return checks.check_report(bronze(spark, tables_dir), s, build_bridge(s), population(spark, tables_dir))
 
 
 # -- deliveries ------------------------------------------------------------------------------

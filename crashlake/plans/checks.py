@@ -16,9 +16,10 @@ from crashlake.operators.joins import enrich, one_row, unmatched
 from crashlake.operators.quality import (
     CheckReport, condition_counts, count_by, filled_counts, uniqueness,
 )
-from crashlake.operators.reshape import without_flags
+from crashlake.operators.reshape import any_flag, without_flags
 from crashlake.plans import codebook as cb
 from crashlake.plans.silver import SILVER_ROWS_SQL
+from crashlake.sources.tables import stage
 
 FLAGS = list(cb.MODES)
 
@@ -152,56 +153,78 @@ def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, popula
                  expected_states: int = 16) -> DataFrame:
     """Judge every check against its written expectation: (check_name, observed, expected, passed).
 
+    Each layer is reduced once to a small summary, stored in the shared folder: bronze per
+    accident year, silver per year and state (plus exact distinct keys per year), the bridge
+    to two numbers.  Every check is then judged on those summaries, so the report reads
+    bronze once, silver twice and the bridge once, however many checks it holds.
     Expectations are parameters, so the same report runs on full data and small samples.
-    Pass ``stage``-d inputs when running it on large data: every check reads its layer once.
     """
+    def present(df: DataFrame, c: str) -> Column:
+        return F.count(F.col(c)) if c in df.columns else F.lit(0).cast("long")
+
+    typ_known = F.coalesce(F.col("UTYP1").between(1, 7), F.lit(False))
+    b = stage(bronze.groupBy("UJAHR").agg(
+        F.count(F.lit(1)).alias("zeilen"),
+        present(bronze, "STRZUSTAND").alias("strzustand"),
+        present(bronze, "IstStrassenzustand").alias("iststrassenzustand"),
+        present(bronze, "_rescued_data").alias("rescued"),
+        F.count_if(~typ_known).alias("typ_unbekannt")), "report_bronze")
+    null_conds = _null_conditions()
+    no_flag = F.coalesce(~any_flag(FLAGS), F.lit(False))
+    s = stage(silver.groupBy("jahr", "bundesland").agg(
+        F.count(F.lit(1)).alias("zeilen"),
+        *[F.count_if(cond).alias(name) for name, cond in null_conds.items()],
+        F.count_if(no_flag).alias("ohne_flag")), "report_silver")
+    # Keys start with their year, so keys of different years never collide and the exact
+    # distinct count over all years is the sum of the yearly ones.
+    k = stage(silver.groupBy("jahr").agg(F.count(F.lit(1)).alias("zeilen"),
+                                         F.count_distinct("unfall_id").alias("ids")), "report_keys")
+    br = stage(bridge.agg(F.count(F.lit(1)).alias("zeilen"),
+                          F.count_distinct("unfall_id").alias("ids")), "report_bridge")
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
     r = CheckReport()
     years = list(expected_years)
-    per_year = check_rows_per_year(bronze)
-    year_rows = per_year.where(F.col("UJAHR").isin(years))
+    year_rows = b.where(F.col("UJAHR").isin(years))
     too_many = F.lit(False) if max_rows_per_year is None else F.max("zeilen") > max_rows_per_year
     r.add("rows_per_year_all_years_present", year_rows,
-          F.count(F.lit(1)), (F.count(F.lit(1)) == len(years)), f"{len(years)} years")
-    r.add("rows_per_year_in_band", year_rows, F.concat_ws("..", F.min("zeilen").cast("string"),
-                                                          F.max("zeilen").cast("string")),
+          F.count(F.lit(1)), F.count(F.lit(1)) == len(years), f"{len(years)} years")
+    r.add("rows_per_year_in_band", year_rows,
+          F.concat_ws("..", F.min("zeilen").cast("string"), F.max("zeilen").cast("string")),
           (F.min("zeilen") >= min_rows_per_year) & ~too_many,
           f">= {min_rows_per_year}" + ("" if max_rows_per_year is None else f" and <= {max_rows_per_year}"))
-    r.add("rows_without_year", bronze.where(F.col("UJAHR").isNull()), F.count(F.lit(1)),
-          F.count(F.lit(1)) == 0, "0")
-    drift = check_schema_drift(bronze)
-    r.add("road_condition_old_column_only_until_2020", drift.where(F.col("UJAHR") >= 2021),
-          F.coalesce(F.sum("strzustand"), F.lit(0)), F.coalesce(F.sum("strzustand"), F.lit(0)) == 0, "0")
-    r.add("road_condition_new_column_from_2021", drift.where(F.col("UJAHR") <= 2020),
-          F.coalesce(F.sum("iststrassenzustand"), F.lit(0)),
-          F.coalesce(F.sum("iststrassenzustand"), F.lit(0)) == 0, "0")
-    r.add("rescued_rows", drift, F.coalesce(F.sum("rescued"), F.lit(0)),
-          F.coalesce(F.sum("rescued"), F.lit(0)) == 0, "0")
-    uniq = check_key_unique(silver)
-    r.add("key_unique", uniq, F.concat_ws(" / ", F.first("zeilen").cast("string"), F.first("ids").cast("string")),
-          F.first("zeilen") == F.first("ids"), "rows = distinct keys")
-    by_year = check_key_unique_by_year(silver)
-    r.add("key_unique_every_year", by_year, F.count_if(F.col("zeilen") != F.col("ids")),
+    nulls_year = b.where(F.col("UJAHR").isNull())
+    r.add("rows_without_year", nulls_year, total("zeilen"), total("zeilen") == 0, "0")
+    late = b.where(F.col("UJAHR") >= 2021)
+    r.add("road_condition_old_column_only_until_2020", late, total("strzustand"), total("strzustand") == 0, "0")
+    early = b.where(F.col("UJAHR") <= 2020)
+    r.add("road_condition_new_column_from_2021", early, total("iststrassenzustand"),
+          total("iststrassenzustand") == 0, "0")
+    r.add("rescued_rows", b, total("rescued"), total("rescued") == 0, "0")
+    r.add("accident_type_codes_known", b, total("typ_unbekannt"), total("typ_unbekannt") == 0, "0")
+    r.add("key_unique", k, F.concat_ws(" / ", total("zeilen").cast("string"), total("ids").cast("string")),
+          total("zeilen") == total("ids"), "rows = distinct keys")
+    r.add("key_unique_every_year", k, F.count_if(F.col("zeilen") != F.col("ids")),
           F.count_if(F.col("zeilen") != F.col("ids")) == 0, "0 years with collisions")
-    nulls = check_null_profile(silver)
-    for name in [*NULL_PROFILE, "null_koordinate"]:
-        r.add(f"null_profile_{name}", nulls, F.first(name), F.first(name) == 0, "0")
-    codes = check_code_frequency(bronze)
-    r.add("accident_type_codes_known", codes.where(~F.col("UTYP1").between(1, 7) | F.col("UTYP1").isNull()),
-          F.coalesce(F.sum("zeilen"), F.lit(0)), F.coalesce(F.sum("zeilen"), F.lit(0)) == 0, "0")
-    integ = check_bridge_integrity(silver, bridge)
-    r.add("bridge_reconciles", integ,
-          F.concat_ws(" + ", F.first("ids_beteiligte").cast("string"), F.first("ohne_flag").cast("string")),
-          F.first("ids_beteiligte") + F.first("ohne_flag") == F.first("zeilen_silver"),
+    for name in null_conds:
+        r.add(f"null_profile_{name}", s, total(name), total(name) == 0, "0")
+    silver_rows = s.agg(total("zeilen").alias("n")).scalar()
+    ohne = s.agg(total("ohne_flag").alias("n")).scalar()
+    r.add("bridge_reconciles", br.select("ids", silver_rows.alias("zeilen_silver"), ohne.alias("ohne_flag")),
+          F.concat_ws(" + ", F.first("ids").cast("string"), F.first("ohne_flag").cast("string")),
+          F.first("ids") + F.first("ohne_flag") == F.first("zeilen_silver"),
           "ids_beteiligte + ohne_flag = zeilen_silver")
-    r.add("accidents_without_flag", integ, F.first("ohne_flag"), F.first("ohne_flag") == 0, "0")
-    cover = check_join_coverage(silver, population)
-    r.add("join_states", cover, F.first("bundeslaender_im_join"),
-          F.first("bundeslaender_im_join") == expected_states, str(expected_states))
-    total = silver.agg(F.count(F.lit(1)).alias("n"))
-    r.add("join_keeps_all_rows", cover.select("unfaelle_im_join", total.scalar().alias("n")),
-          F.concat_ws(" / ", F.first("unfaelle_im_join").cast("string"), F.first("n").cast("string")),
-          F.first("unfaelle_im_join") == F.first("n"), "joined rows = silver rows")
-    missing = check_unmatched_keys(silver, population)
+    r.add("accidents_without_flag", s, total("ohne_flag"), total("ohne_flag") == 0, "0")
+    per_state = s.groupBy("bundesland").agg(total("zeilen").alias("zeilen"))
+    joined = enrich(per_state, population.select("bundesland"), "bundesland")
+    r.add("join_states", joined, F.count_distinct("bundesland"),
+          F.count_distinct("bundesland") == expected_states, str(expected_states))
+    r.add("join_keeps_all_rows", joined.select("zeilen", silver_rows.alias("n")),
+          F.concat_ws(" / ", total("zeilen").cast("string"), F.first("n").cast("string")),
+          total("zeilen") == F.first("n"), "joined rows = silver rows")
+    missing = unmatched(per_state.select("bundesland"), population, "bundesland")
     r.add("unmatched_state_values", missing, F.count(F.lit(1)), F.count(F.lit(1)) == 0, "0")
     return r.to_df()
 
