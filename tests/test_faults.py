@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlake.plans import analysis, checks, dashboard, datasets
 from crashlake.plans.silver import build_bridge, build_silver
