@@ -352,8 +352,8 @@ def silver_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the current bronze and silver up to date with the deliveries, rebuilding only
     the silver year partitions that a newer delivery touches."""
     folder = output_folder(spark, tables_dir)
-    current, years = deliveries.upsert_deliveries(bronze(spark, tables_dir), f"{folder}/silver_bronze_aktuell")
-    return deliveries.refresh_silver_partitions(current, f"{folder}/silver_aktuell", years)
+    current, _years = deliveries.upsert_deliveries(bronze(spark, tables_dir), f"{folder}/silver_bronze_aktuell")
+    return deliveries.refresh_silver_partitions(current, f"{folder}/silver_aktuell")
 
 
 # -- raw export lines ------------------------------------------------------------------------

@@ -28,8 +28,9 @@ def is_header_line(column: str = HEADER_MARK_COLUMN) -> Column:
 
 
 def delivery_files(bronze: DataFrame) -> DataFrame:
-    """One row per file: (quelldatei, lieferjahr, datei_zeit)."""
-    return (bronze.groupBy("quelldatei").agg(F.max("datei_zeit").alias("datei_zeit"))
+    """One row per file: (quelldatei, lieferjahr, datei_zeit, zeilen)."""
+    return (bronze.groupBy("quelldatei").agg(F.max("datei_zeit").alias("datei_zeit"),
+                                             F.count(F.lit(1)).alias("zeilen"))
             .withColumn("lieferjahr", delivery_year("quelldatei")))
 
 
@@ -49,19 +50,27 @@ def upsert_deliveries(incoming: DataFrame, table_path: str) -> tuple[DataFrame,
     """Apply deliveries to the stored current bronze and return (current table, replaced years).
 
     The table is partitioned by ``lieferjahr``.  For each delivery year the newest incoming
-    file replaces the year's partition when it is newer than the file stored there; applying
-    the same file again changes nothing, and a rerun after a stop converges to the same
-    table (each partition is replaced whole).  The per-year decision uses the small file
-    table; the list of replaced years is at most the number of delivery years.
+    file replaces the year's partition when it is newer than the file stored there, or when
+    it is that same file but the partition does not hold all of its rows (a write stopped
+    midway).  Applying the same file again changes nothing, and a rerun after a stop
+    converges to the same table (each partition is replaced whole).  The per-year decision
+    uses the small file table; the list of replaced years is at most the number of
+    delivery years.
     """
     spark = incoming.sparkSession
     columns = incoming.columns
     newest = latest_files(delivery_files(incoming))
     if table_exists(spark, table_path):
-        stored = (load_table(spark, table_path).groupBy("lieferjahr")
-                  .agg(F.max("datei_zeit").alias("stored_zeit")))
-        newest = (newest.join(stored, "lieferjahr", "left")
-                  .where(F.col("stored_zeit").isNull() | (F.col("datei_zeit") > F.col("stored_zeit"))))
+        stored = (load_table(spark, table_path).groupBy(F.col("lieferjahr").alias("stored_jahr"))
+                  .agg(F.max("datei_zeit").alias("stored_zeit"),
+                       F.max("quelldatei").alias("stored_datei"),
+                       F.count(F.lit(1)).alias("stored_zeilen")))
+        incomplete = ((F.col("datei_zeit") == F.col("stored_zeit"))
+                      & (F.col("quelldatei") == F.col("stored_datei"))
+                      & (F.col("zeilen") != F.col("stored_zeilen")))
+        newest = (newest.join(stored, F.col("lieferjahr").eqNullSafe(F.col("stored_jahr")), "left")
+                  .where(F.col("stored_zeit").isNull() | (F.col("datei_zeit") > F.col("stored_zeit"))
+                         | incomplete))
     winners = newest.select("quelldatei", "lieferjahr").collect()
     years = sorted({r["lieferjahr"] for r in winners}, key=lambda y: (y is None, y))
     if winners:
@@ -154,32 +163,34 @@ def clean_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("_rescued_data").isNull())
 
 
-def refresh_silver_partitions(current: DataFrame, silver_path: str,
-                              replaced_files_years: list[int] | None = None) -> DataFrame:
+def refresh_silver_partitions(current: DataFrame, silver_path: str) -> DataFrame:
     """Keep stored silver in step with the current bronze, rebuilding only touched years.
 
-    When silver does not exist yet, it is built whole.  Otherwise the touched accident
-    years are those of the new rows of the replaced delivery years and of the stored silver
-    rows from files that are no longer current; only those ``jahr`` partitions are
-    overwritten (dynamic partition overwrite), so other partitions and their generated keys
-    stay as they are.  The touched years form a short list (one per accident year).
+    When silver does not exist yet, it is built whole.  Otherwise the stored silver and the
+    current bronze are compared file by file (one small row per file and year on each
+    side): accident years of files that are new, gone, or whose row count differs are
+    touched, and only those ``jahr`` partitions are overwritten (dynamic partition
+    overwrite).  Other partitions and their generated keys stay as they are.  Because the
+    decision is made from the stored state, a rerun after a stop repairs what the stop left.
+    The touched years form a short list (one per accident year).
     """
     spark = current.sparkSession
     if not table_exists(spark, silver_path):
         return save_table(build_silver(current), silver_path, partition_by=["jahr"])
-    if not replaced_files_years:
-        return load_table(spark, silver_path)
-    lieferjahr = delivery_year("quelldatei")
-    new_rows = current.where(lieferjahr.isin(replaced_files_years))
-    current_files = stage(current.select("quelldatei").distinct(), "current_files")
     stored = load_table(spark, silver_path)
-    gone = stored.join(current_files, "quelldatei", "left_anti")
-    touched = (new_rows.select(F.col("UJAHR").alias("jahr"))
-               .unionByName(gone.select("jahr")).distinct().collect())
-    years = [r["jahr"] for r in touched]
+    have = stage(stored.groupBy("quelldatei", "jahr").agg(F.count(F.lit(1)).alias("n_silver")),
+                 "silver_files")
+    want = stage(current.groupBy("quelldatei", F.col("UJAHR").alias("jahr"))
+                 .agg(F.count(F.lit(1)).alias("n_current")), "current_files")
+    same_file = (have["quelldatei"] == want["quelldatei"]) & have["jahr"].eqNullSafe(want["jahr"])
+    diff = have.join(want, same_file, "full_outer").select(
+        F.coalesce(have["jahr"], want["jahr"]).alias("jahr"),
+        F.coalesce(have["n_silver"], F.lit(0)).alias("a"), F.coalesce(want["n_current"], F.lit(0)).alias("b"))
+    years = [r["jahr"] for r in diff.where(F.col("a") != F.col("b")).select("jahr").distinct().collect()]
     if not years:
-        return load_table(spark, silver_path)
-    year_filter = F.col("UJAHR").isin([y for y in years if y is not None])
+        return load_table(spark, silver_path, columns=stored.columns)
+    known = [y for y in years if y is not None]
+    year_filter = F.col("UJAHR").isin(known) if known else F.lit(False)
     if None in years:
         year_filter = year_filter | F.col("UJAHR").isNull()
     rebuilt = build_silver(current.where(year_filter))

@@ -50,12 +50,25 @@ def test_silver_partitions_refresh(spark, scratch):
         {"UIDENTSTLAE": None, "UJAHR": 2025, "quelldatei": "unfaelle_2025_vorab.csv", "datei_zeit": T1},
         {"UIDENTSTLAE": "x", "UJAHR": 2025, "quelldatei": "unfaelle_2025_vorab.csv", "datei_zeit": T1}])
     current, years = deliveries.upsert_deliveries(first, table)
-    deliveries.refresh_silver_partitions(current, silver_path, years)
+    deliveries.refresh_silver_partitions(current, silver_path)
     kept = _files(os.path.join(silver_path, "jahr=2019"))
     second = raw_rows(spark, [
         {"UIDENTSTLAE": "x", "UJAHR": 2025, "quelldatei": "unfaelle_2025.csv", "datei_zeit": T2}])
     current, years = deliveries.upsert_deliveries(second, table)
-    silver = deliveries.refresh_silver_partitions(current, silver_path, years)
+    silver = deliveries.refresh_silver_partitions(current, silver_path)
     assert _files(os.path.join(silver_path, "jahr=2019")) == kept
     assert as_rows(silver.select(sorted(silver.columns)).collect()) == as_rows(
         build_silver(current).select(sorted(silver.columns)).collect())
+
+
+def test_rerun_repairs_a_partial_partition(spark, scratch):
+    table = os.path.join(scratch, "current")
+    rows = raw_rows(spark, [{"OBJECTID": i, "UJAHR": 2022, "quelldatei": "unfaelle_2022.csv"} for i in range(6)])
+    deliveries.upsert_deliveries(rows, table)
+    # simulate a write stopped midway: only part of the year's rows are stored
+    part = raw_rows(spark, [{"OBJECTID": i, "UJAHR": 2022, "quelldatei": "unfaelle_2022.csv"} for i in range(2)])
+    from crashlake.sources.tables import save_table
+    from pyspark.sql import functions as F
+    save_table(part.withColumn("lieferjahr", F.lit(2022)), table, partition_by=["lieferjahr"], mode="partitions")
+    current, years = deliveries.upsert_deliveries(rows, table)
+    assert years == [2022] and current.count() == 6
