@@ -47,7 +47,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     else:
         writer = writer.mode(mode)
     writer.parquet(path)
-    return load_table(df.sparkSession, path, columns=df.columns)
+    # Replaced partitions or appended files may carry columns older files lack.
+    return load_table(df.sparkSession, path, columns=df.columns, merge_schema=mode != "overwrite")
 
 
 def load_table(spark: SparkSession, path: str, columns: list[str] | None = None,
