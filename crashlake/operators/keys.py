@@ -17,6 +17,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.sources.tables import stage
+
 NULL_MARK = "\u0000"
 
 
@@ -26,13 +28,16 @@ def content_hash(columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("\u0001", *parts))
 
 
-def number_copies(df: DataFrame, group_col: str, out_col: str, salt_buckets: int = 512) -> DataFrame:
+def number_copies(df: DataFrame, group_col: str, out_col: str, salt_buckets: int = 512,
+                  stage_rows: bool = True) -> DataFrame:
     """Number the rows of each ``group_col`` group 1..n (order within a group is arbitrary).
 
     Rows of one group are interchangeable by assumption (they are copies), so any numbering
     gives the same multiset of (group, ordinal).  Work is salted: rows are split into
     ``salt_buckets`` sub-groups, numbered inside each, and shifted by the sizes of the
     preceding sub-groups, so no task holds more than about 1/salt_buckets of a hot group.
+    With ``stage_rows`` (default) the numbered rows are written once to the shared folder
+    before the two passes over them.
     """
     salt = "__salt"
     local = "__local_ordinal"
@@ -40,7 +45,11 @@ def number_copies(df: DataFrame, group_col: str, out_col: str, salt_buckets: int
     numbered = salted.withColumn(
         local, F.row_number().over(Window.partitionBy(group_col, salt).orderBy(F.lit(1)))
     )
-    sizes = salted.groupBy(group_col, salt).agg(F.count(F.lit(1)).alias("__n"))
+    if stage_rows:
+        # The numbered rows are read twice (sizes, then the final join); storing them once in
+        # the shared folder keeps the input from being scanned and shuffled twice.
+        numbered = stage(numbered, "numbered_copies")
+    sizes = numbered.groupBy(group_col, salt).agg(F.max(local).alias("__n"))
     offsets = sizes.withColumn(
         "__offset",
         F.coalesce(

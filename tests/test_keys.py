@@ -48,3 +48,12 @@ def test_monotonic_fallback_has_no_shuffle(spark):
     out = with_key(df, "y", ["id"], "k", fallback="monotonic")
     assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
     assert out.select(F.count_distinct("k")).first()[0] == 2
+
+
+def test_copy_numbering_is_salted(spark):
+    # one group of copies holding most rows must not be numbered inside a single window partition
+    df = spark.createDataFrame([("hot",)] * 50 + [("x",)], "g string")
+    plan = number_copies(df, "g", "n", salt_buckets=8, stage_rows=False)._jdf.queryExecution().executedPlan().toString()
+    numbering = [line for line in plan.splitlines() if "row_number()" in line]
+    assert numbering and all("__salt" in line.split("windowspecdefinition(")[1].split(",")[1]
+                             for line in numbering)
