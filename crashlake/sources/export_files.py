@@ -60,18 +60,19 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
 
 
 def first_line_reader(encoding: str = "ISO-8859-1", chunk: int = _CHUNK):
-    """A function path -> first non-empty line of the file, decoded, without its line end.
+    """A function (path, uri) -> first non-empty line of the file, decoded, without its line end.
 
     It is built as a closure so that tasks receive it by value and need nothing but pyarrow.
     """
 
-    def first_line(path: str) -> str | None:
+    def first_line(path: str, uri: str) -> str | None:
+        """``path`` is the plain path, ``uri`` the same location percent-encoded."""
         from pyarrow import fs
 
         if path.startswith("file:"):
             stream = fs.LocalFileSystem().open_input_stream("/" + path[len("file:"):].lstrip("/"))
         else:
-            filesystem, inner = fs.FileSystem.from_uri(path)
+            filesystem, inner = fs.FileSystem.from_uri(uri)
             stream = filesystem.open_input_stream(inner)
         with stream:
             buf = b""
@@ -101,7 +102,7 @@ def file_headers(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"file_path": pdf["file_path"],
-                                "header": [first_line(p) for p in pdf["path"]]})
+                                "header": [first_line(p, u) for p, u in zip(pdf["path"], pdf["file_path"])]})
 
     return files.mapInPandas(read, "file_path string, header string").where(F.col("header").isNotNull())
 
