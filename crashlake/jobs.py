@@ -3,12 +3,13 @@
 The input folder holds one Parquet dataset per table (``unfall_roh.parquet`` raw accident
 records, ``einwohner_land.parquet`` population per state, ``export_zeilen.parquet`` raw
 export lines).  Jobs that store tables write them below the session's shared folder
-(``spark.checkpoint.dir``), in ``crashlake/<input folder name>/<table>``, replacing earlier
+(``spark.checkpoint.dir``), in ``crashlake/<input folder name>-<digest>/<table>``, replacing earlier
 versions; they return the stored table.  All other jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,12 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Where the jobs store tables derived from ``tables_dir``."""
-    return f"{shared_folder(spark)}/crashlake/{os.path.basename(tables_dir.rstrip('/'))}"
+    """Where the jobs store tables derived from ``tables_dir``: one folder per input folder,
+    named after it plus a short digest of its full path, so two input folders with the same
+    name never share stored state."""
+    path = tables_dir.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    return f"{shared_folder(spark)}/crashlake/{os.path.basename(path)}-{digest}"
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
