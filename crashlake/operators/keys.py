@@ -16,15 +16,26 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlake.sources.tables import stage
 
 NULL_MARK = "\u0000"
 
 
-def content_hash(columns: Sequence[str]) -> Column:
+def _stable_text(df: DataFrame, c: str) -> Column:
+    """Text of a value that does not depend on session settings (time zone) or encoding."""
+    dtype = df.schema[c].dataType
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(c)).cast("string")
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(F.col(c))
+    return F.col(c).cast("string")
+
+
+def content_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     """MD5 over the columns in name order, with an explicit NULL marker per column."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in sorted(columns)]
+    parts = [F.coalesce(_stable_text(df, c), F.lit(NULL_MARK)) for c in sorted(columns)]
     return F.md5(F.concat_ws("\u0001", *parts))
 
 
@@ -97,7 +108,7 @@ def with_key(df: DataFrame, scope: str, candidates: Sequence[str], key_col: str,
     has_id = reduce(or_, [F.col(c).isNotNull() for c in present]) if present else F.lit(False)
     no_id_rows = reduce(and_, [F.col(c).isNull() for c in present]) if present else F.lit(True)
     with_id = out.where(has_id).withColumn(key_col, F.concat(scope_text, F.lit(sep), id_text))
-    no_id = out.where(no_id_rows).withColumn("__content", content_hash(base_cols))
+    no_id = out.where(no_id_rows).withColumn("__content", content_hash(df, base_cols))
     no_id = number_copies(no_id, "__content", "__copy", salt_buckets)
     no_id = no_id.withColumn(
         key_col,

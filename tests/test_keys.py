@@ -57,3 +57,14 @@ def test_copy_numbering_is_salted(spark):
     numbering = [line for line in plan.splitlines() if "row_number()" in line]
     assert numbering and all("__salt" in line.split("windowspecdefinition(")[1].split(",")[1]
                              for line in numbering)
+
+
+def test_generated_keys_ignore_session_time_zone(spark, small_tables):
+    raw = spark.read.parquet(f"{small_tables}/unfall_roh.parquet")
+    keys = {}
+    for tz in ("UTC", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        keys[tz] = sorted(r[0] for r in build_silver(raw).where("unfall_id_quelle = 'gen'")
+                          .select("unfall_id").collect() if r[0])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert keys["UTC"] == keys["Europe/Berlin"] and keys["UTC"]
