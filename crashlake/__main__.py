@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name, fn in sorted(available_jobs().items()):
-            doc = (inspect.getdoc(fn) or "").split("\n")[0]
+            doc = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
             print(f"{name:32s} {doc}")
         return 0
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}

@@ -55,14 +55,17 @@ def bridge(spark: SparkSession, tables_dir: str, keyed: bool = False) -> DataFra
 
 
 def ds_unfaelle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_unfaelle``: accidents and fatal accidents by year, month, weekday, hour, state."""
     return datasets.dataset_accidents(silver(spark, tables_dir))
 
 
 def ds_verkehrsmittel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_verkehrsmittel``: involvements (not accidents) by year, state, mode, type."""
     return datasets.dataset_modes(bridge(spark, tables_dir))
 
 
 def ds_bundesland(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_bundesland``: accidents per year and state with the state's population."""
     return datasets.dataset_states(silver(spark, tables_dir), population(spark, tables_dir))
 
 
@@ -87,60 +90,77 @@ def population_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_unfaelle``: accidents and fatal accidents by year, month, weekday, hour and state,
+    published as a view."""
     return publish_view(ds_unfaelle(spark, tables_dir), "ds_unfaelle")
 
 
 def dataset_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_verkehrsmittel``: involvements by year, state, mode and accident type, published as
+    a view."""
     return publish_view(ds_verkehrsmittel(spark, tables_dir), "ds_verkehrsmittel")
 
 
 def dataset_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_karte``: accidents per year, state and grid cell inside the box."""
     return publish_view(datasets.dataset_geo_grid(silver(spark, tables_dir)), "ds_karte")
 
 
 def dataset_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_bundesland``: accidents per year and state with the state's population, published as
+    a view."""
     return publish_view(ds_bundesland(spark, tables_dir), "ds_bundesland")
 
 
 # -- dashboard -------------------------------------------------------------------------------
 
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents by hour and two-letter weekday, ordered So, Sa, ..., Mo, then by hour."""
     return dashboard.weekday_hour_heatmap(ds_unfaelle(spark, tables_dir))
 
 
 def yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per year."""
     return dashboard.yearly_trend(ds_unfaelle(spark, tables_dir))
 
 
 def total_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accidents, one row."""
     return dashboard.total_accidents(ds_unfaelle(spark, tables_dir))
 
 
 def total_fatal_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fatal accidents (accidents with at least one death), one row."""
     return dashboard.total_fatal_accidents(ds_unfaelle(spark, tables_dir))
 
 
 def fatality_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fatal share of accidents in percent, one row."""
     return dashboard.fatality_rate(ds_unfaelle(spark, tables_dir))
 
 
 def state_rate_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly accidents per 100,000 residents by state, highest first."""
     return dashboard.state_rate_per_100k(ds_bundesland(spark, tables_dir))
 
 
 def involvements_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Involvements per short mode label, highest first."""
     return dashboard.involvements_by_mode(ds_verkehrsmittel(spark, tables_dir))
 
 
 def fatality_rate_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of involvements per mode that were in fatal accidents, highest first."""
     return dashboard.fatality_rate_by_mode(ds_verkehrsmittel(spark, tables_dir))
 
 
 def accident_types_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Involvements by accident type and short mode label, long form."""
     return dashboard.accident_types_by_mode(ds_verkehrsmittel(spark, tables_dir))
 
 
 def state_rate_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest state rate over the lowest, among states with a rate; NULL if the minimum is 0."""
     return dashboard.state_rate_spread(state_rate_per_100k(spark, tables_dir))
 
 
@@ -165,147 +185,185 @@ def filtered_mode_fatality(spark: SparkSession, tables_dir: str,
 
 
 def fatality_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fatal-share measure at the grain of year and state."""
     return dashboard.fatality_by_state_year(ds_unfaelle(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents and fatal accidents per year and month."""
     return dashboard.monthly_trend(ds_unfaelle(spark, tables_dir))
 
 
 def state_year_rate_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per 100,000 residents for every state and year (one year per row, so no
+    division by a number of years; a NULL year keeps its own row)."""
     return dashboard.state_year_rate_per_100k(ds_bundesland(spark, tables_dir))
 
 
 def mode_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Involvements and fatal involvements per mode and year."""
     return dashboard.mode_yearly_trend(ds_verkehrsmittel(spark, tables_dir))
 
 
 def fatality_by_mode_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fatal involvement share per short mode label and year."""
     return dashboard.fatality_by_mode_year(ds_verkehrsmittel(spark, tables_dir))
 
 
 def mode_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mode's share of its state's involvements; the shares of a state sum to 100."""
     return dashboard.mode_share_by_state(ds_verkehrsmittel(spark, tables_dir))
 
 
 # -- analyses --------------------------------------------------------------------------------
 
 def district_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents and fatal accidents per district and year, with the district's state label
+    (the smallest non-NULL label if rows disagree)."""
     return analysis.district_accidents(silver(spark, tables_dir))
 
 
 def top_districts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` districts with most accidents per year (ties by district key)."""
     return analysis.top_districts_per_year(silver(spark, tables_dir))
 
 
 def grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` grid cells with most fatal accidents over all years and states."""
     return analysis.grid_hotspots(silver(spark, tables_dir))
 
 
 def yearly_change_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per state and year with the previous year's count and the change in percent."""
     return analysis.yearly_change_by_state(silver(spark, tables_dir))
 
 
 def mode_pair_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents involving both modes of every ordered pair of different modes."""
     return analysis.mode_pair_matrix(silver(spark, tables_dir))
 
 
 def single_mode_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents with exactly one mode involved, per mode, with their fatal share."""
     return analysis.single_mode_accidents(silver(spark, tables_dir))
 
 
 def mode_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Involvements by mode, hour and two-letter weekday."""
     return analysis.mode_heatmap(bridge(spark, tables_dir))
 
 
 def fatality_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents, fatal accidents and fatal share by part of day and weekend."""
     return analysis.fatality_by_daypart(silver(spark, tables_dir))
 
 
 def fatality_by_light_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents, fatal accidents and fatal share by light and road surface."""
     return analysis.fatality_by_light_road(silver(spark, tables_dir))
 
 
 def fatality_by_accident_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents, severity mix and fatal share per accident type."""
     return analysis.fatality_by_accident_type(silver(spark, tables_dir))
 
 
 def coordinate_quality_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: positions unreadable, at 0/0, outside the box, or usable."""
     return analysis.coordinate_quality_by_state(silver(spark, tables_dir))
 
 
 def accidents_without_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents naming no mode: all flags false ('ohne_flag') or some unknown ('unbestimmt')."""
     return analysis.accidents_without_flag(silver(spark, tables_dir, keyed=True))
 
 
 def approx_grid_cells_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated occupied grid cells per year (HyperLogLog++, about ``rsd`` relative error)."""
     return analysis.approx_grid_cells_by_year(silver(spark, tables_dir))
 
 
 def severity_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents by worst outcome (killed, seriously, slightly injured) per state and year."""
     return analysis.severity_by_state_year(silver(spark, tables_dir))
 
 
 def hourly_share_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mode's involvements per hour of day and their share of the mode's involvements, to
+    compare the daily rhythm of cyclists, pedestrians and motor vehicles."""
     return analysis.hourly_share_by_mode(bridge(spark, tables_dir))
 
 
 # -- checks ----------------------------------------------------------------------------------
 
 def check_rows_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per accident year, NULL first (repeated header lines land in the NULL year)."""
     return checks.check_rows_per_year(bronze(spark, tables_dir))
 
 
 def check_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accident year, filled values of the drifting columns and rescued rows."""
     return checks.check_schema_drift(bronze(spark, tables_dir))
 
 
 def check_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows versus exact distinct keys."""
     return checks.check_key_unique(silver(spark, tables_dir, keyed=True))
 
 
 def check_key_unique_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows versus exact distinct keys, per year."""
     return checks.check_key_unique_by_year(silver(spark, tables_dir, keyed=True))
 
 
 def check_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the decoded labels and the coordinate pair."""
     return checks.check_null_profile(silver(spark, tables_dir))
 
 
 def null_profile_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The NULL profile per year, to trace a fault to its yearly export."""
     return checks.null_profile_by_year(silver(spark, tables_dir))
 
 
 def check_code_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of one raw code column, NULL first."""
     return checks.check_code_frequency(bronze(spark, tables_dir))
 
 
 def code_frequency_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of every raw code column's values, flagging values the code books lack."""
     return checks.code_frequency_all(bronze(spark, tables_dir))
 
 
 def check_bridge_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows, bridge rows, accidents in the bridge and accidents without any flag."""
     s = silver(spark, tables_dir, keyed=True)
     return checks.check_bridge_integrity(s, build_bridge(s))
 
 
 def check_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States and accidents that survive the exact join with the population table."""
     return checks.check_join_coverage(silver(spark, tables_dir), population(spark, tables_dir))
 
 
 def check_unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct silver state values (NULL included) without an exact population match."""
     return checks.check_unmatched_keys(silver(spark, tables_dir), population(spark, tables_dir))
 
 
 def key_source_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, which column supplied the key, with rows and distinct keys."""
     return checks.key_source_profile(silver(spark, tables_dir, keyed=True))
 
 
 def file_delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: time, rows, years covered, rescued rows and rows without any id."""
     return checks.file_delivery_profile(bronze(spark, tables_dir))
 
 
 def approx_distinct_ids_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct ids per year (HyperLogLog++); monitoring, not proof."""
     return checks.approx_distinct_ids_by_year(bronze(spark, tables_dir))
 
 
@@ -327,22 +385,29 @@ def latest_delivery_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_accidents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly accidents and fatal accidents on current deliveries, exact repeats and repeated
+    header lines removed."""
     return deliveries.current_accidents_by_year(deliveries.current_deliveries(bronze(spark, tables_dir)))
 
 
 def delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare a preliminary and a final delivery by official id: kept, withdrawn, added, and
+    ids whose severity differs between the two (NULL counts as a value of its own)."""
     return deliveries.delivery_comparison(bronze(spark, tables_dir))
 
 
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of raw rows identical in every column (NULLs equal), with their copy count."""
     return deliveries.duplicate_record_report(bronze(spark, tables_dir))
 
 
 def export_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Official ids held by more than one distinct record in the final deliveries."""
     return deliveries.export_id_collisions(bronze(spark, tables_dir))
 
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose accident year differs from the delivery year of their file."""
     return deliveries.late_record_report(bronze(spark, tables_dir))
 
 
@@ -364,10 +429,12 @@ def silver_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- raw export lines ------------------------------------------------------------------------
 
 def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export file's header, field count and number of non-empty data lines."""
     return ingest.csv_header_layouts(export_lines(spark, tables_dir))
 
 
 def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines repeating the header or with too few or too many fields."""
     return ingest.csv_malformed_lines(export_lines(spark, tables_dir))
 
 
@@ -386,18 +453,21 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, start) -> DataF
 
 
 def streaming_accident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_unfaelle`` maintained by a stream over the raw records."""
     from crashlake.streaming.aggregates import start_accident_counts
     return _run_stream(spark, tables_dir, "unfaelle", start_accident_counts).select(
         *datasets.ACCIDENT_KEYS, "unfaelle", "toedliche")
 
 
 def streaming_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_karte`` maintained by a stream over the raw records (threshold on final counts)."""
     from crashlake.streaming.aggregates import start_geo_grid
     return _run_stream(spark, tables_dir, "karte", start_geo_grid).select(
         "jahr", "bundesland", "lat", "lon", "unfaelle", "toedliche")
 
 
 def streaming_delivery_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-file delivery profile maintained by a stream over the raw records."""
     from crashlake.streaming.aggregates import start_delivery_monitor
     return _run_stream(spark, tables_dir, "lieferungen", start_delivery_monitor).select(
         "quelldatei", "datei_zeit", "zeilen", "jahre", "min_jahr", "max_jahr", "rescued", "ohne_id")
