@@ -15,6 +15,7 @@ RAW_SCHEMA = (
 )
 COLUMNS = [c.strip().split(" ")[0] for c in RAW_SCHEMA.split(",")]
 
+# A made-up accident record; tests override single fields.
 BASE = {"ULAND": 9, "UREGBEZ": 1, "UKREIS": 62, "UJAHR": 2022, "UMONAT": 5, "USTUNDE": 12,
         "UWOCHENTAG": 3, "UKATEGORIE": 3, "UART": 1, "UTYP1": 1, "ULICHTVERH": 0,
         "IstStrassenzustand": 0, "IstRad": 0, "IstPKW": 1, "IstFuss": 0, "IstKrad": 0, "IstGkfz": 0,

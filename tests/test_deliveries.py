@@ -20,6 +20,7 @@ def _files(path):
 
 
 def test_newer_file_replaces_delivery_year(spark, scratch):
+    # made-up deliveries of two years
     table = os.path.join(scratch, "current")
     old = raw_rows(spark, [
         {"OBJECTID": 1, "UJAHR": 2024, "quelldatei": "unfaelle_2024.csv", "datei_zeit": dt.datetime(2025, 7, 1)},

@@ -11,6 +11,7 @@ from crashlake.plans import analysis, checks, dashboard, datasets
 from crashlake.plans.ingest import read_bronze
 from crashlake.plans.silver import build_bridge, build_silver
 
+# Six made-up records, checked by hand.
 Y2019 = """OBJECTID;ULAND;UREGBEZ;UKREIS;UJAHR;UMONAT;USTUNDE;UWOCHENTAG;UKATEGORIE;UART;UTYP1;ULICHTVERH;IstRad;IstPKW;IstFuss;IstKrad;IstGkfz;IstSonstige;XGCSWGS84;YGCSWGS84;STRZUSTAND
 1;01;0;02;2019;01;05;1;1;5;3;2;1;0;0;0;1;0;10,1349;54,3233;2
 2;09;1;62;2019;06;06;2;3;2;6;0;0;1;0;0;0;0;11,5755;48,1374;0

@@ -17,6 +17,7 @@ def _write(folder, name, lines):
 def test_files_once_and_schema_evolves(spark, scratch):
     watched, table, cp = (os.path.join(scratch, d) for d in ("in", "bronze", "cp"))
     os.makedirs(watched)
+    # made-up export files
     _write(watched, "a.csv", ["OBJECTID;UJAHR;ULAND", "1;2019;01", "2;2019;02"])
     start_incremental_bronze(spark, watched, table, cp).awaitTermination()
     first = read_incremental_bronze(spark, table)

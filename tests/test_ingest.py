@@ -16,6 +16,7 @@ def _write(folder, name, lines, end=b"\n"):
 
 
 def test_merge_by_name_types_and_rescue(spark, scratch):
+    # made-up export files with deliberately broken lines
     _write(scratch, "a 2019.csv", ["OBJECTID;ULAND;UJAHR;XGCSWGS84", "1;07;2019;7,25", "2;1O;2019;8,1",
                                   "", "OBJECTID;ULAND;UJAHR;XGCSWGS84", "3;05;2019;9,0;surplus;more"])
     # the same columns in another order, CR line ends, a Latin-1 byte in an integer field
