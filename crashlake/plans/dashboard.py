@@ -21,9 +21,15 @@ from crashlake.plans.datasets import (
 Filters = Mapping[str, Sequence] | None
 
 
-def weekday_hour_heatmap(ds_unfaelle: DataFrame, filters: Filters = None) -> DataFrame:
-    """Accidents by hour and two-letter weekday, ordered So, Sa, ..., Mo, then by hour."""
-    out = accidents_dataset(ds_unfaelle).query(["stunde", "wochentag_kuerzel"], ["unfaelle"], filters)
+def weekday_hour_heatmap(ds_unfaelle: DataFrame, filters: Filters = None,
+                         shifted_weekdays: bool = False) -> DataFrame:
+    """Accidents by hour and two-letter weekday, ordered So, Sa, ..., Mo, then by hour.
+
+    Weekday 1 is Sunday, as in the exports; ``shifted_weekdays`` gives the old dashboard's
+    labels, which call 1 Monday.
+    """
+    out = accidents_dataset(ds_unfaelle, shifted_weekdays).query(["stunde", "wochentag_kuerzel"],
+                                                                 ["unfaelle"], filters)
     return order_by_list(out, "wochentag_kuerzel", cb.WEEKDAY_DISPLAY_ORDER,
                          F.col("stunde").asc_nulls_first())
 

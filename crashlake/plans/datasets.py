@@ -80,11 +80,12 @@ def mode_short_label() -> F.Column:
     return decode("verkehrsmittel", cb.MODE_SHORT, default="passthrough")
 
 
-def accidents_dataset(df: DataFrame) -> Dataset:
-    """``ds_unfaelle`` with its calculated weekday abbreviation and fatal-share measure."""
+def accidents_dataset(df: DataFrame, shifted_weekdays: bool = False) -> Dataset:
+    """``ds_unfaelle`` with its calculated weekday abbreviation and fatal-share measure.
+    ``shifted_weekdays`` reproduces the old dashboard labels (1 labelled Monday)."""
     return Dataset(
         df,
-        dimensions={"wochentag_kuerzel": weekday_abbreviation()},
+        dimensions={"wochentag_kuerzel": weekday_abbreviation(shifted_weekdays)},
         measures={"unfaelle": lambda: sum_long("unfaelle"),
                   "toedliche": lambda: sum_long("toedliche"),
                   "anteil_toedlich_pct": lambda: ratio("toedliche", "unfaelle")},

@@ -146,3 +146,9 @@ def test_check_report_fails_on_faults(spark):
     assert report["rows_without_year"] is False
     assert report["null_profile_null_typ"] is False
     assert report["join_states"] is True
+
+
+def test_weekday_labels_default_and_shifted(spark):
+    ds = datasets.dataset_accidents(build_silver(raw_rows(spark, [{"OBJECTID": 1, "UWOCHENTAG": 1}])))
+    assert dashboard.weekday_hour_heatmap(ds).first()["wochentag_kuerzel"] == "So"
+    assert dashboard.weekday_hour_heatmap(ds, shifted_weekdays=True).first()["wochentag_kuerzel"] == "Mo"
