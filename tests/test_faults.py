@@ -152,3 +152,34 @@ def test_weekday_labels_default_and_shifted(spark):
     ds = datasets.dataset_accidents(build_silver(raw_rows(spark, [{"OBJECTID": 1, "UWOCHENTAG": 1}])))
     assert dashboard.weekday_hour_heatmap(ds).first()["wochentag_kuerzel"] == "So"
     assert dashboard.weekday_hour_heatmap(ds, shifted_weekdays=True).first()["wochentag_kuerzel"] == "Mo"
+
+
+def _report(spark, rows, years=(2022,), states=1):
+    bronze = raw_rows(spark, rows)
+    silver = build_silver(bronze)
+    return {r["check_name"]: r["passed"] for r in checks.check_report(
+        bronze, silver, build_bridge(silver), datasets.population_table(spark),
+        expected_years=list(years), expected_states=states).collect()}
+
+
+def test_clean_rows_pass_every_check(spark):
+    report = _report(spark, [{"OBJECTID": 1}, {"OBJECTID": 2, "ULAND": 9}])
+    assert all(report.values()), {k: v for k, v in report.items() if not v}
+
+
+def test_each_check_fails_on_its_fault(spark):
+    cases = {
+        "rows_per_year_all_years_present": ([{"OBJECTID": 1}], (2021, 2022)),
+        "rows_without_year": ([{"OBJECTID": 1}, {"OBJECTID": 2, "UJAHR": None}], (2022,)),
+        "rescued_rows": ([{"OBJECTID": 1, "_rescued_data": '{"ULAND": "1O"}'}], (2022,)),
+        "road_condition_old_column_only_until_2020": ([{"OBJECTID": 1, "STRZUSTAND": 1}], (2022,)),
+        "key_unique": ([{"OBJECTID": 1}, {"OBJECTID": 1, "USTUNDE": 3}], (2022,)),
+        "null_profile_null_koordinate": ([{"OBJECTID": 1, "XGCSWGS84": "abc"}], (2022,)),
+        "accidents_without_flag": ([{"OBJECTID": 1, "IstPKW": 0}], (2022,)),
+        "bridge_reconciles": ([{"OBJECTID": 1, "IstPKW": None}], (2022,)),
+        "join_keeps_all_rows": ([{"OBJECTID": 1}, {"OBJECTID": 2, "ULAND": 17}], (2022,)),
+        "unmatched_state_values": ([{"OBJECTID": 1}, {"OBJECTID": 2, "ULAND": 17}], (2022,)),
+        "accident_type_codes_known": ([{"OBJECTID": 1, "UTYP1": 0}], (2022,)),
+    }
+    for check, (rows, years) in cases.items():
+        assert _report(spark, rows, years)[check] is False, check
