@@ -111,3 +111,27 @@ def test_no_row_without_mode(layers):
     _b, silver, _br, _p = layers
     rows = analysis.accidents_without_flag(silver).collect()
     assert [(r["jahr"], r["status"]) for r in rows] == [(2025, "ohne_flag")]
+
+
+def test_full_refresh_is_rerunnable(spark, tmp_path_factory):
+    from crashlake.plans.refresh import full_refresh
+    from crashlake.sources.tables import load_table
+
+    folder = str(tmp_path_factory.mktemp("refresh_in"))
+    for name, text in [("y2019.csv", Y2019), ("y2022.csv", Y2022), ("y2025.csv", Y2025)]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(text.encode("iso-8859-1"))
+    target = str(tmp_path_factory.mktemp("refresh_out"))
+    population = datasets.population_table(spark)
+    first = {r["layer"]: r["zeilen"] for r in full_refresh(spark, folder, population, target).collect()}
+    assert first == {"bronze": 6, "silver": 6, "beteiligte": 8, "einwohner": 16, "ds_unfaelle": 6,
+                     "ds_verkehrsmittel": 8, "ds_karte": 0, "ds_bundesland": 6}
+    silver_rows = sorted(map(tuple, load_table(spark, f"{target}/silver").collect()), key=repr)
+    # a run stopped midway: the silver layer holds only part of its rows
+    partial = load_table(spark, f"{target}/silver").limit(2)
+    partial.write.mode("overwrite").partitionBy("jahr").parquet(f"{target}/silver_partial")
+    spark.read.parquet(f"{target}/silver_partial").write.mode("overwrite").partitionBy("jahr").parquet(
+        f"{target}/silver")
+    again = {r["layer"]: r["zeilen"] for r in full_refresh(spark, folder, population, target).collect()}
+    assert again == first
+    assert sorted(map(tuple, load_table(spark, f"{target}/silver").collect()), key=repr) == silver_rows
