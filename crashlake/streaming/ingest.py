@@ -75,8 +75,12 @@ def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type:
 
 def start_incremental_bronze(spark: SparkSession, folder: str, table_path: str,
                              checkpoint_path: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it processes what is there and stops."""
+                             max_files_per_trigger: int | None = 64) -> StreamingQuery:
+    """Start the ingest stream; with ``available_now`` it processes what is there and stops.
+
+    ``max_files_per_trigger`` bounds a micro-batch, which is held (memory, then local disk)
+    while it is parsed.
+    """
     lines = stream_lines(spark, folder, max_files_per_trigger=max_files_per_trigger)
     writer = (lines.writeStream
               .foreachBatch(_ingest_batch(table_path, cb.RAW_TYPE_HINTS, cb.RAW_DEFAULT_TYPE,
