@@ -31,14 +31,19 @@ def _looks_like_table(path: str) -> bool:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-               mode: str = "overwrite") -> DataFrame:
+               mode: str = "overwrite", rebalance: bool = True) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the stored table.
 
     ``mode='overwrite'`` replaces the whole table; ``mode='partitions'`` replaces only the
     partitions present in ``df`` (dynamic partition overwrite); ``'append'`` adds files.
+    A partitioned write is rebalanced by its partition columns first: adaptive execution
+    cuts each partition value into evenly sized tasks (a large value is split, small ones are
+    merged), so every value gets a few well-sized files instead of one file per input task.
     """
     if mode in ("overwrite", "partitions") and not _looks_like_table(path):
         raise ValueError(f"refusing to replace {path}: it is not a table written by Spark")
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
