@@ -226,29 +226,13 @@ SELECT a.bundesland, a.jahr, a.unfaelle, p.unfaelle AS vorjahr,
 FROM y a LEFT JOIN y p ON a.bundesland = p.bundesland AND p.jahr = a.jahr - 1
 """
 
-_MODE_FLAGS = """(VALUES ('Fahrrad', 'ist_rad'), ('PKW', 'ist_pkw'), ('Fußgänger', 'ist_fuss'),
-  ('Motorrad', 'ist_krad'), ('Güterkraftfahrzeug', 'ist_lkw'), ('Sonstige', 'ist_sonstige'))"""
-
-MODE_PAIR_MATRIX_SQL = f"""
-WITH s AS (SELECT * FROM {_S}),
-pairs AS (
-  SELECT a.m AS verkehrsmittel_a, b.m AS verkehrsmittel_b, a.f AS fa, b.f AS fb
-  FROM {_MODE_FLAGS} a(m, f), {_MODE_FLAGS} b(m, f) WHERE a.m <> b.m)
-SELECT verkehrsmittel_a, verkehrsmittel_b, unfaelle, toedliche FROM (
-  SELECT p.verkehrsmittel_a, p.verkehrsmittel_b,
-    CAST(count(*) FILTER (WHERE
-      (CASE p.fa WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
-        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)
-      AND (CASE p.fb WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
-        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)) AS BIGINT) AS unfaelle,
-    CAST(count(*) FILTER (WHERE s.ist_toedlich AND
-      (CASE p.fa WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
-        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)
-      AND (CASE p.fb WHEN 'ist_rad' THEN s.ist_rad WHEN 'ist_pkw' THEN s.ist_pkw WHEN 'ist_fuss' THEN s.ist_fuss
-        WHEN 'ist_krad' THEN s.ist_krad WHEN 'ist_lkw' THEN s.ist_lkw ELSE s.ist_sonstige END)) AS BIGINT) AS toedliche
-  FROM pairs p, s GROUP BY 1, 2) t
-WHERE unfaelle > 0
-"""
+MODE_PAIR_MATRIX_SQL = "WITH s AS (SELECT * FROM " + _S + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{cb.MODES[a]}' AS verkehrsmittel_a, '{cb.MODES[b]}' AS verkehrsmittel_b, "
+    f"CAST(count(*) FILTER (WHERE {a} AND {b}) AS BIGINT) AS unfaelle, "
+    f"CAST(count(*) FILTER (WHERE {a} AND {b} AND ist_toedlich) AS BIGINT) AS toedliche "
+    f"FROM s HAVING count(*) FILTER (WHERE {a} AND {b}) > 0"
+    for a in cb.MODES for b in cb.MODES if a != b
+)
 
 SINGLE_MODE_ACCIDENTS_SQL = f"""
 SELECT verkehrsmittel, CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche, {_SHARE} AS anteil_toedlich_pct

@@ -224,11 +224,11 @@ WITH r AS (SELECT UIDENTSTLAE AS id, quelldatei = 'unfaelle_2025_vorab.csv' AS v
            FROM unfall_roh
            WHERE quelldatei IN ('unfaelle_2025_vorab.csv', 'unfaelle_2025.csv')
              AND UIDENTSTLAE IS NOT NULL AND UIDENTSTLAE <> 'UIDENTSTLAE'),
-ids AS (SELECT id, bool_or(vorab) AS v, bool_or(NOT vorab) AS f FROM r GROUP BY id),
-changed AS (SELECT DISTINCT p.id FROM r p JOIN r q ON p.id = q.id
-            WHERE p.vorab AND NOT q.vorab AND p.kat IS DISTINCT FROM q.kat),
+ids AS (SELECT id, bool_or(vorab) AS v, bool_or(NOT vorab) AS f,
+               count(DISTINCT coalesce(CAST(kat AS VARCHAR), 'NULL')) > 1 AS differs
+        FROM r GROUP BY id),
 st AS (SELECT CASE WHEN v AND f THEN 'beide' WHEN v THEN 'nur_vorab' ELSE 'nur_final' END AS status,
-              id IN (SELECT id FROM changed) AND v AND f AS ch FROM ids)
+              v AND f AND differs AS ch FROM ids)
 SELECT s.status, CAST(count(st.status) AS BIGINT) AS ids,
        CAST(count(*) FILTER (WHERE st.ch) AS BIGINT) AS kategorie_geaendert
 FROM (VALUES ('nur_vorab'), ('nur_final'), ('beide')) s(status) LEFT JOIN st ON s.status = st.status
