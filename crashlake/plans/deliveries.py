@@ -170,8 +170,9 @@ def refresh_silver_partitions(current: DataFrame, silver_path: str) -> DataFrame
     current bronze are compared file by file (one small row per file and year on each
     side): accident years of files that are new, gone, or whose row count differs are
     touched, and only those ``jahr`` partitions are overwritten (dynamic partition
-    overwrite).  Other partitions and their generated keys stay as they are.  Because the
-    decision is made from the stored state, a rerun after a stop repairs what the stop left.
+    overwrite).  Other partitions and their generated keys stay as they are.  When a year
+    has lost all of its rows, the table is rewritten whole instead.  Because the decision
+    is made from the stored state, a rerun after a stop repairs what the stop left.
     The touched years form a short list (one per accident year).
     """
     spark = current.sparkSession
@@ -186,9 +187,15 @@ def refresh_silver_partitions(current: DataFrame, silver_path: str) -> DataFrame
     diff = have.join(want, same_file, "full_outer").select(
         F.coalesce(have["jahr"], want["jahr"]).alias("jahr"),
         F.coalesce(have["n_silver"], F.lit(0)).alias("a"), F.coalesce(want["n_current"], F.lit(0)).alias("b"))
-    years = [r["jahr"] for r in diff.where(F.col("a") != F.col("b")).select("jahr").distinct().collect()]
+    touched = (diff.where(F.col("a") != F.col("b")).groupBy("jahr")
+               .agg(F.sum("b").alias("rows_now")).collect())
+    years = [r["jahr"] for r in touched]
     if not years:
         return load_table(spark, silver_path, columns=stored.columns)
+    if any(r["rows_now"] == 0 for r in touched):
+        # A year lost all its rows; a partition overwrite cannot remove it, so the table is
+        # rewritten whole (content-derived keys come out the same).
+        return save_table(build_silver(current), silver_path, partition_by=["jahr"])
     known = [y for y in years if y is not None]
     year_filter = F.col("UJAHR").isin(known) if known else F.lit(False)
     if None in years:

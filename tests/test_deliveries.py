@@ -73,3 +73,18 @@ def test_rerun_repairs_a_partial_partition(spark, scratch):
     save_table(part.withColumn("lieferjahr", F.lit(2022)), table, partition_by=["lieferjahr"], mode="partitions")
     current, years = deliveries.upsert_deliveries(rows, table)
     assert years == [2022] and current.count() == 6
+
+
+def test_year_that_vanishes_is_removed(spark, scratch):
+    table, silver_path = os.path.join(scratch, "current"), os.path.join(scratch, "silver")
+    # made-up deliveries: the preliminary file is the only source of year 2024 rows
+    first = raw_rows(spark, [
+        {"UIDENTSTLAE": "a", "UJAHR": 2024, "quelldatei": "unfaelle_2025_vorab.csv", "datei_zeit": T1},
+        {"UIDENTSTLAE": "b", "UJAHR": 2025, "quelldatei": "unfaelle_2025_vorab.csv", "datei_zeit": T1}])
+    current, _ = deliveries.upsert_deliveries(first, table)
+    deliveries.refresh_silver_partitions(current, silver_path)
+    second = raw_rows(spark, [
+        {"UIDENTSTLAE": "b", "UJAHR": 2025, "quelldatei": "unfaelle_2025.csv", "datei_zeit": T2}])
+    current, _ = deliveries.upsert_deliveries(second, table)
+    silver = deliveries.refresh_silver_partitions(current, silver_path)
+    assert [r["jahr"] for r in silver.collect()] == [2025]
