@@ -58,3 +58,24 @@ def test_counts_and_grid_survive_restarts(spark, small_tables, scratch):
     aggregates.start_accident_counts(raw, f"{out}/counts", f"{out}/cp_counts").awaitTermination()
     assert as_rows(aggregates.read_result(spark, f"{out}/counts").select(
         *datasets.ACCIDENT_KEYS, "unfaelle", "toedliche").collect()) == expected_counts
+
+
+def test_counts_exact_after_a_stop_during_processing(spark, small_tables, scratch):
+    import time
+
+    src = f"{small_tables}/unfall_roh.parquet"
+    watched = os.path.join(scratch, "in")
+    os.makedirs(watched)
+    _split(src, watched, 6)
+    out = os.path.join(scratch, "out")
+    raw = aggregates.raw_stream(spark, watched, max_files_per_trigger=1)
+    query = aggregates.start_accident_counts(raw, f"{out}/counts", f"{out}/cp", available_now=False)
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()  # stopped while later files are still waiting or in flight
+    raw = aggregates.raw_stream(spark, watched, max_files_per_trigger=1)
+    aggregates.start_accident_counts(raw, f"{out}/counts", f"{out}/cp").awaitTermination()
+    expected = as_rows(datasets.dataset_accidents(build_silver(spark.read.parquet(src))).collect())
+    got = aggregates.read_result(spark, f"{out}/counts").select(*datasets.ACCIDENT_KEYS, "unfaelle", "toedliche")
+    assert as_rows(got.collect()) == expected
