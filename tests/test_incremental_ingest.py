@@ -37,3 +37,22 @@ def test_files_once_and_schema_evolves(spark, scratch):
     assert rows["b.csvNone"]["UIDENTSTLAE"] == "0125000000000000001"
     batch = read_bronze(spark, watched)
     assert as_rows(out.select(batch.columns).collect()) == as_rows(batch.collect())
+
+
+def test_each_file_once_after_a_stop_during_processing(spark, scratch):
+    import time
+
+    watched, table, cp = (os.path.join(scratch, d) for d in ("in2", "bronze2", "cp2"))
+    os.makedirs(watched)
+    for i in range(5):  # made-up export files of one layout
+        _write(watched, f"f{i}.csv", ["OBJECTID;UJAHR;ULAND"] + [f"{j};2020;{j % 16 + 1:02d}" for j in range(30)])
+    query = start_incremental_bronze(spark, watched, table, cp, available_now=False, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    start_incremental_bronze(spark, watched, table, cp).awaitTermination()
+    out = read_incremental_bronze(spark, table)
+    batch = read_bronze(spark, watched)
+    assert out.count() == 150
+    assert as_rows(out.select(batch.columns).collect()) == as_rows(batch.collect())
