@@ -288,6 +288,11 @@ def severity_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.severity_by_state_year(silver(spark, tables_dir))
 
 
+def coordinate_outliers_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district, positions far from the district's median position (likely mistyped)."""
+    return analysis.coordinate_outliers_by_district(silver(spark, tables_dir))
+
+
 def hourly_share_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mode's involvements per hour of day and their share of the mode's involvements, to
     compare the daily rhythm of cyclists, pedestrians and motor vehicles."""

@@ -330,3 +330,32 @@ SELECT verkehrsmittel, stunde, CAST(count(*) AS BIGINT) AS beteiligungen,
          AS anteil_pct
 FROM {_B} GROUP BY verkehrsmittel, stunde
 """
+
+
+def coordinate_outliers_by_district(silver: DataFrame, max_km: float = 50.0,
+                                    box: Mapping = cb.GERMANY_BOX) -> DataFrame:
+    """Per district: positions lying more than ``max_km`` from the district's median position,
+    a sign of swapped or mistyped coordinates that the box test alone does not catch.
+
+    Medians come from mergeable quantile sketches (``percentile_approx``), so a large district
+    never has to hold all its positions in one task; the per-district medians are a small
+    table joined back (adaptive execution broadcasts it at run time).  Distances use a flat
+    projection, accurate to well under a kilometre at district scale.
+    """
+    inside = within_bbox(silver.select("kreis_ags", "bundesland", "lat", "lon"), "lat", "lon", box) \
+        .where(F.col("kreis_ags").isNotNull())
+    centres = inside.groupBy("kreis_ags").agg(
+        F.percentile_approx("lat", 0.5, 10000).alias("median_lat"),
+        F.percentile_approx("lon", 0.5, 10000).alias("median_lon"))
+    dy = (F.col("lat") - F.col("median_lat")) * F.lit(110.574)
+    dx = (F.col("lon") - F.col("median_lon")) * F.lit(111.320) * F.cos(F.radians("median_lat"))
+    dist = F.sqrt(dx * dx + dy * dy)
+    return (inside.join(centres, "kreis_ags").withColumn("__km", dist)
+            .groupBy("kreis_ags", "median_lat", "median_lon").agg(
+                F.min("bundesland").alias("bundesland"),
+                F.count(F.lit(1)).alias("zeilen"),
+                F.count_if(F.col("__km") > max_km).alias("ausreisser"),
+                F.max("__km").alias("max_abstand_km"))
+            .select("kreis_ags", "bundesland", "zeilen", "median_lat", "median_lon", "ausreisser",
+                    "max_abstand_km")
+            .orderBy(F.col("ausreisser").desc(), "kreis_ags"))

@@ -183,3 +183,14 @@ def test_each_check_fails_on_its_fault(spark):
     }
     for check, (rows, years) in cases.items():
         assert _report(spark, rows, years)[check] is False, check
+
+
+def test_coordinate_outliers(spark):
+    # made-up positions: ten around one point of a district and one far away
+    rows = [{"OBJECTID": i, "YGCSWGS84": f"50,{i:02d}", "XGCSWGS84": "8,0"} for i in range(10)]
+    rows.append({"OBJECTID": 99, "YGCSWGS84": "54,0", "XGCSWGS84": "13,0"})
+    out = analysis.coordinate_outliers_by_district(build_silver(raw_rows(spark, rows))).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["kreis_ags"], r["zeilen"], r["ausreisser"]) == ("09162", 11, 1)
+    assert 450 < r["max_abstand_km"] < 600
