@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.functions.columns import decode
 from crashlake.operators.geo import grid_counts, in_box, within_bbox
 from crashlake.operators.ranking import top_n, top_n_per_group
 from crashlake.operators.reshape import all_false, any_flag, exactly_one
@@ -34,11 +35,22 @@ def _share(num: str = "toedliche", den: str = "unfaelle", name: str = "anteil_to
     return F.try_divide(F.lit(100.0) * F.col(num).cast("double"), F.col(den).cast("double")).alias(name)
 
 
+# State labels in ascending order; aggregating a label's position instead of the label keeps
+# the aggregate on fixed-width values (hash aggregation, no sort of the rows).
+_STATE_ORDER = sorted(cb.STATES.values())
+
+
+def _min_state_label() -> Column:
+    """Smallest non-NULL state label of a group, computed on label positions."""
+    return decode(F.min(decode("bundesland", {lbl: i for i, lbl in enumerate(_STATE_ORDER)})),
+                  dict(enumerate(_STATE_ORDER)))
+
+
 def district_accidents(silver: DataFrame) -> DataFrame:
     """Accidents and fatal accidents per district and year, with the district's state label
     (the smallest non-NULL label if rows disagree)."""
     return (silver.groupBy("kreis_ags", "jahr")
-            .agg(F.min("bundesland").alias("bundesland"), *_counts())
+            .agg(_min_state_label().alias("bundesland"), *_counts())
             .select("kreis_ags", "jahr", "bundesland", "unfaelle", "toedliche")
             .orderBy(F.col("kreis_ags").asc_nulls_first(), F.col("jahr").asc_nulls_first()))
 
@@ -345,14 +357,14 @@ def coordinate_outliers_by_district(silver: DataFrame, max_km: float = 50.0,
     inside = within_bbox(silver.select("kreis_ags", "bundesland", "lat", "lon"), "lat", "lon", box) \
         .where(F.col("kreis_ags").isNotNull())
     centres = inside.groupBy("kreis_ags").agg(
-        F.percentile_approx("lat", 0.5, 10000).alias("median_lat"),
-        F.percentile_approx("lon", 0.5, 10000).alias("median_lon"))
+        F.percentile_approx("lat", 0.5, 1000).alias("median_lat"),
+        F.percentile_approx("lon", 0.5, 1000).alias("median_lon"))
     dy = (F.col("lat") - F.col("median_lat")) * F.lit(110.574)
     dx = (F.col("lon") - F.col("median_lon")) * F.lit(111.320) * F.cos(F.radians("median_lat"))
     dist = F.sqrt(dx * dx + dy * dy)
     return (inside.join(centres, "kreis_ags").withColumn("__km", dist)
             .groupBy("kreis_ags", "median_lat", "median_lon").agg(
-                F.min("bundesland").alias("bundesland"),
+                _min_state_label().alias("bundesland"),
                 F.count(F.lit(1)).alias("zeilen"),
                 F.count_if(F.col("__km") > max_km).alias("ausreisser"),
                 F.max("__km").alias("max_abstand_km"))

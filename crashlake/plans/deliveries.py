@@ -61,10 +61,14 @@ def upsert_deliveries(incoming: DataFrame, table_path: str) -> tuple[DataFrame,
     columns = incoming.columns
     newest = latest_files(delivery_files(incoming))
     if table_exists(spark, table_path):
-        stored = (load_table(spark, table_path).groupBy(F.col("lieferjahr").alias("stored_jahr"))
-                  .agg(F.max("datei_zeit").alias("stored_zeit"),
+        # Per stored file first (a hash aggregate with the file name as key), then per year on
+        # that small table.
+        per_file = (load_table(spark, table_path).groupBy("lieferjahr", "quelldatei")
+                    .agg(F.max("datei_zeit").alias("t"), F.count(F.lit(1)).alias("n")))
+        stored = (per_file.groupBy(F.col("lieferjahr").alias("stored_jahr"))
+                  .agg(F.max("t").alias("stored_zeit"),
                        F.max("quelldatei").alias("stored_datei"),
-                       F.count(F.lit(1)).alias("stored_zeilen")))
+                       F.sum("n").alias("stored_zeilen")))
         incomplete = ((F.col("datei_zeit") == F.col("stored_zeit"))
                       & (F.col("quelldatei") == F.col("stored_datei"))
                       & (F.col("zeilen") != F.col("stored_zeilen")))

@@ -239,15 +239,21 @@ def decoded_lines(lines: DataFrame, encoding: str = "ISO-8859-1", glob_suffix: s
 
 
 def header_layouts(lines: DataFrame, sep: str = ";", **kw) -> DataFrame:
-    """One row per file: its header, the header's field count and the non-empty data lines."""
+    """One row per file: its header, the header's field count and the non-empty data lines.
+
+    The header is taken by filtering line 1 and the count by a hash aggregate; the two small
+    per-file results are joined, so no aggregate carries text (which would force a sort).
+    """
     dec = decoded_lines(lines, **kw)
     file_col, number_col = kw.get("file_col", "quelldatei"), kw.get("number_col", "zeile_nr")
-    return (dec.groupBy(file_col).agg(
-        F.min_by("text", number_col).alias("header"),
+    headers = dec.where(F.col(number_col) == 1).select(file_col, F.col("text").alias("header"))
+    counts = dec.groupBy(file_col).agg(
         F.count_if((F.col(number_col) > 1) & (F.col("text") != "")).alias("zeilen"))
-        .select(file_col, "header", F.size(F.split("header", _regex_literal(sep), -1)).cast("int").alias("spalten"),
-                "zeilen")
-        .orderBy(file_col))
+    return (counts.join(headers, file_col, "left")
+            .select(file_col, "header",
+                    F.size(F.split("header", _regex_literal(sep), -1)).cast("int").alias("spalten"),
+                    "zeilen")
+            .orderBy(file_col))
 
 
 def malformed_lines(lines: DataFrame, sep: str = ";", **kw) -> DataFrame:
