@@ -45,8 +45,11 @@ def batch_headers(lines: DataFrame) -> DataFrame:
     """(file_path, header, header_pos) from the first line of each file's first split; the
     files of a micro-batch arrive whole, so every header is in the batch."""
     first = lines.where(F.col("block") == 0)
-    return first.groupBy("file_path").agg(F.min("pos").alias("header_pos"),
-                                          F.min_by("line", "pos").alias("header"))
+    # Smallest position per file by hash aggregate, then the line at that position by a join
+    # with that small table (no text in an aggregate buffer, so no sort of the lines).
+    starts = first.groupBy("file_path").agg(F.min("pos").alias("pos"))
+    return (first.join(starts, ["file_path", "pos"], "inner")
+            .select("file_path", F.col("pos").alias("header_pos"), F.col("line").alias("header")))
 
 
 def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type: str,
