@@ -1,0 +1,51 @@
+"""Connected components of a link table, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crashlake.session import shared_folder
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked vertex with the smallest vertex it can reach.
+
+    ``links`` has two long columns, ``a`` and ``b``; order, repeats and self-links don't
+    matter.  Returns ``vertex`` and ``root``, without vertices that have no link to another.
+    Every round rehangs links on the smallest neighbour until each component is one star;
+    the number of rounds grows with the logarithm of the component size.  The links stay
+    distributed, and each round is cut with a checkpoint in the shared folder.
+    """
+    shared_folder(links.sparkSession)
+    stars = (links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+             .where("high > low").distinct().checkpoint())
+    seen = _digest(stars)
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        now = _digest(stars)
+        if now == seen:
+            break
+        seen = now
+    return (stars.select(F.col("high").alias("vertex"), F.col("low").alias("root"))
+            .union(stars.select("low", "low").distinct()))
+
+
+def _digest(stars: DataFrame) -> tuple:
+    return tuple(stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first())
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Hangs every larger neighbour of a vertex on the smallest of the vertex and its neighbours."""
+    near = stars.select(F.col("high").alias("v"), F.col("low").alias("w")).union(
+        stars.select("low", "high"))
+    lowest = near.groupBy("v").agg(F.least("v", F.min("w")).alias("low"))
+    return near.where("w > v").join(lowest, "v").select(F.col("w").alias("high"), "low").distinct()
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Hangs a vertex and its smaller neighbours on the smallest of them."""
+    lowest = stars.groupBy("high").agg(F.min("low").alias("root"))
+    joined = stars.join(lowest, "high")
+    return (joined.select("high", F.col("root").alias("low"))
+            .union(joined.where("low > root").select("low", "root")).distinct())
