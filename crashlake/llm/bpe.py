@@ -40,7 +40,7 @@ def _byte_letters() -> dict[str, int]:
 class ByteBpe(dict):
     """Word to token ids; a word that is not there yet is merged and kept."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -60,13 +60,13 @@ class ByteBpe(dict):
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(SPLIT).findall
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.limit:
             self.clear()
         parts = [self.first[byte] for byte in word.encode("utf-8")]
-        ids = self._merge_short(parts) if len(parts) <= SHORT else self._merge_long(parts)
-        if len(parts) <= SHORT:
-            self[word] = ids
+        if len(parts) > SHORT:
+            return tuple(self._merge_long(parts))
+        ids = self[word] = tuple(self._merge_short(parts))
         return ids
 
     def _merge_short(self, parts: list[int]) -> list[int]:

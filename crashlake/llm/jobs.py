@@ -1,8 +1,8 @@
 """Runnable jobs ``(spark, tables_dir)``: each applies one operator to a whole input table.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
-the judgements ``quality`` and ``toxic``.  Tokenizer files come from the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+the judgements ``quality`` and ``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``.
+Tokenizer files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import bpe, language, mixing, near_duplicates, quality_rules, toxicity
+from crashlake.llm import (bpe, language, mixing, near_duplicates, neighbours, quality_rules, site_quality, token_shards,
+                           toxicity)
 from crashlake.llm.tables import table
+from crashlake.session import new_run_folder
 
 
 def vocabulary() -> str:
@@ -50,3 +52,20 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text they decode to."""
     return bpe.digests(bpe.encode(table(spark, tables, "documents"), vocabulary()), vocabulary())
+
+
+def site_document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality, judged by its text, its source and its language section there."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    return site_quality.site_quality(docs, labels, host="source", path="lang")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return neighbours.nearest(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def training_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all documents as token shards in training order; returns where each sequence went."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_shards.write_shards(table(spark, tables, "documents"), ranks, new_run_folder(spark, "shards"))
