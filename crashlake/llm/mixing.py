@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.text import WORD
+from crashlake.sources.tables import stage
 
 #: Weights of the sources in order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -53,6 +54,8 @@ def with_copies(docs: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     sizes = docs.select("source", size.alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, total, most).select(
         F.col("source").alias("_source"), F.struct("source_size", "target").alias("_of_source"))
+    # Stored first, so that Spark knows how small the table of sources is and can broadcast it.
+    targets = stage(targets, "source-targets")
     joined = docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
     rate = F.when(F.col("_of_source.source_size") > 0, F.col("_of_source.target") / F.col("_of_source.source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")), 11) / float(1 << 53)
