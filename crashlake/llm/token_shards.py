@@ -1,7 +1,8 @@
 """Token sequences in training order, in files of fixed-size records.
 
-Documents are cut into sequences of equal length.  A keyed Feistel permutation gives each one a
-slot of its own among all, so the order is random but follows from the key alone.  Shard s
+Texts are joined, each followed by an end token, and cut into sequences of equal length.  A keyed
+Feistel permutation gives each one a slot of its own among all, so the order is random but
+follows from the key alone.  Shard s
 holds the slots from s * per_shard on, in order; a reader that stopped at a slot goes on from
 byte ``slot % per_shard * stride`` of shard ``slot // per_shard``.
 """
@@ -9,17 +10,18 @@ byte ``slot % per_shard * stride`` of shard ``slot // per_shard``.
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm.bpe import share_vocabulary
-from crashlake.session import new_run_folder
 
 # The split pattern that goes with the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,8 +29,12 @@ ROUNDS = 4
 
 
 def record_type(length: int) -> np.dtype:
-    """A record of a shard: the tokens, then one byte that ends it.  For ``numpy.memmap``."""
-    return np.dtype([("tokens", "<u2", length), ("end", "u1")])
+    """A record of a shard, for ``numpy.memmap``.
+
+    It starts ``token`` tokens into document ``doc_id`` (-1 for a document without id).  Spark's
+    text writer adds the last byte.
+    """
+    return np.dtype([("doc_id", "<i8"), ("token", "<i8"), ("tokens", "<u2", length), ("end", "u1")])
 
 
 def permuted(index: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -53,66 +59,105 @@ def permuted(index: np.ndarray, total: int, key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
-    """Every text as records of ``length`` 16-bit tokens, the last filled up with the end token.
+@lru_cache(maxsize=2)
+def _encoding(name: str) -> tiktoken.Encoding:
+    with open(SparkFiles.get(name), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    ``ranks`` is a byte-level ``.tiktoken`` file; the first free id ends every text, and an empty
-    or null text is one record of it.  ``part`` and ``row`` number the records of each task.
-    """
-    name = share_vocabulary(docs, ranks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(name), "rb") as file:
-            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        encode = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=known, special_tokens={}).encode_ordinary
-        end, part, row = len(known), TaskContext.get().partitionId(), 0
+def _token_counts(texts: DataFrame, name: str) -> dict[int, int]:
+    """Tokens, end tokens included, by number of the task that reads them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, total = _encoding(name).encode_to_numpy, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
-                ids, pieces, used, records = [], [], [], []
-                few = batch.slice(start, 512)
-                for doc_id, text in zip(few["doc_id"].to_pylist(), few["text"].to_pylist()):
-                    tokens = encode(text or "")
-                    n = len(tokens) // length + 1
-                    padded = np.full(n * length, end, "<u2")
-                    padded[:len(tokens)] = tokens
-                    records += [line.tobytes() for line in padded.reshape(n, length)]
-                    ids += [doc_id] * n
-                    pieces += range(n)
-                    used += [length] * (n - 1) + [len(tokens) % length + 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(used, pa.int32()),
-                     pa.array([part] * len(ids), pa.int32()), pa.array(range(row, row + len(ids)), pa.int64()),
-                     pa.array(records, pa.binary())],
-                    names=["doc_id", "piece", "n_tokens", "part", "row", "tokens"])
-                row += len(ids)
-
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(run, "doc_id long, piece int, n_tokens int, part int, row long, tokens binary")
+                total += sum(len(encode(text or "")) + 1 for text in batch["text"].slice(start, 512).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([total])], names=["part", "n"])
+
+    return {part: n for part, n in texts.mapInArrow(count, "part long, n long").collect()}
+
+
+def _packed(batches: Iterator[pa.RecordBatch], name: str, length: int) -> Iterator[np.ndarray]:
+    """The records of a task, some at a time; the last one is filled up with end tokens."""
+    encoding, kind = _encoding(name), record_type(length)
+    end = encoding.n_vocab
+    tokens, starts, ids = np.empty(0, "<u2"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def cut(n: int) -> np.ndarray:
+        records, at = np.zeros(n, kind), np.arange(n) * length
+        first = np.searchsorted(starts, at, "right") - 1
+        records["doc_id"], records["token"] = ids[first], at - starts[first]
+        records["tokens"] = tokens[:n * length].reshape(n, length)
+        return records
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, 512):
+            few = batch.slice(start, 512)
+            texts = [np.append(encoding.encode_to_numpy(text or ""), end).astype("<u2") for text in few["text"].to_pylist()]
+            begins = len(tokens) + np.cumsum([0, *map(len, texts)])[:-1]
+            tokens, starts = np.concatenate([tokens, *texts]), np.concatenate([starts, begins])
+            ids = np.concatenate([ids, few["doc_id"].fill_null(-1).to_numpy()])
+            if n := len(tokens) // length:
+                yield cut(n)
+                rest = np.searchsorted(starts, n * length, "right") - 1  # the text that the next record starts in
+                tokens, starts, ids = tokens[n * length:], starts[rest:] - n * length, ids[rest:]
+    if len(tokens):
+        tokens = np.append(tokens, np.full(length - len(tokens), end, "<u2"))
+        yield cut(1)
 
 
 def write_shards(docs: DataFrame, ranks: str, folder: str, length: int = 512, per_shard: int = 16_384,
                  key: int = 1) -> DataFrame:
-    """Writes all of ``docs`` as shards below ``folder`` and returns where each sequence went.
+    """Writes the texts of ``docs`` as shards below ``folder`` and returns where each sequence is.
+
+    ``ranks`` is a byte-level ``.tiktoken`` file; its first free id ends every text, also an empty or
+    null one.  Shard s is the one file in ``folder/shard=s``, of ``record_type(length)`` records.  Read
+    back from the shards come ``slot``, ``shard``, ``place`` in it, the ``doc_id`` and ``token`` that the
+    sequence starts at, and its ``checksum`` (CRC-32 of the tokens).
 
-    Returns ``doc_id``, ``piece`` (from 0 within the document), ``n_tokens`` without filling,
-    ``slot``, ``shard`` and ``place`` in the shard.  Shard s is the one file in ``folder/shard=s``.
-    The sequences are stored before they get their slots, so a task that is run again finds the same.
+    ``docs`` must be a stored table: it is read twice, first to count the sequences of each task.
     """
-    spark = docs.sparkSession
-    stored = new_run_folder(spark, "sequences")
-    sequences(docs, ranks, length).write.parquet(stored)
-    found = spark.read.parquet(stored)
-    sizes = found.groupBy("part").count().orderBy("part").toPandas()  # one row for each task
-    total = int(sizes["count"].sum())
-    first = dict(zip(sizes["part"].tolist(), (sizes["count"].cumsum() - sizes["count"]).tolist()))
-
-    @F.arrow_udf("long")
-    def slot_of(part: pa.Array, row: pa.Array) -> pa.Array:
-        starts = np.array([first[p] for p in part.to_pylist()], np.int64)
-        return pa.array(permuted(starts + row.to_numpy(), total, key))
-
-    placed = found.withColumn("slot", slot_of("part", "row")).withColumn("shard", F.expr(f"slot div {per_shard}"))
-    (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-     .repartitionByRange("shard").sortWithinPartitions("shard", "slot").select("shard", "value")
+    spark, name = docs.sparkSession, share_vocabulary(docs, ranks)
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    counts = _token_counts(narrow, name)  # one row for each task
+    sizes = {part: -(-counts[part] // length) for part in sorted(counts)}
+    first = dict(zip(sizes, np.cumsum([0, *sizes.values()]).tolist()))
+    total = sum(sizes.values())
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, row = TaskContext.get().partitionId(), 0
+        for records in _packed(batches, name, length):
+            slots = permuted(first[part] + row + np.arange(len(records)), total, key)
+            row += len(records)
+            size = records.dtype.itemsize
+            lines = pa.array([line[:-1] for line in records.view(f"V{size}").tolist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots // per_shard), pa.array(slots), lines], names=["shard", "slot", "line"])
+        if row != sizes.get(part, 0):
+            raise ValueError("the documents changed between two reads; store them first")
+
+    (narrow.mapInArrow(place, "shard long, slot long, line binary")
+     .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+     .select("shard", F.col("line").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(folder))
-    return placed.select("doc_id", "piece", "n_tokens", "slot", "shard", (F.col("slot") % per_shard).alias("place"))
+    return read_places(spark, folder, length, per_shard)
+
+
+def read_places(spark: SparkSession, folder: str, length: int = 512, per_shard: int = 16_384) -> DataFrame:
+    """What the shards below ``folder`` hold: one row for each sequence."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                records = np.frombuffer(content.as_buffer(), record_type(length))
+                place = np.arange(len(records))
+                sums = [zlib.crc32(tokens.tobytes()) for tokens in records["tokens"]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard * per_shard + place), pa.array(np.full(len(place), shard)), pa.array(place),
+                     pa.array(records["doc_id"].copy()), pa.array(records["token"].copy()), pa.array(sums, pa.int64())],
+                    names=["slot", "shard", "place", "doc_id", "token", "checksum"])
+
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select("content", F.col("shard").cast("long").alias("shard")).mapInArrow(
+        read, "slot long, shard long, place long, doc_id long, token long, checksum long")
