@@ -70,7 +70,7 @@ def _token_counts(texts: DataFrame, name: str) -> dict[int, int]:
     """Tokens, end tokens included, by number of the task that reads them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = _encoding(name).encode_to_numpy, 0
+        encode, total = _encoding(name).encode_ordinary, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 total += sum(len(encode(text or "")) + 1 for text in batch["text"].slice(start, 512).to_pylist())
@@ -95,7 +95,7 @@ def _packed(batches: Iterator[pa.RecordBatch], name: str, length: int) -> Iterat
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             few = batch.slice(start, 512)
-            texts = [np.append(encoding.encode_to_numpy(text or ""), end).astype("<u2") for text in few["text"].to_pylist()]
+            texts = [np.array([*encoding.encode_ordinary(text or ""), end], "<u2") for text in few["text"].to_pylist()]
             begins = len(tokens) + np.cumsum([0, *map(len, texts)])[:-1]
             tokens, starts = np.concatenate([tokens, *texts]), np.concatenate([starts, begins])
             ids = np.concatenate([ids, few["doc_id"].fill_null(-1).to_numpy()])
@@ -138,7 +138,7 @@ def write_shards(docs: DataFrame, ranks: str, folder: str, length: int = 512, pe
             raise ValueError("the documents changed between two reads; store them first")
 
     (narrow.mapInArrow(place, "shard long, slot long, line binary")
-     .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+     .repartition("shard").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("line").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(folder))
     return read_places(spark, folder, length, per_shard)
