@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.plans import analysis, checks, dashboard, datasets, deliveries, ingest
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
-from crashlake.session import new_run_folder, shared_folder
+from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
 
 
@@ -446,11 +446,11 @@ def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------------------
 
 def _run_stream(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
-    """Run a dataset stream over the raw records until they are all processed, in a fresh
-    run folder (checkpoint and output), and return the maintained table."""
+    """Run a dataset stream over the raw records until they are all processed, and return the
+    maintained table.  Checkpoint and output stay in place, so the next call goes on from there."""
     from crashlake.streaming import aggregates
 
-    run = new_run_folder(spark, f"stream-{name}")
+    run = f"{output_folder(spark, tables_dir)}/stream-{name}"
     raw = aggregates.raw_stream(spark, f"{tables_dir.rstrip('/')}/unfall_roh.parquet")
     query = start(raw, f"{run}/result", f"{run}/checkpoint")
     query.awaitTermination()

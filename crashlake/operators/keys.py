@@ -3,9 +3,8 @@
 Export row numbers restart every year, so a key is scoped by the year: ``<year>-<id>``.
 Rows without any id get ``<year>-gen<token>`` where the token is derived from the row's
 content, so a rerun over the same data gives the same keys whatever the partitioning.
-Identical rows are told apart by an ordinal within their group of copies.  The ordinal is
-computed on salted sub-groups, so a group of copies holding a large share of all rows is
-still spread over many tasks.
+Identical rows are told apart by an ordinal within their group of copies, which are counted
+rather than moved, so a large group burdens no single task.
 """
 
 from __future__ import annotations
@@ -14,12 +13,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.sources.tables import stage
-
 NULL_MARK = "\u0000"
 
 
@@ -39,44 +36,22 @@ def content_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("\u0001", *parts))
 
 
-def number_copies(df: DataFrame, group_col: str, out_col: str, salt_buckets: int = 512,
-                  stage_rows: bool = True) -> DataFrame:
-    """Number the rows of each ``group_col`` group 1..n (order within a group is arbitrary).
+def number_copies(df: DataFrame, out_col: str, at_once: int = 100_000) -> DataFrame:
+    """Number the copies of each distinct row 1..n.
 
-    Rows of one group are interchangeable by assumption (they are copies), so any numbering
-    gives the same multiset of (group, ordinal).  Work is salted: rows are split into
-    ``salt_buckets`` sub-groups, numbered inside each, and shifted by the sizes of the
-    preceding sub-groups, so no task holds more than about 1/salt_buckets of a hot group.
-    With ``stage_rows`` (default) the numbered rows are written once to the shared folder
-    before the two passes over them.
+    Identical rows are interchangeable, so they are counted and then made anew, one for each
+    number.  A large count is first cut into ranges of ``at_once`` that are spread over the tasks.
     """
-    salt = "__salt"
-    local = "__local_ordinal"
-    salted = df.withColumn(salt, F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
-    numbered = salted.withColumn(
-        local, F.row_number().over(Window.partitionBy(group_col, salt).orderBy(F.lit(1)))
-    )
-    if stage_rows:
-        # The numbered rows are read twice (sizes, then the final join); storing them once in
-        # the shared folder keeps the input from being scanned and shuffled twice.
-        numbered = stage(numbered, "numbered_copies")
-    sizes = numbered.groupBy(group_col, salt).agg(F.max(local).alias("__n"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.partitionBy(group_col).orderBy(salt)
-                              .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("__n")
-    return (numbered.join(offsets, [group_col, salt], "inner")
-            .withColumn(out_col, (F.col("__offset") + F.col(local)).cast("long"))
-            .drop(salt, local, "__offset"))
+    first = F.explode(F.sequence(F.lit(1), F.col("__n"), F.lit(at_once).cast("long")))
+    ranges = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn("__first", first).hint("rebalance"))
+    last = F.least(F.col("__n"), F.col("__first") + (at_once - 1))
+    return ranges.withColumn(out_col, F.explode(F.sequence("__first", last))).drop("__n", "__first")
 
 
 def with_key(df: DataFrame, scope: str, candidates: Sequence[str], key_col: str,
              provenance_col: str | None = None, sep: str = "-", fallback: str = "hash",
-             hash_columns: Sequence[str] | None = None, salt_buckets: int = 512) -> DataFrame:
+             hash_columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``key_col`` = ``<scope><sep><first non-NULL candidate>``, else a generated token.
 
     * ``candidates`` missing from ``df`` are skipped (drifting layouts).
@@ -108,8 +83,7 @@ def with_key(df: DataFrame, scope: str, candidates: Sequence[str], key_col: str,
     has_id = reduce(or_, [F.col(c).isNotNull() for c in present]) if present else F.lit(False)
     no_id_rows = reduce(and_, [F.col(c).isNull() for c in present]) if present else F.lit(True)
     with_id = out.where(has_id).withColumn(key_col, F.concat(scope_text, F.lit(sep), id_text))
-    no_id = out.where(no_id_rows).withColumn("__content", content_hash(df, base_cols))
-    no_id = number_copies(no_id, "__content", "__copy", salt_buckets)
+    no_id = number_copies(out.where(no_id_rows), "__copy").withColumn("__content", content_hash(df, base_cols))
     no_id = no_id.withColumn(
         key_col,
         F.concat(scope_text, F.lit(sep), F.lit("gen"), F.col("__content"), F.lit("_"),

@@ -18,7 +18,6 @@ from crashlake.operators.ranking import top_n, top_n_per_group
 from crashlake.operators.reshape import all_false, any_flag, exactly_one
 from crashlake.plans import codebook as cb
 from crashlake.plans.datasets import weekday_abbreviation
-from crashlake.plans.silver import BRIDGE_ROWS_SQL, SILVER_ROWS_SQL
 
 FLAGS = list(cb.MODES)
 
@@ -200,8 +199,8 @@ def approx_grid_cells_by_year(silver: DataFrame, digits: int = 1, box: Mapping =
 
 
 # -- analyses in plain SQL (DuckDB dialect) over ``unfall_roh`` ------------------------------
-_S = f"({SILVER_ROWS_SQL}) s"
-_B = f"({BRIDGE_ROWS_SQL}) b"
+_S = "silver s"
+_B = "beteiligte b"
 _FATAL = "CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT)"
 _SHARE = "100.0 * CAST(count(*) FILTER (WHERE ist_toedlich) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
 
@@ -224,7 +223,7 @@ GRID_HOTSPOTS_SQL = f"""
 SELECT CAST(rang AS INTEGER) AS rang, lat, lon, unfaelle, toedliche FROM (
   SELECT lat, lon, unfaelle, toedliche,
          row_number() OVER (ORDER BY toedliche DESC, unfaelle DESC, lat, lon) AS rang
-  FROM (SELECT CAST(round(lat_text, 1) AS DOUBLE) AS lat, CAST(round(lon_text, 1) AS DOUBLE) AS lon,
+  FROM (SELECT CAST(round(CAST(lat AS DECIMAL(38, 12)), 1) AS DOUBLE) AS lat, CAST(round(CAST(lon AS DECIMAL(38, 12)), 1) AS DOUBLE) AS lon,
                CAST(count(*) AS BIGINT) AS unfaelle, {_FATAL} AS toedliche
         FROM {_S} WHERE lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16 GROUP BY 1, 2) c
 ) r WHERE rang <= 20

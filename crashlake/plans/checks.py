@@ -18,7 +18,6 @@ from crashlake.operators.quality import (
 )
 from crashlake.operators.reshape import any_flag, without_flags
 from crashlake.plans import codebook as cb
-from crashlake.plans.silver import SILVER_ROWS_SQL
 from crashlake.sources.tables import stage
 
 FLAGS = list(cb.MODES)
@@ -229,8 +228,8 @@ def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, popula
     return r.to_df()
 
 
-# -- checks in plain SQL (DuckDB dialect) over ``unfall_roh`` and ``einwohner_land`` --------
-_S = f"({SILVER_ROWS_SQL}) s"
+# -- checks in plain SQL (DuckDB dialect) over ``silver``, ``beteiligte`` and ``einwohner_land`` --------
+_S = "silver s"
 
 CHECK_ROWS_PER_YEAR_SQL = "SELECT UJAHR, CAST(count(*) AS BIGINT) AS zeilen FROM unfall_roh GROUP BY UJAHR"
 
@@ -245,9 +244,9 @@ FROM unfall_roh GROUP BY UJAHR
 # Keys in SQL: '<year>-<id>' for rows with an export id; every row without one gets its own
 # generated key, so those rows count once each (when the year is known).
 _KEYED = f"""(SELECT jahr, unfall_id_quelle,
-  CASE WHEN jahr IS NULL THEN NULL WHEN id_text IS NOT NULL THEN CAST(jahr AS VARCHAR) || '-' || id_text
+  CASE WHEN jahr IS NULL THEN NULL WHEN unfall_id_quelle <> 'gen' THEN unfall_id
        END AS key_text,
-  jahr IS NOT NULL AND id_text IS NULL AS generated
+  jahr IS NOT NULL AND unfall_id_quelle = 'gen' AS generated
 FROM {_S}) k"""
 
 CHECK_KEY_UNIQUE_SQL = f"""
@@ -305,7 +304,7 @@ FROM v GROUP BY spalte, wert
 
 CHECK_BRIDGE_INTEGRITY_SQL = f"""
 WITH k AS (SELECT *, CASE WHEN jahr IS NULL THEN NULL
-                          WHEN id_text IS NOT NULL THEN CAST(jahr AS VARCHAR) || '-' || id_text END AS key_text,
+                          WHEN unfall_id_quelle <> 'gen' THEN unfall_id END AS key_text,
                   coalesce(ist_rad OR ist_pkw OR ist_fuss OR ist_krad OR ist_lkw OR ist_sonstige, false) AS in_bridge
            FROM {_S})
 SELECT CAST(count(*) AS BIGINT) AS zeilen_silver,
@@ -313,7 +312,7 @@ SELECT CAST(count(*) AS BIGINT) AS zeilen_silver,
                 + coalesce(ist_krad, false)::INT + coalesce(ist_lkw, false)::INT
                 + coalesce(ist_sonstige, false)::INT) AS BIGINT) AS zeilen_beteiligte,
        CAST(count(DISTINCT key_text) FILTER (WHERE in_bridge)
-            + count(*) FILTER (WHERE in_bridge AND jahr IS NOT NULL AND id_text IS NULL) AS BIGINT) AS ids_beteiligte,
+            + count(*) FILTER (WHERE in_bridge AND jahr IS NOT NULL AND unfall_id_quelle = 'gen') AS BIGINT) AS ids_beteiligte,
        CAST(count(*) FILTER (WHERE NOT ist_rad AND NOT ist_pkw AND NOT ist_fuss AND NOT ist_krad
                                AND NOT ist_lkw AND NOT ist_sonstige) AS BIGINT) AS ohne_flag
 FROM k

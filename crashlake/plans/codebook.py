@@ -31,15 +31,6 @@ STATES = {1: "Schleswig-Holstein", 2: "Hamburg", 3: "Niedersachsen", 4: "Bremen"
           9: "Bayern", 10: "Saarland", 11: "Berlin", 12: "Brandenburg",
           13: "Mecklenburg-Vorpommern", 14: "Sachsen", 15: "Sachsen-Anhalt", 16: "Thüringen"}
 
-# Approximate residents per state (rounded placeholders for a single date); used only when
-# the caller supplies no population table.
-STATE_POPULATION = {"Schleswig-Holstein": 2950000, "Hamburg": 1900000, "Niedersachsen": 8100000,
-                    "Bremen": 700000, "Nordrhein-Westfalen": 18100000, "Hessen": 6400000,
-                    "Rheinland-Pfalz": 4200000, "Baden-Württemberg": 11300000,
-                    "Bayern": 13400000, "Saarland": 1000000, "Berlin": 3800000,
-                    "Brandenburg": 2600000, "Mecklenburg-Vorpommern": 1600000,
-                    "Sachsen": 4100000, "Sachsen-Anhalt": 2200000, "Thüringen": 2100000}
-
 # Worst outcome of the accident (UKATEGORIE).
 SEVERITIES = {1: "Getötete", 2: "Schwerverletzte", 3: "Leichtverletzte"}
 

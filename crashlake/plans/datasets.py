@@ -17,7 +17,6 @@ from crashlake.operators.geo import grid_counts, within_bbox
 from crashlake.operators.joins import enrich
 from crashlake.operators.measures import Dataset, per_capita, ratio, sum_long
 from crashlake.plans import codebook as cb
-from crashlake.plans.silver import BRIDGE_ROWS_SQL, SILVER_ROWS_SQL
 
 ACCIDENT_KEYS = ["jahr", "monat", "wochentag", "wochentag_nr", "stunde", "bundesland"]
 MODE_KEYS = ["jahr", "bundesland", "verkehrsmittel", "unfalltyp"]
@@ -63,10 +62,9 @@ def dataset_states(silver: DataFrame, population: DataFrame) -> DataFrame:
     return joined.select("jahr", "bundesland", "einwohner", "unfaelle", "toedliche")
 
 
-def population_table(spark: SparkSession, rows: Mapping[str, int] | None = None) -> DataFrame:
-    """The built-in approximate population table, or the caller's ``rows``."""
-    data = list((rows or cb.STATE_POPULATION).items())
-    return spark.createDataFrame(data, "bundesland string, einwohner int")
+def population_table(spark: SparkSession, rows: Mapping[str, int]) -> DataFrame:
+    """A population table from state names and their residents."""
+    return spark.createDataFrame(list(rows.items()), "bundesland string, einwohner int")
 
 
 def weekday_abbreviation(shifted: bool = False) -> F.Column:
@@ -114,13 +112,13 @@ def states_dataset(df: DataFrame) -> Dataset:
     )
 
 
-# -- the datasets in plain SQL (DuckDB dialect) over ``unfall_roh`` and ``einwohner_land`` ----
+# -- the datasets in plain SQL (DuckDB dialect) over ``silver``, ``beteiligte`` and ``einwohner_land`` ----
 
 DS_UNFAELLE_SQL = f"""
 SELECT jahr, monat, wochentag, wochentag_nr, stunde, bundesland,
        CAST(count(*) AS BIGINT) AS unfaelle,
        CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
-FROM ({SILVER_ROWS_SQL}) s
+FROM silver s
 GROUP BY jahr, monat, wochentag, wochentag_nr, stunde, bundesland
 """
 
@@ -128,18 +126,18 @@ DS_VERKEHRSMITTEL_SQL = f"""
 SELECT jahr, bundesland, verkehrsmittel, unfalltyp,
        CAST(count(*) AS BIGINT) AS beteiligungen,
        CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
-FROM ({BRIDGE_ROWS_SQL}) b
+FROM beteiligte b
 GROUP BY jahr, bundesland, verkehrsmittel, unfalltyp
 """
 
 DS_KARTE_SQL = f"""
-SELECT jahr, bundesland, CAST(round(lat_text, 1) AS DOUBLE) AS lat,
-       CAST(round(lon_text, 1) AS DOUBLE) AS lon,
+SELECT jahr, bundesland, CAST(round(CAST(lat AS DECIMAL(38, 12)), 1) AS DOUBLE) AS lat,
+       CAST(round(CAST(lon AS DECIMAL(38, 12)), 1) AS DOUBLE) AS lon,
        CAST(count(*) AS BIGINT) AS unfaelle,
        CAST(count(*) FILTER (WHERE ist_toedlich) AS BIGINT) AS toedliche
-FROM ({SILVER_ROWS_SQL}) s
+FROM silver s
 WHERE lat BETWEEN 47 AND 56 AND lon BETWEEN 5 AND 16
-GROUP BY jahr, bundesland, round(lat_text, 1), round(lon_text, 1)
+GROUP BY jahr, bundesland, round(CAST(lat AS DECIMAL(38, 12)), 1), round(CAST(lon AS DECIMAL(38, 12)), 1)
 HAVING count(*) >= 5
 """
 
@@ -147,6 +145,6 @@ DS_BUNDESLAND_SQL = f"""
 SELECT s.jahr, s.bundesland, e.einwohner,
        CAST(count(*) AS BIGINT) AS unfaelle,
        CAST(count(*) FILTER (WHERE s.ist_toedlich) AS BIGINT) AS toedliche
-FROM ({SILVER_ROWS_SQL}) s JOIN einwohner_land e ON s.bundesland = e.bundesland
+FROM silver s JOIN einwohner_land e ON s.bundesland = e.bundesland
 GROUP BY s.jahr, s.bundesland, e.einwohner
 """

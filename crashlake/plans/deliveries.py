@@ -170,44 +170,44 @@ def clean_rows(bronze: DataFrame) -> DataFrame:
 def refresh_silver_partitions(current: DataFrame, silver_path: str) -> DataFrame:
     """Keep stored silver in step with the current bronze, rebuilding only touched years.
 
-    When silver does not exist yet, it is built whole.  Otherwise the stored silver and the
-    current bronze are compared file by file (one small row per file and year on each
-    side): accident years of files that are new, gone, or whose row count differs are
-    touched, and only those ``jahr`` partitions are overwritten (dynamic partition
-    overwrite).  Other partitions and their generated keys stay as they are.  When a year
-    has lost all of its rows, the table is rewritten whole instead.  Because the decision
-    is made from the stored state, a rerun after a stop repairs what the stop left.
-    The touched years form a short list (one per accident year).
+    Beside silver lies a small table of the deliveries it was built from: file, accident year,
+    delivery time and rows.  A year is touched if one of its files is new, gone, delivered
+    again, or does not have all its rows in silver; only those ``jahr`` partitions are
+    overwritten.  If a year lost all its rows, or nothing is known of the deliveries, silver is
+    rewritten whole.  The deliveries are noted after the write, so a stopped run is repeated.
     """
-    spark = current.sparkSession
-    if not table_exists(spark, silver_path):
-        return save_table(build_silver(current), silver_path, partition_by=["jahr"])
-    stored = load_table(spark, silver_path)
-    have = stage(stored.groupBy("quelldatei", "jahr").agg(F.count(F.lit(1)).alias("n_silver")),
-                 "silver_files")
+    spark, log_path = current.sparkSession, f"{silver_path}_lieferungen"
     want = stage(current.groupBy("quelldatei", F.col("UJAHR").alias("jahr"))
-                 .agg(F.count(F.lit(1)).alias("n_current")), "current_files")
-    same_file = (have["quelldatei"] == want["quelldatei"]) & have["jahr"].eqNullSafe(want["jahr"])
-    diff = have.join(want, same_file, "full_outer").select(
-        F.coalesce(have["jahr"], want["jahr"]).alias("jahr"),
-        F.coalesce(have["n_silver"], F.lit(0)).alias("a"), F.coalesce(want["n_current"], F.lit(0)).alias("b"))
-    touched = (diff.where(F.col("a") != F.col("b")).groupBy("jahr")
-               .agg(F.sum("b").alias("rows_now")).collect())
-    years = [r["jahr"] for r in touched]
+                 .agg(F.max("datei_zeit").alias("datei_zeit"), F.count(F.lit(1)).alias("zeilen")), "current_files")
+    if not (table_exists(spark, silver_path) and table_exists(spark, log_path)):
+        silver = save_table(build_silver(current), silver_path, partition_by=["jahr"])
+        save_table(want, log_path)
+        return silver
+    stored = load_table(spark, silver_path)
+    rows = stored.groupBy("quelldatei", "jahr").agg(F.count(F.lit(1)).alias("zeilen"))
+    noted = load_table(spark, log_path).select("quelldatei", "jahr", "datei_zeit")
+    key = ["quelldatei", "jahr"]
+    # One row for each file and year and side; a state that only one side has is a difference.
+    states = (want.select(*key, F.lit("zeilen").alias("was"), F.col("zeilen").cast("string").alias("wert"), F.lit(1).alias("neu"))
+              .union(want.select(*key, F.lit("zeit"), F.unix_micros("datei_zeit").cast("string"), F.lit(1)))
+              .union(rows.select(*key, F.lit("zeilen"), F.col("zeilen").cast("string"), F.lit(-1)))
+              .union(noted.select(*key, F.lit("zeit"), F.unix_micros("datei_zeit").cast("string"), F.lit(-1))))
+    changed = states.groupBy(*key, "was", "wert").agg(F.sum("neu").alias("d")).where("d <> 0").select("jahr").distinct()
+    years = [r["jahr"] for r in changed.collect()]  # at most one row for each accident year
     if not years:
-        return load_table(spark, silver_path, columns=stored.columns)
-    if any(r["rows_now"] == 0 for r in touched):
-        # A year lost all its rows; a partition overwrite cannot remove it, so the table is
-        # rewritten whole (content-derived keys come out the same).
-        return save_table(build_silver(current), silver_path, partition_by=["jahr"])
-    known = [y for y in years if y is not None]
-    year_filter = F.col("UJAHR").isin(known) if known else F.lit(False)
-    if None in years:
-        year_filter = year_filter | F.col("UJAHR").isNull()
-    rebuilt = build_silver(current.where(year_filter))
-    columns = rebuilt.columns
-    save_table(rebuilt, silver_path, partition_by=["jahr"], mode="partitions")
-    return load_table(spark, silver_path, columns=columns)
+        return stored
+    left = {r["jahr"] for r in want.select("jahr").distinct().collect()}
+    if not left.issuperset(years):
+        # A partition overwrite cannot remove a year (content-derived keys come out the same).
+        silver = save_table(build_silver(current), silver_path, partition_by=["jahr"])
+    else:
+        known = [y for y in years if y is not None]
+        year_filter = F.col("UJAHR").isin(known) if known else F.lit(False)
+        if None in years:
+            year_filter = year_filter | F.col("UJAHR").isNull()
+        silver = save_table(build_silver(current.where(year_filter)), silver_path, partition_by=["jahr"], mode="partitions")
+    save_table(want, log_path)
+    return silver
 
 
 # -- delivery reports in plain SQL (DuckDB dialect) over ``unfall_roh`` ----------------------

@@ -1,33 +1,75 @@
 """Stored tables as Parquet folders, named views, and lineage cuts.
 
 Tables are replaced with Spark's overwrite mode.  To protect foreign data, a table is only
-replaced when its folder is missing or was written by Spark before (it holds a ``_SUCCESS``
-marker or Parquet part files).  Parquet overwrite is not atomic: a run stopped midway leaves
+replaced when its folder is missing, holds Parquet files, or holds nothing but the hidden
+leftovers of a stopped write.  Parquet overwrite is not atomic: a run stopped midway leaves
 a partial table that the next run replaces, so reruns converge to the same state.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from crashlake.session import is_local, local_path, shared_folder
+from crashlake.session import shared_folder
 
+SCHEMA_FILE = "_schema.json"
 
-def _looks_like_table(path: str) -> bool:
-    if not is_local(path):
-        return True
-    p = local_path(path)
-    if not os.path.exists(p):
+
+def _folder(spark: SparkSession, path: str):
+    """The path and its file system, by Spark's own connectors; errors of the storage surface."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _visible(name: str) -> bool:
+    """Whether Spark reads a file or folder of this name; leftovers of a stopped write are not."""
+    return not name.startswith(("_", "."))
+
+
+def _data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Names of the visible files below a folder that exists."""
+    place, files = _folder(spark, path)
+    for status in files.listStatus(place):
+        name = status.getPath().getName()
+        if _visible(name):
+            if status.isDirectory():
+                yield from _data_files(spark, status.getPath().toString())
+            else:
+                yield name
+
+
+def _replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is there, a table, or only what a stopped write left."""
+    place, files = _folder(spark, path)
+    if not files.exists(place):
         return True
-    if not os.path.isdir(p):
+    if not files.getFileStatus(place).isDirectory():
         return False
-    for root, _dirs, files in os.walk(p):
-        if "_SUCCESS" in files or any(f.endswith(".parquet") for f in files):
-            return True
-    return not os.listdir(p)
+    names = list(_data_files(spark, path))
+    return not names or any(name.endswith(".parquet") for name in names)
+
+
+def _store_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Keeps the schema beside the data, so that a table without rows still has its types."""
+    place, files = _folder(spark, f"{path}/{SCHEMA_FILE}")
+    out = files.create(place, True)
+    out.write(bytearray(schema.json().encode("utf-8")))
+    out.close()
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    place, files = _folder(spark, f"{path}/{SCHEMA_FILE}")
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    text = bytes(stream.readAllBytes()).decode("utf-8")
+    stream.close()
+    return T.StructType.fromJson(json.loads(text))
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -40,7 +82,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     cuts each partition value into evenly sized tasks (a large value is split, small ones are
     merged), so every value gets a few well-sized files instead of one file per input task.
     """
-    if mode in ("overwrite", "partitions") and not _looks_like_table(path):
+    spark, schema = df.sparkSession, df.schema
+    if mode in ("overwrite", "partitions") and not _replaceable(spark, path):
         raise ValueError(f"refusing to replace {path}: it is not a table written by Spark")
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
@@ -51,32 +94,30 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode)
+    before = None if mode == "overwrite" else _stored_schema(spark, path)
     writer.parquet(path)
-    # Replaced partitions or appended files may carry columns older files lack.
-    return load_table(df.sparkSession, path, columns=df.columns, merge_schema=mode != "overwrite")
+    if before:  # older files may have columns that the new ones lack
+        schema = T.StructType(schema.fields + [f for f in before.fields if f.name not in schema.names])
+    _store_schema(spark, path, schema)
+    return load_table(spark, path, columns=df.columns)
 
 
 def load_table(spark: SparkSession, path: str, columns: list[str] | None = None,
                merge_schema: bool = False) -> DataFrame:
-    """Read a stored table; ``columns`` restores the written column order (partition columns
-    come last in a partitioned Parquet folder)."""
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
+    """Read a stored table with the schema that was written; ``columns`` picks and orders them.
+
+    A table without a stored schema is read by that of its files; ``merge_schema`` then merges
+    the columns of all of them."""
+    schema = _stored_schema(spark, path)
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", str(merge_schema).lower())
     df = reader.parquet(path)
-    return df.select(*columns) if columns else df
+    return df.select(*(columns or (schema.names if schema else df.columns)))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if is_local(path):
-        p = local_path(path)
-        return os.path.isdir(p) and any(
-            f.endswith(".parquet") for _r, _d, fs in os.walk(p) for f in fs)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a table with data is stored at ``path``; leftovers of a stopped write don't count."""
+    place, files = _folder(spark, path)
+    return bool(files.exists(place)) and any(name.endswith(".parquet") for name in _data_files(spark, path))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

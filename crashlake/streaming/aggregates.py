@@ -24,12 +24,13 @@ from crashlake.plans.datasets import ACCIDENT_KEYS
 from crashlake.plans.silver import build_silver
 from crashlake.session import is_local, local_path
 from crashlake.sources.tables import load_table, save_table
+from crashlake.streaming.ingest import ANY_AGE
 
 
 def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw records read as a stream from a Parquet folder or file pattern."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_local(source) and os.path.isfile(local_path(source)):

@@ -24,6 +24,8 @@ from crashlake.sources.export_files import header_columns, parse_by_header
 from crashlake.sources.tables import load_table, save_table, table_exists
 
 _WHOLE_LINE_SEP = "\u0001"
+# A file is loaded however much older it is than the newest one (the default skips after a week).
+ANY_AGE = "36500d"
 
 
 def stream_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
@@ -32,7 +34,8 @@ def stream_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     reader = (spark.readStream.format("csv").schema("line string")
               .option("sep", _WHOLE_LINE_SEP).option("quote", "\u0000").option("escape", "\u0000")
               .option("header", "false").option("encoding", encoding)
-              .option("pathGlobFilter", glob).option("nullValue", "\u0000"))
+              .option("pathGlobFilter", glob).option("nullValue", "\u0000")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(folder)

@@ -5,6 +5,7 @@ The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from TEST_DATA
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import tempfile
@@ -13,6 +14,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from crashlake.plans import codebook as cb
+from crashlake.plans.silver import build_silver
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -62,11 +66,23 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+@functools.cache
+def _stored_silver(spark: SparkSession, tables_dir: str) -> str:
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/silver"
+    build_silver(spark.read.parquet(f"{tables_dir}/unfall_roh.parquet")).write.parquet(folder)
+    return folder
+
+
+def duck(tables_dir: str, spark: SparkSession | None = None) -> duckdb.DuckDBPyConnection:
+    """DuckDB over the input tables; with ``spark`` also over silver rows and the involvements in them."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ["unfall_roh", "einwohner_land", "export_zeilen"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    if spark:
+        con.execute(f"CREATE VIEW silver AS SELECT * FROM read_parquet('{_stored_silver(spark, tables_dir)}/*.parquet')")
+        con.execute("CREATE VIEW beteiligte AS " + " UNION ALL ".join(
+            f"SELECT *, '{label}' AS verkehrsmittel FROM silver WHERE {flag}" for flag, label in cb.MODES.items()))
     return con
 
 

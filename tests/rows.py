@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlake.plans import codebook as cb
+
 RAW_SCHEMA = (
     "OBJECTID bigint, OID_ bigint, UIDENTSTLAE string, ULAND int, UREGBEZ int, UKREIS int, "
     "UGEMEINDE int, UJAHR int, UMONAT int, USTUNDE int, UWOCHENTAG int, UKATEGORIE int, UART int, "
@@ -26,3 +28,7 @@ BASE = {"ULAND": 9, "UREGBEZ": 1, "UKREIS": 62, "UJAHR": 2022, "UMONAT": 5, "UST
 def raw_rows(spark: SparkSession, rows: list[dict], base: bool = True) -> DataFrame:
     full = [{**(BASE if base else {}), **r} for r in rows]
     return spark.createDataFrame([tuple(r.get(c) for c in COLUMNS) for r in full], RAW_SCHEMA)
+
+
+# Residents made up for the tests, one number for every state.
+RESIDENTS = {state: 1_000_000 + 100_000 * code for code, state in cb.STATES.items()}

@@ -4,6 +4,7 @@ and silver keeps untouched year partitions."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from crashlake.plans import deliveries
@@ -88,3 +89,17 @@ def test_year_that_vanishes_is_removed(spark, scratch):
     current, _ = deliveries.upsert_deliveries(second, table)
     silver = deliveries.refresh_silver_partitions(current, silver_path)
     assert [r["jahr"] for r in silver.collect()] == [2025]
+
+
+def test_corrected_delivery_with_equal_row_count_changes_silver(spark, scratch):
+    # Made-up deliveries: the second 2022 file has the same name and size but a graver outcome.
+    early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 6, 1)
+    first = [{"OID_": 1, "UJAHR": 2022, "UKATEGORIE": 3, "quelldatei": "unfaelle_2022.csv", "datei_zeit": early},
+             {"OID_": 2, "UJAHR": 2021, "UKATEGORIE": 3, "quelldatei": "unfaelle_2021.csv", "datei_zeit": early}]
+    path = f"{scratch}/silver"
+    deliveries.refresh_silver_partitions(raw_rows(spark, first), path)
+    untouched = sorted(glob.glob(f"{path}/jahr=2021/*.parquet"))
+    again = [{**first[0], "UKATEGORIE": 1, "datei_zeit": late}, first[1]]
+    silver = deliveries.refresh_silver_partitions(raw_rows(spark, again), path)
+    assert {r["jahr"]: r["unfallkategorie"] for r in silver.collect()} == {2022: "Getötete", 2021: "Leichtverletzte"}
+    assert sorted(glob.glob(f"{path}/jahr=2021/*.parquet")) == untouched

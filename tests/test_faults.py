@@ -6,7 +6,7 @@ import pytest
 
 from crashlake.plans import analysis, checks, dashboard, datasets
 from crashlake.plans.silver import build_bridge, build_silver
-from tests.rows import raw_rows
+from tests.rows import RESIDENTS, raw_rows
 
 
 def test_dayparts_edges_inclusive_and_night_default(spark):
@@ -139,7 +139,7 @@ def test_check_report_fails_on_faults(spark):
     bronze = raw_rows(spark, rows)
     silver = build_silver(bronze)
     report = {r["check_name"]: r["passed"] for r in
-              checks.check_report(bronze, silver, build_bridge(silver), datasets.population_table(spark),
+              checks.check_report(bronze, silver, build_bridge(silver), datasets.population_table(spark, RESIDENTS),
                                   expected_years=[2022], expected_states=1).collect()}
     assert report["key_unique"] is False
     assert report["accident_type_codes_known"] is False
@@ -158,7 +158,7 @@ def _report(spark, rows, years=(2022,), states=1):
     bronze = raw_rows(spark, rows)
     silver = build_silver(bronze)
     return {r["check_name"]: r["passed"] for r in checks.check_report(
-        bronze, silver, build_bridge(silver), datasets.population_table(spark),
+        bronze, silver, build_bridge(silver), datasets.population_table(spark, RESIDENTS),
         expected_years=list(years), expected_states=states).collect()}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlake.plans import analysis, checks, dashboard, datasets
 from crashlake.plans.ingest import read_bronze
 from crashlake.plans.silver import build_bridge, build_silver
+from tests.rows import RESIDENTS
 
 # Six made-up records, checked by hand.
 Y2019 = """OBJECTID;ULAND;UREGBEZ;UKREIS;UJAHR;UMONAT;USTUNDE;UWOCHENTAG;UKATEGORIE;UART;UTYP1;ULICHTVERH;IstRad;IstPKW;IstFuss;IstKrad;IstGkfz;IstSonstige;XGCSWGS84;YGCSWGS84;STRZUSTAND
@@ -37,7 +38,7 @@ def layers(spark, tmp_path_factory):
     bronze = read_bronze(spark, folder).cache()
     silver = build_silver(bronze).cache()
     bridge = build_bridge(silver)
-    population = datasets.population_table(spark)
+    population = datasets.population_table(spark, RESIDENTS)
     return bronze, silver, bridge, population
 
 
@@ -81,8 +82,9 @@ def test_tiles(layers):
     assert dashboard.total_fatal_accidents(ds).first()[0] == 2
     assert dashboard.fatality_rate(ds).first()[0] == pytest.approx(100 / 3)
     rates = {r[0]: r[1] for r in dashboard.state_rate_per_100k(datasets.dataset_states(silver, population)).collect()}
-    assert rates == pytest.approx({"Thüringen": 0.047619, "Schleswig-Holstein": 0.033898,
-                                   "Baden-Württemberg": 0.008850, "Bayern": 0.007463}, abs=1e-6)
+    # one accident a year in each state
+    states = ["Thüringen", "Schleswig-Holstein", "Baden-Württemberg", "Bayern"]
+    assert rates == pytest.approx({state: 100_000 / RESIDENTS[state] for state in states}, abs=1e-6)
     modes = datasets.dataset_modes(bridge)
     assert [tuple(r) for r in dashboard.involvements_by_mode(modes).collect()] == [
         ("PKW", 3), ("Rad", 2), ("Fuß", 1), ("LKW", 1), ("Moto", 1)]
@@ -122,7 +124,7 @@ def test_full_refresh_is_rerunnable(spark, tmp_path_factory):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(text.encode("iso-8859-1"))
     target = str(tmp_path_factory.mktemp("refresh_out"))
-    population = datasets.population_table(spark)
+    population = datasets.population_table(spark, RESIDENTS)
     first = {r["layer"]: r["zeilen"] for r in full_refresh(spark, folder, population, target).collect()}
     assert first == {"bronze": 6, "silver": 6, "beteiligte": 8, "einwohner": 16, "ds_unfaelle": 6,
                      "ds_verkehrsmittel": 8, "ds_karte": 0, "ds_bundesland": 6}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from crashlake.operators.keys import number_copies, with_key
@@ -31,10 +33,10 @@ def test_null_year_gives_null_key(spark):
 
 
 def test_number_copies_matches_counting(spark):
-    # a hot group of copies plus many small groups, numbered across 16 salted buckets
+    # a hot group of copies, cut into several ranges, plus many small groups
     data = [("hot",)] * 500 + [(f"k{i % 37}",) for i in range(300)]
     df = spark.createDataFrame(data, "g string").repartition(5)
-    out = number_copies(df, "g", "n", salt_buckets=16).collect()
+    out = number_copies(df, "n", at_once=64).collect()
     got = {}
     for r in out:
         got.setdefault(r["g"], []).append(r["n"])
@@ -50,13 +52,12 @@ def test_monotonic_fallback_has_no_shuffle(spark):
     assert out.select(F.count_distinct("k")).first()[0] == 2
 
 
-def test_copy_numbering_is_salted(spark):
-    # one group of copies holding most rows must not be numbered inside a single window partition
-    df = spark.createDataFrame([("hot",)] * 50 + [("x",)], "g string")
-    plan = number_copies(df, "g", "n", salt_buckets=8, stage_rows=False)._jdf.queryExecution().executedPlan().toString()
-    numbering = [line for line in plan.splitlines() if "row_number()" in line]
-    assert numbering and all("__salt" in line.split("windowspecdefinition(")[1].split(",")[1]
-                             for line in numbering)
+def test_keys_of_copies_need_no_window_and_store_nothing(spark, scratch):
+    same = {"UJAHR": 2025, "UIDENTSTLAE": None}
+    before = spark.conf.get("spark.checkpoint.dir")
+    staged = set(glob.glob(f"{before}/staged/*"))
+    plan = build_silver(raw_rows(spark, [same] * 3))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and set(glob.glob(f"{before}/staged/*")) == staged
 
 
 def test_generated_keys_ignore_session_time_zone(spark, small_tables):

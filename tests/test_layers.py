@@ -19,8 +19,10 @@ def test_silver_layer_stored_and_complete(spark, odd_tables):
     assert silver.columns == SILVER_COLUMNS and silver.count() == raw_rows
     # ids: distinct keys equal distinct (year, id) pairs plus one per generated row
     con = duck(odd_tables)
-    from crashlake.plans.checks import CHECK_KEY_UNIQUE_SQL
-    assert silver.select(F.count_distinct("unfall_id")).first()[0] == con.sql(CHECK_KEY_UNIQUE_SQL).fetchall()[0][1]
+    with_id, without_id = con.sql("""
+        SELECT count(DISTINCT UJAHR || '-' || id), count(*) FILTER (WHERE id IS NULL AND UJAHR IS NOT NULL)
+        FROM (SELECT UJAHR, coalesce(OBJECTID::VARCHAR, OID_::VARCHAR, UIDENTSTLAE) AS id FROM unfall_roh)""").fetchall()[0]
+    assert silver.select(F.count_distinct("unfall_id")).first()[0] == with_id + without_id
 
 
 def test_bridge_law(spark, odd_tables):
@@ -44,7 +46,7 @@ def test_accidents_without_flag_law(spark, odd_tables):
     integ = jobs.check_bridge_integrity(spark, odd_tables).first()
     assert rows.where("status = 'ohne_flag'").count() == integ["ohne_flag"]
     from crashlake.plans.analysis import ACCIDENTS_WITHOUT_FLAG_STATUS_SQL
-    expected = duck(odd_tables).sql(ACCIDENTS_WITHOUT_FLAG_STATUS_SQL).fetchall()
+    expected = duck(odd_tables, spark).sql(ACCIDENTS_WITHOUT_FLAG_STATUS_SQL).fetchall()
     assert as_rows(rows.drop("unfall_id").collect()) == as_rows(expected)
 
 

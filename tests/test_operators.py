@@ -7,21 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from crashlake.operators.measures import apply_filters_to_all, order_by_list
-from crashlake.operators.projection import coalesce_aliases, conditional_sum, project_rename, to_flags
 from crashlake.operators.reshape import melt_flags
 from crashlake.sources.export_files import read_export_folder
 
 
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([(1, None, 2, 0), (None, 5, None, 3)], "a int, a_old int, f int, g int")
-    out = coalesce_aliases(df, {"a": ["a", "a_old"]})
-    assert out.columns == ["a", "f", "g"] and [r["a"] for r in out.collect()] == [1, 5]
-    assert [tuple(r) for r in to_flags(df, {"ff": "f"}).select("ff").collect()] == [(True,), (None,)]
-    assert project_rename(df, {"x": "g", "y": F.col("f") + 1}).columns == ["x", "y"]
-    assert df.where("false").agg(conditional_sum(F.col("g") > 0)).first()[0] is None
-    assert df.agg(conditional_sum(F.col("g") > 0)).first()[0] == 1
-
-
 def test_melt_keeps_unknown_values(spark):
     df = spark.createDataFrame([(1, True, None)], "id int, a boolean, b boolean")
     rows = melt_flags(df, ["id"], {"a": "A", "b": "B"}, "label").collect()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import time
 
 import pyarrow.parquet as pq
 
@@ -10,6 +12,7 @@ from crashlake.plans import checks, datasets
 from crashlake.plans.silver import build_silver
 from crashlake.streaming import aggregates
 from tests.conftest import as_rows
+from tests.rows import raw_rows
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -79,3 +82,21 @@ def test_counts_exact_after_a_stop_during_processing(spark, small_tables, scratc
     expected = as_rows(datasets.dataset_accidents(build_silver(spark.read.parquet(src))).collect())
     got = aggregates.read_result(spark, f"{out}/counts").select(*datasets.ACCIDENT_KEYS, "unfaelle", "toedliche")
     assert as_rows(got.collect()) == expected
+
+
+def test_file_much_older_than_the_newest_is_read_after_a_restart(spark, scratch):
+    source = f"{scratch}/in"
+    raw_rows(spark, [{"OID_": 1}]).coalesce(1).write.parquet(source)
+
+    def run():
+        raw = aggregates.raw_stream(spark, source)
+        aggregates.start_accident_counts(raw, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+
+    run()
+    before = set(glob.glob(f"{source}/*.parquet"))
+    raw_rows(spark, [{"OID_": 2}]).coalesce(1).write.mode("append").parquet(source)
+    (new,) = set(glob.glob(f"{source}/*.parquet")) - before
+    month_ago = time.time() - 30 * 86400
+    os.utime(new, (month_ago, month_ago))
+    run()
+    assert aggregates.read_result(spark, f"{scratch}/out").agg({"unfaelle": "sum"}).first()[0] == 2
