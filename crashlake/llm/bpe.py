@@ -122,17 +122,18 @@ def share_vocabulary(docs: DataFrame, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, cached_words: int = 400_000) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
     ``vocabulary`` is the path of a byte-level ``tokenizers`` JSON file.  Special tokens are
     recognised in the text and none are added.  A null text counts as empty and has no ids;
-    repeated rows stay repeated.
+    repeated rows stay repeated.  Each Python worker keeps the ids of up to ``cached_words`` words.
     """
     name = share_vocabulary(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(name)
+        bpe.limit = cached_words
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)

@@ -24,7 +24,7 @@ def each_text(column: pa.Array) -> Iterator[bytes | None]:
 class WordCodes(dict):
     """Word to a 64-bit code that is the same in every process; forgets when it grows large."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

@@ -52,7 +52,7 @@ def feature_codes(word: bytes) -> list[int]:
 class _Features(dict):
     """Word to its features: codes, or with ``known`` codes the places of those among them."""
 
-    def __init__(self, known: np.ndarray | None = None, limit: int = 300_000):
+    def __init__(self, known: np.ndarray | None = None, limit: int = 150_000):
         super().__init__()
         self.places = None if known is None else {int(code): i for i, code in enumerate(known)}
         self.limit = limit
