@@ -14,7 +14,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.plans import analysis, checks, dashboard, datasets, deliveries, ingest
+from crashlake.operators.joins import unmatched
+from crashlake.plans import analysis, checks, dashboard, datasets, deliveries, ingest, odds
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
 from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
@@ -299,6 +300,20 @@ def hourly_share_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.hourly_share_by_mode(bridge(spark, tables_dir))
 
 
+def district_rate_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly accidents per 100,000 residents by district, highest first.  District keys of
+    accidents that the population table lacks are published as ``kreise_ohne_einwohner``."""
+    accidents, residents = silver(spark, tables_dir), read_input(spark, tables_dir, "einwohner_kreis")
+    publish_view(unmatched(accidents.select("kreis_ags").distinct(), residents, "kreis_ags"), "kreise_ohne_einwohner")
+    return analysis.district_rate_per_100k(accidents, residents)
+
+
+def fatality_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each mode, darkness, weekend and a wet or icy road change the odds that an accident
+    is fatal, adjusted for the others."""
+    return odds.fatality_odds_ratios(deliveries.current_deliveries(bronze(spark, tables_dir)))
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def check_rows_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,6 +321,12 @@ def check_rows_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.check_rows_per_year(bronze(spark, tables_dir))
 
 
+def check_year_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each accident year against the median year, to find missing, half-loaded and doubly
+    loaded years."""
+    return checks.check_year_completeness(bronze(spark, tables_dir))
+
+
 def check_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accident year, filled values of the drifting columns and rescued rows."""
     return checks.check_schema_drift(bronze(spark, tables_dir))

@@ -1,40 +1,23 @@
-"""Joins against small dimension tables, with a checked broadcast."""
+"""Joins against dimension tables, and one-row results from several inputs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it provably has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its row count; otherwise leave it to the planner
-    (sort-merge join, with adaptive execution splitting skewed partitions)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join of a fact with a dimension; unmatched and NULL keys drop out.
 
-    Keys are compared exactly (code point by code point for strings)."""
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), on, "inner")
+    Keys are compared exactly (code point by code point for strings).  Spark broadcasts the
+    dimension if its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``."""
+    return fact.join(dim, on, "inner")
 
 
-def unmatched(fact: DataFrame, dim: DataFrame, on: str,
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unmatched(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Fact rows whose key has no exact match in the dimension; a NULL key never matches."""
-    keys = broadcast_if_small(dim.select(on).distinct(), max_broadcast_rows)
-    return fact.join(keys, on, "left_anti")
+    return fact.join(dim.select(on), on, "left_anti")
 
 
 def one_row(aggregates: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:

@@ -8,6 +8,7 @@ report reaches the caller.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,24 +50,23 @@ def uniqueness(df: DataFrame, key: str, by: Sequence[str] = (), rows_col: str =
 
 
 class CheckReport:
-    """Collects check outcomes as one-row DataFrames and stacks them into a report."""
+    """Collects check outcomes and stacks them into a report, with one aggregate for each source."""
 
     def __init__(self) -> None:
-        self._rows: list[DataFrame] = []
+        self._sources: list[tuple[DataFrame, list[Column]]] = []
 
     def add(self, name: str, source: DataFrame, observed: Column, passed: Column,
             expected: str) -> CheckReport:
         """``observed`` and ``passed`` are aggregate Columns evaluated over ``source``."""
-        self._rows.append(source.agg(
-            F.lit(name).alias("check_name"),
-            observed.cast("string").alias("observed"),
-            F.lit(expected).alias("expected"),
-            F.coalesce(passed, F.lit(False)).alias("passed"),
-        ))
+        outcome = F.struct(F.lit(name).alias("check_name"), observed.cast("string").alias("observed"),
+                           F.lit(expected).alias("expected"), F.coalesce(passed, F.lit(False)).alias("passed"))
+        for known, outcomes in self._sources:
+            if known is source:
+                outcomes.append(outcome)
+                return self
+        self._sources.append((source, [outcome]))
         return self
 
     def to_df(self) -> DataFrame:
-        out = self._rows[0]
-        for row in self._rows[1:]:
-            out = out.unionByName(row)
-        return out
+        parts = [source.agg(F.array(*outcomes).alias("r")).select(F.inline("r")) for source, outcomes in self._sources]
+        return reduce(DataFrame.unionByName, parts)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.columns import decode
 from crashlake.operators.geo import grid_counts, in_box, within_bbox
+from crashlake.operators.joins import enrich
 from crashlake.operators.ranking import top_n, top_n_per_group
 from crashlake.operators.reshape import all_false, any_flag, exactly_one
 from crashlake.plans import codebook as cb
 from crashlake.plans.datasets import weekday_abbreviation
+from crashlake.sources.tables import stage
 
 FLAGS = list(cb.MODES)
 
@@ -349,15 +351,15 @@ def coordinate_outliers_by_district(silver: DataFrame, max_km: float = 50.0,
     a sign of swapped or mistyped coordinates that the box test alone does not catch.
 
     Medians come from mergeable quantile sketches (``percentile_approx``), so a large district
-    never has to hold all its positions in one task; the per-district medians are a small
-    table joined back (adaptive execution broadcasts it at run time).  Distances use a flat
+    never has to hold all its positions in one task.  The medians, one row per district, are
+    stored, so that Spark sees how small they are and broadcasts them.  Distances use a flat
     projection, accurate to well under a kilometre at district scale.
     """
     inside = within_bbox(silver.select("kreis_ags", "bundesland", "lat", "lon"), "lat", "lon", box) \
         .where(F.col("kreis_ags").isNotNull())
-    centres = inside.groupBy("kreis_ags").agg(
+    centres = stage(inside.groupBy("kreis_ags").agg(
         F.percentile_approx("lat", 0.5, 1000).alias("median_lat"),
-        F.percentile_approx("lon", 0.5, 1000).alias("median_lon"))
+        F.percentile_approx("lon", 0.5, 1000).alias("median_lon")), "district_medians")
     dy = (F.col("lat") - F.col("median_lat")) * F.lit(110.574)
     dx = (F.col("lon") - F.col("median_lon")) * F.lit(111.320) * F.cos(F.radians("median_lat"))
     dist = F.sqrt(dx * dx + dy * dy)
@@ -370,3 +372,27 @@ def coordinate_outliers_by_district(silver: DataFrame, max_km: float = 50.0,
             .select("kreis_ags", "bundesland", "zeilen", "median_lat", "median_lon", "ausreisser",
                     "max_abstand_km")
             .orderBy(F.col("ausreisser").desc(), "kreis_ags"))
+
+
+def district_rate_per_100k(silver: DataFrame, population: DataFrame) -> DataFrame:
+    """Yearly accidents per 100,000 residents by district, highest first.
+
+    District keys must match exactly; accidents of other districts drop out.  The rate is NULL
+    without residents or without a known year."""
+    per_year = silver.groupBy("kreis_ags", "jahr").agg(F.count(F.lit(1)).alias("n"))
+    joined = enrich(per_year, population.select("kreis_ags", "einwohner"), "kreis_ags")
+    totals = joined.groupBy("kreis_ags").agg(F.max("einwohner").alias("einwohner"), F.sum("n").alias("unfaelle"),
+                                             F.count_distinct("jahr").alias("jahre"))
+    rate = F.try_divide(F.try_divide(F.lit(100000.0) * F.col("unfaelle"), F.col("einwohner").cast("double")),
+                        F.col("jahre").cast("double"))
+    return (totals.select("kreis_ags", "einwohner", "unfaelle", rate.alias("unfaelle_je_100k"))
+            .orderBy(F.col("unfaelle_je_100k").desc_nulls_last(), "kreis_ags"))
+
+
+DISTRICT_RATE_PER_100K_SQL = """
+SELECT s.kreis_ags, max(e.einwohner) AS einwohner, CAST(count(*) AS BIGINT) AS unfaelle,
+       100000.0 * CAST(count(*) AS DOUBLE) / nullif(max(e.einwohner), 0) / nullif(count(DISTINCT s.jahr), 0)
+         AS unfaelle_je_100k
+FROM silver s JOIN einwohner_kreis e ON s.kreis_ags = e.kreis_ags
+GROUP BY s.kreis_ags
+"""

@@ -9,19 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.operators.joins import enrich, one_row, unmatched
+from crashlake.operators.joins import enrich, unmatched
 from crashlake.operators.quality import (
     CheckReport, condition_counts, count_by, filled_counts, uniqueness,
 )
-from crashlake.operators.reshape import any_flag, without_flags
+from crashlake.operators.reshape import any_flag
 from crashlake.plans import codebook as cb
 from crashlake.sources.tables import stage
 
 FLAGS = list(cb.MODES)
 
+#: Accident years that the deliveries should cover, and the rows each may have, in percent of the
+#: median year.
+EXPECTED_YEARS = tuple(range(2019, 2026))
+YEAR_BAND_PCT = (80, 120)
+
 NULL_PROFILE = {
     "null_kategorie": "unfallkategorie", "null_typ": "unfalltyp", "null_land": "bundesland",
     "null_wochentag": "wochentag", "null_licht": "lichtverhaeltnisse",
@@ -34,6 +39,25 @@ def check_rows_per_year(bronze: DataFrame) -> DataFrame:
     return count_by(bronze, ["UJAHR"])
 
 
+def check_year_completeness(bronze: DataFrame, expected_years: Sequence[int] = EXPECTED_YEARS,
+                            band_pct: tuple[int, int] = YEAR_BAND_PCT) -> DataFrame:
+    """Rows of each accident year against the median of the expected years: missing ('fehlt'), half
+    loaded ('zu_wenig'), loaded twice ('zu_viel'), not expected ('unerwartet') or 'ok'."""
+    expected = bronze.sparkSession.createDataFrame([(y,) for y in expected_years], "UJAHR int")
+    rows = (bronze.groupBy("UJAHR").agg(F.count(F.lit(1)).alias("n"))
+            .unionByName(expected.withColumn("n", F.lit(0).cast("long")))
+            .groupBy("UJAHR").agg(F.sum("n").alias("zeilen")))
+    known = F.coalesce(F.col("UJAHR").isin(list(expected_years)), F.lit(False))
+    # One row for each year, so a window over all of them stays small.
+    median = F.median(F.when(known, F.col("zeilen"))).over(Window.partitionBy()).cast("long")
+    share = F.col("zeilen") * 100
+    status = (F.when(~known, "unerwartet").when(F.col("zeilen") == 0, "fehlt")
+              .when(share < F.col("erwartet") * band_pct[0], "zu_wenig")
+              .when(share > F.col("erwartet") * band_pct[1], "zu_viel").otherwise("ok"))
+    return (rows.withColumn("erwartet", median).withColumn("status", status)
+            .orderBy(F.col("UJAHR").asc_nulls_first()))
+
+
 def check_schema_drift(bronze: DataFrame) -> DataFrame:
     """Per accident year, filled values of the drifting columns and rescued rows."""
     return filled_counts(bronze, ["UJAHR"], {
@@ -95,12 +119,12 @@ def code_frequency_all(bronze: DataFrame, known: dict[str, Sequence[int]] = cb.K
 
 def check_bridge_integrity(silver: DataFrame, bridge: DataFrame) -> DataFrame:
     """Silver rows, bridge rows, accidents in the bridge and accidents without any flag."""
-    return one_row({
-        "zeilen_silver": (silver, F.count(F.lit(1))),
-        "zeilen_beteiligte": (bridge, F.count(F.lit(1))),
-        "ids_beteiligte": (bridge, F.count_distinct("unfall_id")),
-        "ohne_flag": (without_flags(silver, FLAGS), F.count(F.lit(1))),
-    })
+    no_flag = F.coalesce(~any_flag(FLAGS), F.lit(False))
+    involved = bridge.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count_distinct("unfall_id").alias("ids"))).scalar()
+    return (silver.agg(F.count(F.lit(1)).alias("zeilen_silver"), F.count_if(no_flag).alias("ohne_flag"))
+            .withColumn("b", involved)
+            .select("zeilen_silver", F.col("b.n").alias("zeilen_beteiligte"), F.col("b.ids").alias("ids_beteiligte"),
+                    "ohne_flag"))
 
 
 def check_join_coverage(silver: DataFrame, population: DataFrame) -> DataFrame:
@@ -147,9 +171,8 @@ def approx_distinct_ids_by_year(bronze: DataFrame, column: str = "UIDENTSTLAE",
 
 
 def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, population: DataFrame,
-                 expected_years: Sequence[int] = tuple(range(2019, 2026)),
-                 min_rows_per_year: int = 1, max_rows_per_year: int | None = None,
-                 expected_states: int = 16) -> DataFrame:
+                 expected_years: Sequence[int] = EXPECTED_YEARS,
+                 band_pct: tuple[int, int] = YEAR_BAND_PCT, expected_states: int = 16) -> DataFrame:
     """Judge every check against its written expectation: (check_name, observed, expected, passed).
 
     Each layer is reduced once to a small summary, stored in the shared folder: bronze per
@@ -181,41 +204,39 @@ def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, popula
     br = stage(bridge.agg(F.count(F.lit(1)).alias("zeilen"),
                           F.count_distinct("unfall_id").alias("ids")), "report_bridge")
 
-    def total(c: str) -> Column:
-        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    def total(c: str, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(c if where is None else F.when(where, F.col(c))), F.lit(0)).cast("long")
 
     r = CheckReport()
-    years = list(expected_years)
-    year_rows = b.where(F.col("UJAHR").isin(years))
-    too_many = F.lit(False) if max_rows_per_year is None else F.max("zeilen") > max_rows_per_year
-    r.add("rows_per_year_all_years_present", year_rows,
-          F.count(F.lit(1)), F.count(F.lit(1)) == len(years), f"{len(years)} years")
-    r.add("rows_per_year_in_band", year_rows,
-          F.concat_ws("..", F.min("zeilen").cast("string"), F.max("zeilen").cast("string")),
-          (F.min("zeilen") >= min_rows_per_year) & ~too_many,
-          f">= {min_rows_per_year}" + ("" if max_rows_per_year is None else f" and <= {max_rows_per_year}"))
-    nulls_year = b.where(F.col("UJAHR").isNull())
-    r.add("rows_without_year", nulls_year, total("zeilen"), total("zeilen") == 0, "0")
-    late = b.where(F.col("UJAHR") >= 2021)
-    r.add("road_condition_old_column_only_until_2020", late, total("strzustand"), total("strzustand") == 0, "0")
-    early = b.where(F.col("UJAHR") <= 2020)
-    r.add("road_condition_new_column_from_2021", early, total("iststrassenzustand"),
-          total("iststrassenzustand") == 0, "0")
-    r.add("rescued_rows", b, total("rescued"), total("rescued") == 0, "0")
-    r.add("accident_type_codes_known", b, total("typ_unbekannt"), total("typ_unbekannt") == 0, "0")
+    year = F.col("UJAHR")
+    zeilen = F.when(year.isin(list(expected_years)), F.col("zeilen"))  # NULL for other years
+    r.add("rows_per_year_all_years_present", b, F.count(zeilen), F.count(zeilen) == len(expected_years),
+          f"{len(expected_years)} years")
+    r.add("rows_per_year_in_band", b, F.concat_ws("..", F.min(zeilen).cast("string"), F.max(zeilen).cast("string")),
+          (F.min(zeilen) * 100 >= F.median(zeilen) * band_pct[0]) & (F.max(zeilen) * 100 <= F.median(zeilen) * band_pct[1]),
+          f"{band_pct[0]} to {band_pct[1]} % of the median year")
+
+    def none(name: str, source: DataFrame, observed: Column) -> None:
+        r.add(name, source, observed, observed == 0, "0")
+
+    none("rows_without_year", b, total("zeilen", year.isNull()))
+    none("road_condition_old_column_only_until_2020", b, total("strzustand", year >= 2021))
+    none("road_condition_new_column_from_2021", b, total("iststrassenzustand", year <= 2020))
+    none("rescued_rows", b, total("rescued"))
+    none("accident_type_codes_known", b, total("typ_unbekannt"))
     r.add("key_unique", k, F.concat_ws(" / ", total("zeilen").cast("string"), total("ids").cast("string")),
           total("zeilen") == total("ids"), "rows = distinct keys")
     r.add("key_unique_every_year", k, F.count_if(F.col("zeilen") != F.col("ids")),
           F.count_if(F.col("zeilen") != F.col("ids")) == 0, "0 years with collisions")
     for name in null_conds:
-        r.add(f"null_profile_{name}", s, total(name), total(name) == 0, "0")
+        none(f"null_profile_{name}", s, total(name))
     silver_rows = s.agg(total("zeilen").alias("n")).scalar()
     ohne = s.agg(total("ohne_flag").alias("n")).scalar()
     r.add("bridge_reconciles", br.select("ids", silver_rows.alias("zeilen_silver"), ohne.alias("ohne_flag")),
           F.concat_ws(" + ", F.first("ids").cast("string"), F.first("ohne_flag").cast("string")),
           F.first("ids") + F.first("ohne_flag") == F.first("zeilen_silver"),
           "ids_beteiligte + ohne_flag = zeilen_silver")
-    r.add("accidents_without_flag", s, total("ohne_flag"), total("ohne_flag") == 0, "0")
+    none("accidents_without_flag", s, total("ohne_flag"))
     per_state = s.groupBy("bundesland").agg(total("zeilen").alias("zeilen"))
     joined = enrich(per_state, population.select("bundesland"), "bundesland")
     r.add("join_states", joined, F.count_distinct("bundesland"),
@@ -224,7 +245,7 @@ def check_report(bronze: DataFrame, silver: DataFrame, bridge: DataFrame, popula
           F.concat_ws(" / ", total("zeilen").cast("string"), F.first("n").cast("string")),
           total("zeilen") == F.first("n"), "joined rows = silver rows")
     missing = unmatched(per_state.select("bundesland"), population, "bundesland")
-    r.add("unmatched_state_values", missing, F.count(F.lit(1)), F.count(F.lit(1)) == 0, "0")
+    none("unmatched_state_values", missing, F.count(F.lit(1)))
     return r.to_df()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.columns import delivery_year
+from crashlake.operators.duplicates import repeated_rows, weigh_distinct
 from crashlake.plans import codebook as cb
 from crashlake.plans.silver import build_silver
 from crashlake.sources.tables import load_table, save_table, stage, table_exists
@@ -86,13 +87,18 @@ def upsert_deliveries(incoming: DataFrame, table_path: str) -> tuple[DataFrame,
     return load_table(spark, table_path).select(*columns), years
 
 
+def distinct_accidents(current: DataFrame) -> DataFrame:
+    """Current records without repeated header lines, with a column ``gewicht`` whose sums count
+    exact repeats once."""
+    return weigh_distinct(current.where(~is_header_line()))
+
+
 def current_accidents_by_year(current: DataFrame) -> DataFrame:
     """Yearly accidents and fatal accidents on current deliveries, exact repeats and repeated
     header lines removed."""
-    clean = current.where(~is_header_line()).distinct()
-    return (clean.groupBy(F.col("UJAHR").alias("jahr"))
-            .agg(F.count(F.lit(1)).alias("unfaelle"),
-                 F.count_if(F.coalesce(F.col("UKATEGORIE") == 1, F.lit(False))).alias("toedliche"))
+    fatal = F.when(F.col("UKATEGORIE") == 1, F.col("gewicht")).otherwise(F.lit(0))
+    return (distinct_accidents(current).groupBy(F.col("UJAHR").alias("jahr"))
+            .agg(F.sum("gewicht").alias("unfaelle"), F.sum(fatal).alias("toedliche"))
             .orderBy(F.col("jahr").asc_nulls_first()))
 
 
@@ -122,12 +128,8 @@ def delivery_comparison(bronze: DataFrame, preliminary: str = cb.PRELIMINARY_FIL
 
 
 def duplicate_record_report(bronze: DataFrame) -> DataFrame:
-    """Groups of raw rows identical in every column (NULLs equal), with their copy count.
-
-    Partial aggregation merges copies inside each task first, so a large group of copies is
-    reduced before the shuffle."""
-    return (bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("kopien"))
-            .where(F.col("kopien") > 1)
+    """Groups of raw rows identical in every column (NULLs equal), with their copy count."""
+    return (repeated_rows(bronze)
             .select("quelldatei", "UJAHR", "OBJECTID", "OID_", "UIDENTSTLAE", "kopien")
             .orderBy("quelldatei", F.col("UJAHR").asc_nulls_first(), F.col("OBJECTID").asc_nulls_first(),
                      F.col("OID_").asc_nulls_first(), F.col("UIDENTSTLAE").asc_nulls_first()))
@@ -135,11 +137,14 @@ def duplicate_record_report(bronze: DataFrame) -> DataFrame:
 
 def export_id_collisions(bronze: DataFrame, preliminary: str = cb.PRELIMINARY_FILE,
                          id_col: str = "UIDENTSTLAE") -> DataFrame:
-    """Official ids held by more than one distinct record in the final deliveries."""
+    """Official ids held by more than one distinct record in the final deliveries.
+
+    Ids are counted first; only the records of ids that occur twice are compared whole."""
     rows = (bronze.where((F.col("quelldatei") != preliminary) & F.col(id_col).isNotNull()
-                         & (F.col(id_col) != F.lit(id_col)))
-            .distinct())
-    return (rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("datensaetze"),
+                         & (F.col(id_col) != F.lit(id_col))))
+    ids = rows.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(id_col)
+    records = rows.join(stage(ids, "repeated_ids"), id_col, "left_semi").distinct()
+    return (records.groupBy(id_col).agg(F.count(F.lit(1)).alias("datensaetze"),
                                      F.count_distinct("UJAHR").alias("jahre"),
                                      F.count_distinct("quelldatei").alias("dateien"))
             .where(F.col("datensaetze") >= 2).orderBy(id_col))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -120,6 +120,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(place)) and any(name.endswith(".parquet") for name in _data_files(spark, path))
 
 
+def name_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Enter the table stored at ``path`` in the catalog under a lasting name and return it.
+
+    ``df`` gives its columns.  An earlier entry of that name is replaced if it only points to
+    files; a table whose files the catalog would delete is left alone, and the call fails."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"refusing to replace {name}: it is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` for SQL users; the view stays lazy."""
     df.createOrReplaceTempView(name)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlake.functions.columns import plain_file_name
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans import codebook as cb
 from crashlake.sources.export_files import header_columns, parse_by_header
 from crashlake.sources.tables import load_table, save_table, table_exists
@@ -64,7 +63,7 @@ def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type:
         # The batch is read twice (headers, then rows); keep it instead of re-reading files.
         lines = lines.persist()
         try:
-            headers = broadcast_if_small(batch_headers(lines))
+            headers = batch_headers(lines)
             found = header_columns(headers, preferred=required)
             if not found:
                 return
