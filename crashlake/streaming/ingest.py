@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlake.functions.columns import plain_file_name
 from crashlake.plans import codebook as cb
 from crashlake.sources.export_files import header_columns, parse_by_header
-from crashlake.sources.tables import load_table, save_table, table_exists
+from crashlake.sources.tables import load_table, save_table, stage, table_exists
 
 _WHOLE_LINE_SEP = "\u0001"
 # A file is loaded however much older it is than the newest one (the default skips after a week).
@@ -63,7 +63,7 @@ def _ingest_batch(table_path: str, type_hints: Mapping[str, str], default_type:
         # The batch is read twice (headers, then rows); keep it instead of re-reading files.
         lines = lines.persist()
         try:
-            headers = batch_headers(lines)
+            headers = stage(batch_headers(lines), "batch_headers")  # one row per file, of known size
             found = header_columns(headers, preferred=required)
             if not found:
                 return
