@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, how many there are, and the text that they decode to."""
     share_package(spark)
-    encoded = bpe.encode(docs, vocabulary(), cached_words=100_000)
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", bpe.decode(encoded, vocabulary()).alias("text"))
+    encoded = bpe.encode(docs, vocabulary(), cached_words=100_000, decoded=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "text")
 
 
 STAGES = [

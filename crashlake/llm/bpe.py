@@ -122,14 +122,17 @@ def share_vocabulary(docs: DataFrame, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, vocabulary: str, cached_words: int = 400_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, cached_words: int = 400_000, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
     ``vocabulary`` is the path of a byte-level ``tokenizers`` JSON file.  Special tokens are
     recognised in the text and none are added.  A null text counts as empty and has no ids;
     repeated rows stay repeated.  Each Python worker keeps the ids of up to ``cached_words`` words.
+    With ``decoded`` there is a third column, ``text``: what the ids decode to, found in the same
+    worker, so that ids are not sent to a second one.
     """
     name = share_vocabulary(docs, vocabulary)
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(name)
@@ -140,10 +143,13 @@ def encode(docs: DataFrame, vocabulary: str, cached_words: int = 400_000) -> Dat
                 ids = [np.fromiter(bpe.encode(text or ""), np.int32) for text in part["text"].to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], names=["doc_id", "ids"])
+                columns = {"doc_id": part["doc_id"], "ids": lists}
+                if decoded:
+                    columns["text"] = pa.array([bpe.decode(x.tolist()) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(run, "doc_id long, ids array<int>")
+    return narrow.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> Column:
@@ -161,9 +167,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> Column:
     return text_of(encoded[ids])
 
 
-def digests(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """For comparing runs: per document the number of tokens and SHA-256 of ids and decoded text."""
+def digests(encoded: DataFrame) -> DataFrame:
+    """For comparing runs: per document the number of tokens and SHA-256 of ids and decoded ``text``."""
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.encode(decode(encoded, vocabulary), "UTF-8"), 256).alias("decoded_sha256"))
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))

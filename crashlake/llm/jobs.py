@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text they decode to."""
-    return bpe.digests(bpe.encode(table(spark, tables, "documents"), vocabulary()), vocabulary())
+    return bpe.digests(bpe.encode(table(spark, tables, "documents"), vocabulary(), decoded=True))
 
 
 def site_document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -182,6 +182,8 @@ def test_bpe_equals_the_tokenizers_library(docs):
     got = encoded.select("doc_id", "ids", bpe.decode(encoded, VOCABULARY).alias("text")).collect()
     want = [(r["doc_id"], library.encode(r["text"] or "", add_special_tokens=False).ids, r["text"] or "") for r in docs.collect()]
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+    at_once = bpe.encode(docs, VOCABULARY, decoded=True).collect()
+    assert sorted(map(tuple, at_once), key=repr) == sorted(want, key=repr)
 
 
 def test_long_words_merge_like_short_ones():
