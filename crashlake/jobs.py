@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.joins import unmatched
-from crashlake.plans import analysis, checks, dashboard, datasets, deliveries, ingest, odds
+from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, ingest, odds
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
 from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
@@ -308,6 +308,11 @@ def district_rate_per_100k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.district_rate_per_100k(accidents, residents)
 
 
+def accident_black_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where accidents cluster within 100 m, with their severity, for road inspections."""
+    return black_spots.black_spots(deliveries.current_deliveries(bronze(spark, tables_dir)))
+
+
 def fatality_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each mode, darkness, weekend and a wet or icy road change the odds that an accident
     is fatal, adjusted for the others."""
