@@ -6,10 +6,11 @@ by name against its own file's header, in two steps:
 
 * headers: the folder is listed with the binary-file source without reading contents, and a
   small Arrow-batched task reads only the first line of each file (one row per file);
-* data: one scan of all files as decoded lines (the CSV source with a separator that never
-  occurs, so the charset is honoured and each file's first line is dropped), joined to the
-  header table by file path.  The header table is stored once in the shared folder, so the
-  planner sees its real size and broadcasts it when it is small, or shuffles otherwise.
+* data: all files as decoded lines (the CSV source with a separator that never occurs, so the
+  charset is honoured and each file's first line is dropped; lines of white space, which that
+  source leaves out, come from the text source), joined to the header table by file path.
+  The header table is stored once in the shared folder, so the planner sees its real size and
+  broadcasts it when it is small, or shuffles otherwise.
 
 Fields are typed with ``try_cast``; anything unreadable, surplus or missing is kept in a JSON
 rescue column, so no input is lost or silently shifted.
@@ -29,6 +30,8 @@ from crashlake.sources.tables import stage
 # A field separator that never occurs in text lines, so each line is read as one field.
 _WHOLE_LINE_SEP = "\u0001"
 _CHUNK = 1 << 16
+# Lines that the CSV source takes for empty.
+BLANK = r"^[\x00-\x20]*$"
 
 
 def _line_reader(spark: SparkSession, encoding: str, glob: str, header: bool):
@@ -49,21 +52,27 @@ def read_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     """Non-empty lines of the matching files, decoded: (file_path, file, line).
 
     A trailing carriage return is removed by the line reader; with ``skip_header`` the first
-    non-empty line of every file is dropped (repeated header lines later in a file stay).
+    line of every file that is not blank is dropped (repeated header lines later in a file
+    stay).  Lines of white space only are kept.
     """
-    raw = _line_reader(spark, encoding, glob, skip_header).load(folder)
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        plain_file_name(F.col("_metadata.file_name")).alias("file"),
-        F.col("line"),
-    ).where(F.col("line").isNotNull() & (F.col("line") != ""))
+    place = [F.col("_metadata.file_path").alias("file_path"), plain_file_name(F.col("_metadata.file_name")).alias("file")]
+    filled = _line_reader(spark, encoding, glob, skip_header).load(folder).select(*place, "line")
+    blank = (spark.read.format("text").option("pathGlobFilter", glob).load(folder)
+             .where(F.col("value").rlike(BLANK)).select(*place, F.col("value").alias("line")))
+    return filled.union(blank).where(F.col("line").isNotNull() & (F.col("line") != ""))
+
+
+def pyarrow_address(uri: Column) -> Column:
+    """The address as pyarrow names it: Hadoop's ``s3a`` and ``s3n`` are its ``s3``."""
+    return F.regexp_replace(uri, "^s3[an]://", "s3://")
 
 
 def first_line_reader(encoding: str = "ISO-8859-1", chunk: int = _CHUNK):
-    """A function (path, uri) -> first non-empty line of the file, decoded, without its line end.
+    """A function (path, uri) -> first line of the file that is not blank, decoded, without its line end.
 
     It is built as a closure so that tasks receive it by value and need nothing but pyarrow.
     """
+    white = bytes(range(33))
 
     def first_line(path: str, uri: str) -> str | None:
         """``path`` is the plain path, ``uri`` the same location percent-encoded."""
@@ -82,11 +91,11 @@ def first_line_reader(encoding: str = "ISO-8859-1", chunk: int = _CHUNK):
                 while b"\n" in buf:
                     line, buf = buf.split(b"\n", 1)
                     line = line.rstrip(b"\r")
-                    if line:
+                    if line.strip(white):
                         return line.decode(encoding)
                 if not data:
                     line = buf.rstrip(b"\r")
-                    return line.decode(encoding) if line else None
+                    return line.decode(encoding) if line.strip(white) else None
 
     return first_line
 
@@ -96,13 +105,14 @@ def file_headers(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
     """One row per matching file: (file_path, header).  File contents are not scanned; each
     task reads the first line of its files."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("path")))
+             .select(F.col("_metadata.file_path").alias("file_path"), "path",
+                     pyarrow_address(F.col("_metadata.file_path")).alias("address")))
     first_line = first_line_reader(encoding)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"file_path": pdf["file_path"],
-                                "header": [first_line(p, u) for p, u in zip(pdf["path"], pdf["file_path"])]})
+                                "header": [first_line(p, u) for p, u in zip(pdf["path"], pdf["address"])]})
 
     return files.mapInPandas(read, "file_path string, header string").where(F.col("header").isNotNull())
 

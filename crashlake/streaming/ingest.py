@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlake.functions.columns import plain_file_name
 from crashlake.plans import codebook as cb
-from crashlake.sources.export_files import header_columns, parse_by_header
+from crashlake.sources.export_files import BLANK, header_columns, parse_by_header
 from crashlake.sources.tables import load_table, save_table, stage, table_exists
 
-_WHOLE_LINE_SEP = "\u0001"
 # A file is loaded however much older it is than the newest one (the default skips after a week).
 ANY_AGE = "36500d"
 
@@ -30,23 +29,21 @@ ANY_AGE = "36500d"
 def stream_lines(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1",
                  glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
     """The folder's files as a stream of decoded lines with file name and split start."""
-    reader = (spark.readStream.format("csv").schema("line string")
-              .option("sep", _WHOLE_LINE_SEP).option("quote", "\u0000").option("escape", "\u0000")
-              .option("header", "false").option("encoding", encoding)
-              .option("pathGlobFilter", glob).option("nullValue", "\u0000")
+    reader = (spark.readStream.format("text").option("pathGlobFilter", glob)
               .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(folder)
     return raw.select(F.col("_metadata.file_path").alias("file_path"),
                       plain_file_name(F.col("_metadata.file_name")).alias("file"),
-                      F.col("_metadata.file_block_start").alias("block"), "line")
+                      F.col("_metadata.file_block_start").alias("block"),
+                      F.decode(F.col("value").cast("binary"), encoding).alias("line"))
 
 
 def batch_headers(lines: DataFrame) -> DataFrame:
-    """(file_path, header, header_pos) from the first line of each file's first split; the
-    files of a micro-batch arrive whole, so every header is in the batch."""
-    first = lines.where(F.col("block") == 0)
+    """(file_path, header, header_pos) from the first line of each file's first split that
+    is not blank; the files of a micro-batch arrive whole, so every header is in the batch."""
+    first = lines.where((F.col("block") == 0) & ~F.col("line").rlike(BLANK))
     # Smallest position per file by hash aggregate, then the line at that position by a join
     # with that small table (no text in an aggregate buffer, so no sort of the lines).
     starts = first.groupBy("file_path").agg(F.min("pos").alias("pos"))

@@ -56,3 +56,15 @@ def test_each_file_once_after_a_stop_during_processing(spark, scratch):
     batch = read_bronze(spark, watched)
     assert out.count() == 150
     assert as_rows(out.select(batch.columns).collect()) == as_rows(batch.collect())
+
+
+def test_lines_of_white_space_are_kept_and_rescued(spark, scratch):
+    watched = os.path.join(scratch, "in3")
+    os.makedirs(watched)
+    # a made-up export file with blank lines before and after its header
+    _write(watched, "a.csv", ["", "OBJECTID;UJAHR;ULAND", "1;2019;01", "   ", "", "\t", "2;2019;02"])
+    start_incremental_bronze(spark, watched, f"{scratch}/bronze3", f"{scratch}/cp3").awaitTermination()
+    batch = read_bronze(spark, watched)
+    rows = batch.collect()
+    assert [r["OBJECTID"] for r in rows if r["_rescued_data"] is None] in ([1, 2], [2, 1]) and len(rows) == 4
+    assert as_rows(read_incremental_bronze(spark, f"{scratch}/bronze3").select(batch.columns).collect()) == as_rows(rows)

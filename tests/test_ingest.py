@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from crashlake.plans.ingest import read_bronze
-from crashlake.sources.export_files import header_layouts, malformed_lines
+from crashlake.sources.export_files import header_layouts, malformed_lines, pyarrow_address
 
 
 def _write(folder, name, lines, end=b"\n"):
@@ -53,3 +55,9 @@ def test_line_tables(spark):
     assert [tuple(r) for r in layout] == [("f.csv", "A;B;C", 3, 4)]
     bad = [tuple(r) for r in malformed_lines(df).collect()]
     assert bad == [("f.csv", 3, "kopfzeile", 3, 3), ("f.csv", 4, "zu_wenig", 2, 3), ("f.csv", 5, "zu_viel", 4, 3)]
+
+
+def test_addresses_for_pyarrow(spark):
+    df = spark.createDataFrame([("s3a://b/s3a://x.csv",), ("s3n://b/x",), ("gs://b/x",), ("file:///x",)], "uri string")
+    assert [r[0] for r in df.select(pyarrow_address(F.col("uri"))).collect()] == [
+        "s3://b/s3a://x.csv", "s3://b/x", "gs://b/x", "file:///x"]
