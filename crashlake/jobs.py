@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.joins import unmatched
-from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, ingest, odds
+from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, history, ingest, odds
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
 from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
@@ -421,6 +421,11 @@ def current_accidents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return deliveries.current_accidents_by_year(deliveries.current_deliveries(bronze(spark, tables_dir)))
 
 
+def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of every record with its period of validity; new deliveries are added."""
+    return history.update_history(bronze(spark, tables_dir), f"{output_folder(spark, tables_dir)}/historie")
+
+
 def delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare a preliminary and a final delivery by official id: kept, withdrawn, added, and
     ids whose severity differs between the two (NULL counts as a value of its own)."""
