@@ -219,6 +219,27 @@ def test_license_inheritance(spark):
                    "a/b/c/COPYING": ("GPL-3.0", "a/b/c/COPYING")}
 
 
+def test_license_notices_as_files_write_them(spark):
+    gpl = ("This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General Public "
+           "License as published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated "
+           "documentation files (the \"Software\"), to deal\n# in the Software without restriction, including without limitation the rights")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    notices = [("GPL-3.0", gpl.format(":", "", ",", 3)), ("GPL-2.0", gpl.format(";", "", ";", 2)), ("MIT", mit), ("MIT", mit.replace("\n#", "")),
+               ("AGPL-3.0", gpl.format(":", "Affero ", ",", 3)), ("LGPL-2.1", gpl.format(";", "Lesser ", ";", 2.1)),
+               ("LGPL-3.0", "GNU Lesser General Public License, version 3"), ("GPL-2.0", "GNU General Public License, version 2"),
+               ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007"), ("Apache-2.0", "Licensed under the terms of the Apache License v2.0"),
+               ("GPL-1.0-or-later", "It is licensed under the GNU General Public License."), ("BSD-2-Clause", bsd),
+               ("BSD-3-Clause", bsd + " Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote products "
+                                      "derived from this software without specific prior written permission."),
+               (None, "Released under the Foo License"), (None, "Licensed under the Apache License, Version 1.1"), (None, "A permission to fish.")]
+    rows = [(str(i), f"Made up for the test as by hand.\n{text}") for i, (_, text) in enumerate(notices)]
+    for others in (0, 3000):  # the same texts in a small and in a large table
+        more = [(f"x{i}", prose(i, 20) + " as by this the of") for i in range(others)]
+        found = licenses.license_scan(spark.createDataFrame(rows + more, "path string, text string")).where("path not like 'x%'").collect()
+        assert {r["path"]: r["license"] for r in found} == {str(i): name for i, (name, _) in enumerate(notices)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.standard_normal(8).tolist()) for i in range(300)] + [(1000 + i, [1.0] * 8) for i in range(40)]
