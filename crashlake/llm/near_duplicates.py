@@ -54,13 +54,17 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
+def _prints(column: pa.Array, shingle_words: int) -> pa.Array:
+    found = np.array([fingerprint(text, shingle_words) for text in each_text(column)], np.uint64)
+    return pa.array(found.view(np.int64))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text, shingle_words) for text in each_text(batch["text"])], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], _prints(batch["text"], shingle_words)],
                                              names=["doc_id", "fingerprint"])
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -155,6 +159,25 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and for each distinct one the ``first`` row of its group.
+
+    ``first`` has the smallest ``doc_id`` of the group and the smallest ``fingerprint`` that goes
+    with it; it is null if no row of the group has a ``doc_id``.
+    """
+    if not 0 <= max_bits <= 7:
+        raise ValueError("max_bits must be from 0 to 7")
+    shared_folder(docs.sparkSession)
+    each = fingerprints(docs, shingle_words).checkpoint()
+    prints = each.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select(
+        "fingerprint", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint")).alias("own"))
+    roots = connected_components(links(prints.select("fingerprint"), max_bits)).withColumnRenamed("vertex", "fingerprint")
+    linked = roots.join(prints, "fingerprint")
+    named = linked.join(linked.groupBy("root").agg(F.min("own").alias("lowest")), "root")
+    return each, prints.join(named.select("fingerprint", "lowest"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("lowest", "own").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The group of near-duplicates of every document, by its whole text.
 
@@ -164,26 +187,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     any other.  A row without ``doc_id`` stays, and links others, but never names a group.
     Repeated rows stay repeated.  Other columns are not read.
     """
-    if not 0 <= max_bits <= 7:
-        raise ValueError("max_bits must be from 0 to 7")
-    shared_folder(docs.sparkSession)
-    each = fingerprints(docs, shingle_words).checkpoint()
-    prints = each.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(links(prints.select("fingerprint"), max_bits)).withColumnRenamed("vertex", "fingerprint")
-    linked = roots.join(prints, "fingerprint")
-    named = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("lowest")), "root")
-    groups = prints.join(named.select("fingerprint", "lowest"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"))
-    return each.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    each, groups = _groups(docs, shingle_words, max_bits)
+    return each.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest ``doc_id``.
 
-    All columns stay.  Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id``
-    can't be told apart and all stay.
+    All columns stay.  If different texts share a ``doc_id``, each counts for its own group.
+    Rows without ``doc_id`` can't be told apart and all stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"] == first["_first"], "left_semi").dropDuplicates(["doc_id"])
+    each, groups = _groups(docs, shingle_words, max_bits)
+    first = groups.where("first.fingerprint = fingerprint").select(
+        F.col("first.doc_id").alias("_first"), F.col("fingerprint").alias("_first_print"))
+    kept = docs.join(first, docs["doc_id"] == first["_first"], "left_semi")
+    shared = each.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
+    if shared.isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    else:  # an id alone doesn't tell which text is meant
+
+        @F.arrow_udf("long")
+        def print_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in columns:
+                yield _prints(column, shingle_words)
+
+        kept = kept.withColumn("_print", print_of(F.col("text").cast("string")))
+        kept = (kept.join(first, (kept["doc_id"] == first["_first"]) & (kept["_print"] == first["_first_print"]), "left_semi")
+                .dropDuplicates(["doc_id", "_print"]).drop("_print"))
     return kept.unionByName(docs.where(docs["doc_id"].isNull()))

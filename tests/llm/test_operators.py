@@ -78,6 +78,13 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert kept.columns == both.columns and sorted(filter(None, ids)) == sorted({x for x in lowest.values() if x})
 
 
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(1, prose(1), None, "a"), (1, prose(2), None, "b"), (1, prose(2), None, "b"), (2, prose(2), None, "c"),
+            (3, prose(3), None, "d"), (3, prose(1), None, "e"), (4, prose(4), None, "f")]
+    kept = near_duplicates.drop_near_duplicates(frame(spark, rows))
+    assert sorted(r["source"] for r in kept.collect()) == ["a", "b", "d", "f"]
+
+
 def test_anchors_miss_no_pair_and_hot_anchors_are_cut(spark, monkeypatch):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
