@@ -2,7 +2,7 @@
 
 A classifier judges each text.  The mean judgement of a host is shrunk toward the global
 mean, that of a path on the host toward the host's, the more so the fewer documents there
-are.  A document's odds are those of its text, times how much better than average its path is.
+are and the less hosts, or paths of a host, differ.  A document's odds are those of its text, times how much better than average its path is.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from crashlake.session import shared_folder
 
 #: Labelled documents that the text classifier is fitted on, at most.
 FITTED = 16_000
-#: Documents that the level above counts as, when a host's or path's mean is shrunk.
-PRIOR_DOCS = 20.0
+#: Bounds of the documents that the level above counts as: all groups are alike, or all documents of a group.
+LEAST_PRIOR, MOST_PRIOR = 1e-6, 1e9
 
 
 def _features(ratios: np.ndarray):
@@ -72,6 +72,20 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def prior_docs(docs: int, groups: int, above: int, within: float, between: float, own: float) -> float:
+    """How many documents the level above counts as: the variance within groups over that between them.
+
+    ``within`` and ``between`` are the sums of squares around the means of the ``groups`` and of those
+    around the means of the ``above`` groups that they belong to; ``own`` is the sum, over all documents,
+    of their group's share in the group above.
+    """
+    if groups == above or docs == groups:
+        return MOST_PRIOR
+    noise = max(0.0, within) / (docs - groups)
+    spread = (between - (groups - above) * noise) / (docs - own)
+    return min(MOST_PRIOR, max(LEAST_PRIOR, noise / spread)) if spread > 1e-12 else MOST_PRIOR
+
+
 def site_quality(docs: DataFrame, labels: DataFrame, host: str = "host", path: str = "path") -> DataFrame:
     """Chance ``p_good`` that a document is good, and whether it is ``kept`` (0.5 or more).
 
@@ -83,20 +97,36 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: str = "host", path: s
     judged = docs.select("doc_id", F.col(host).alias("host"), F.col(path).alias("path"),
                          text_log_odds(docs, labels).alias("odds"))
     judged = judged.withColumn("p_text", 1 / (1 + F.exp(-F.col("odds")))).checkpoint()
-    by_path = judged.groupBy("host", "path").agg(F.sum("p_text").alias("path_sum"), F.count("*").alias("path_n"))
-    by_host = by_path.groupBy("host").agg(F.sum("path_sum").alias("host_sum"), F.sum("path_n").alias("host_n"))
-    everywhere = by_host.agg(F.sum("host_sum") / F.sum("host_n")).first()[0]
-    mean = F.lit(float(everywhere if everywhere is not None else 0.5))
+    by_path = judged.groupBy("host", "path").agg(
+        F.sum("p_text").alias("path_sum"), F.count("*").alias("path_n"), F.sum(F.col("p_text") ** 2).alias("squares"))
+    by_host = by_path.groupBy("host").agg(
+        F.sum("path_sum").alias("host_sum"), F.sum("path_n").alias("host_n"), F.sum("squares").alias("squares"),
+        F.count("*").alias("paths"), F.sum(F.col("path_sum") ** 2 / F.col("path_n")).alias("path_part"),
+        F.sum(F.col("path_n").cast("double") ** 2).alias("path_pairs"))
+    n = F.col("host_n").cast("double")
+    every = by_host.agg(
+        F.sum("host_sum").alias("total"), F.sum("host_n").alias("docs"), F.sum("squares").alias("squares"),
+        F.count("*").alias("hosts"), F.sum("paths").alias("paths"), F.sum("path_part").alias("path_part"),
+        F.sum(F.col("host_sum") ** 2 / n).alias("host_part"), F.sum(n ** 2).alias("host_pairs"),
+        F.sum(F.col("path_pairs") / n).alias("path_own")).first()
+    average, of_host, of_path = 0.5, MOST_PRIOR, MOST_PRIOR
+    if every["docs"]:
+        average = every["total"] / every["docs"]
+        of_host = prior_docs(every["docs"], every["hosts"], 1, every["squares"] - every["host_part"],
+                             every["host_part"] - every["total"] * average, every["host_pairs"] / every["docs"])
+        of_path = prior_docs(every["docs"], every["paths"], every["hosts"], every["squares"] - every["path_part"],
+                             every["path_part"] - every["host_part"], every["path_own"])
+    mean = F.lit(float(average))
     hosts = by_host.withColumnRenamed("host", "of_host")
     places = (by_path.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
               .select(F.col("host").alias("at_host"), F.col("path").alias("at_path"),
                       "path_sum", "path_n", "host_sum", "host_n"))
 
-    def shrunk(total: str, n: str, prior: Column) -> Column:
-        return (F.col(total) - F.col("p_text") + PRIOR_DOCS * prior) / (F.col(n) - 1 + PRIOR_DOCS)
+    def shrunk(total: str, n: str, prior: Column, weight: float) -> Column:
+        return (F.col(total) - F.col("p_text") + weight * prior) / (F.col(n) - 1 + weight)
 
     return (judged.join(places, F.col("host").eqNullSafe(F.col("at_host")) & F.col("path").eqNullSafe(F.col("at_path")))
-            .withColumn("p_host", shrunk("host_sum", "host_n", mean))
-            .withColumn("p_path", shrunk("path_sum", "path_n", F.col("p_host")))
+            .withColumn("p_host", shrunk("host_sum", "host_n", mean, of_host))
+            .withColumn("p_path", shrunk("path_sum", "path_n", F.col("p_host"), of_path))
             .withColumn("p_good", 1 / (1 + F.exp(-(F.col("odds") + _log_odds(F.col("p_path")) - _log_odds(mean)))))
             .select("doc_id", "p_text", "p_host", "p_path", "p_good", (F.col("p_good") >= 0.5).alias("kept")))

@@ -146,6 +146,20 @@ def test_site_quality_shrinks_sparse_sites(docs, labels):
     assert by_id[110]["p_host"] < by_id[10]["p_host"] and not by_id[110]["kept"] and by_id[10]["kept"]
 
 
+def test_site_quality_shrinks_by_how_much_sites_differ(spark, labels, monkeypatch):
+    monkeypatch.setattr(site_quality, "text_log_odds", lambda docs, labels: docs["score"])
+    odds = {"alike": lambda i: (-1.0, 1.0)[i // 8 % 2], "apart": lambda i: (-3.0, 3.0)[i % 2] + 0.1 * (i // 8 % 2)}
+    for kind, of in odds.items():  # 8 hosts of 10 documents, each with one path
+        rows = [(i, "", "xx", f"h{i % 8}", of(i), "") for i in range(80)]
+        found = site_quality.site_quality(spark.createDataFrame(rows, DOCS), labels, "source", "lang").collect()
+        p = np.array([[1 / (1 + np.exp(-of(i))) for i in range(h, 80, 8)] for h in range(8)])
+        noise, spread = p.var(axis=1, ddof=1).mean(), p.mean(axis=1).var(ddof=1) - p.var(axis=1, ddof=1).mean() / 10
+        weight = noise / spread if spread > 0 else 1e9
+        for r in found:
+            host = p[r["doc_id"] % 8]
+            assert r["p_host"] == pytest.approx((host.sum() - r["p_text"] + weight * p.mean()) / (9 + weight), abs=1e-6)
+
+
 def test_mix_targets(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 100), ("c", 1000), (None, 100), ("d", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
