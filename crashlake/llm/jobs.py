@@ -1,22 +1,28 @@
 """Runnable jobs ``(spark, tables_dir)``: each applies one operator to a whole input table.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
-the judgements ``quality`` and ``toxic``; ``embeddings`` has ``vec_id`` and ``embedding``.
+the judgements ``quality`` and ``toxic``; ``embeddings`` has ``vec_id``, ``embedding`` and
+``label``; ``pages`` has ``page_id`` and ``url``.
 Tokenizer files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm import (bpe, language, mixing, near_duplicates, neighbours, quality_rules, site_quality, token_shards,
-                           toxicity)
+                           toxicity, url_filter, vector_codes)
 from crashlake.llm.tables import table
 from crashlake.session import new_run_folder
 
+#: Host, path and action of the rules that web pages are judged by.
+PAGE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
 
 def vocabulary() -> str:
     """Path of the byte-level BPE vocabulary that the jobs use."""
@@ -69,3 +75,18 @@ def training_order(spark: SparkSession, tables: str) -> DataFrame:
     """Writes all documents as token shards in training order; returns where each sequence went."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_shards.write_shards(table(spark, tables, "documents"), ranks, new_run_folder(spark, "shards"))
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's code of four parts, its error, the error of its label, and a digest of the codebooks."""
+    rows = table(spark, tables, "embeddings")
+    books = vector_codes.train(rows)
+    digest = hashlib.sha256((books.text() if books else "").encode()).hexdigest()
+    coded = vector_codes.error_by_label(vector_codes.encode(rows.select("vec_id", "label", "embedding"), books))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each web page may be used, by ``PAGE_RULES``; pages that no rule fits are allowed."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, action string")
+    return url_filter.verdicts(table(spark, tables, "pages"), rules)
