@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.joins import unmatched
-from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, history, ingest, odds
+from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, history, ingest, odds, releases
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
 from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
@@ -426,6 +426,20 @@ def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.update_history(bronze(spark, tables_dir), f"{output_folder(spark, tables_dir)}/historie")
 
 
+def checked_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each delivery that has about as many rows as expected, all tables and datasets at once,
+    under lasting names, and report the decision on every delivery."""
+    return releases.release_deliveries(bronze(spark, tables_dir), population(spark, tables_dir),
+                                       f"{output_folder(spark, tables_dir)}/freigaben", _database(spark, tables_dir))
+
+
+def _database(spark: SparkSession, tables_dir: str) -> str:
+    """The catalog database for the releases of an input folder."""
+    name = "freigaben_" + os.path.basename(output_folder(spark, tables_dir)).rpartition("-")[2]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
 def delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare a preliminary and a final delivery by official id: kept, withdrawn, added, and
     ids whose severity differs between the two (NULL counts as a value of its own)."""
