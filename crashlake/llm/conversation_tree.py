@@ -116,12 +116,12 @@ def subtree_sums(nodes: DataFrame, paths: DataFrame, values: list[str], light: i
     """``node`` and, for each of ``values``, its sum over the node and all nodes below it.
 
     ``nodes`` has ``node``, ``parent``, ``depth``, ``conv_id`` (of one conversation through it),
-    ``weight`` (at least 1 for each node of its subtree) and the long columns ``values``; the root is
-    its own parent.  ``paths`` has ``conv_id``, ``node`` and ``parent`` for each turn.  A component
+    ``weight`` (at least 1 for each node of its subtree), ``top`` (the root of its tree) and the long
+    columns ``values``.  ``paths`` has ``conv_id``, ``node`` and ``parent`` for each turn.  A component
     heavier than ``light`` is split at its centroid.
     """
     added, ready = [], []
-    parts = nodes.select("node", "parent", "depth", "conv_id", "weight", *values, _root().alias("top"))
+    parts = nodes.select("node", "parent", "depth", "conv_id", "weight", *values, "top")
     while True:
         heavy = parts.groupBy("top").agg(F.max("weight").alias("all")).where(F.col("all") > light).checkpoint()
         ready.append(parts.join(heavy, "top", "left_anti"))
@@ -193,7 +193,7 @@ def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, light: int = LIG
     nodes = (members.groupBy("node", "parent", "depth").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("bytes").alias("bytes"),
         F.sum("remain").alias("weight"), F.max("remain").alias("longest"))
-        .withColumns({"n_leaves": (F.col("longest") == 1).cast("long"), "saved_tokens": (F.col("n_convs") - 1) * F.col("bytes")})
+        .withColumns({"top": _root(), "n_leaves": (F.col("longest") == 1).cast("long"), "saved_tokens": (F.col("n_convs") - 1) * F.col("bytes")})
         .checkpoint())
     below = nodes.where("depth > 0")
     sums = subtree_sums(nodes, paths, ["n_leaves", "saved_tokens"], light)
@@ -201,6 +201,6 @@ def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, light: int = LIG
     above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     ends = _id_digests(members.where("remain = 1").select("node", "conv_id"))
     with_parent = below.join(above, "parent").unionByName(nodes.where("depth = 0"), allowMissingColumns=True)
-    return (with_parent.drop("n_leaves", "saved_tokens").join(sums, "node").join(children, "node", "left").join(ends, "node", "left")
+    return (with_parent.drop("n_leaves", "saved_tokens", "top").join(sums, "node").join(children, "node", "left").join(ends, "node", "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"),
                     "n_leaves", "saved_tokens", F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
