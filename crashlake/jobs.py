@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.joins import unmatched
-from crashlake.plans import analysis, black_spots, checks, dashboard, datasets, deliveries, history, ingest, odds, releases
+from crashlake.plans import (adaptive_map, analysis, black_spots, checks, circumstances, clusters, dashboard, datasets,
+                             deliveries, history, ingest, layout_changes, level_breaks, linkage, odds, releases, sketches,
+                             yearbook)
 from crashlake.plans.silver import build_bridge, build_silver, write_bridge, write_silver
 from crashlake.session import shared_folder
 from crashlake.sources.tables import publish_view, save_table
@@ -319,6 +321,43 @@ def fatality_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return odds.fatality_odds_ratios(deliveries.current_deliveries(bronze(spark, tables_dir)))
 
 
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.current_deliveries(bronze(spark, tables_dir))
+
+
+def accident_yearbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistical yearbook: accidents by severity for country, states and districts, per year and
+    transport mode, with totals that count each accident once."""
+    return yearbook.yearbook(_current(spark, tables_dir))
+
+
+def fatal_circumstances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of circumstances under which accidents are fatal unusually often."""
+    return circumstances.fatal_circumstances(_current(spark, tables_dir))
+
+
+def accident_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between the months in which the country's or a state's accident level lastingly changed."""
+    return level_breaks.level_breaks(_current(spark, tables_dir))
+
+
+def emerging_accident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas where accidents have lately become more frequent than elsewhere, and how likely that is chance."""
+    return clusters.emerging_clusters(_current(spark, tables_dir))
+
+
+def dataset_adaptive_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ds_karte_adaptiv``: accidents by year, state and map cells that are small where accidents are dense."""
+    cells = adaptive_map.adaptive_map(silver(spark, tables_dir))
+    return publish_view(save_table(cells, f"{output_folder(spark, tables_dir)}/ds_karte_adaptiv"), "ds_karte_adaptiv")
+
+
+def distinct_ids_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct official ids for all data, each year, each state and both, from stored sketches."""
+    stored = save_table(sketches.id_sketches(bronze(spark, tables_dir)), f"{output_folder(spark, tables_dir)}/ds_kennungen")
+    return sketches.distinct_ids(publish_view(stored, "ds_kennungen"))
+
+
 # -- checks ----------------------------------------------------------------------------------
 
 def check_rows_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,6 +485,20 @@ def delivery_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.delivery_comparison(bronze(spark, tables_dir))
 
 
+def delivery_layout_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each yearly delivery's columns against the year before: kept, renamed, dropped or added, and how
+    far their values shifted."""
+    return layout_changes.delivery_layout_changes(_current(spark, tables_dir))
+
+
+def link_preliminary_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preliminary 2025 records with their final versions, found without the official id.  How well is
+    published as the view ``verknuepfung_guete``."""
+    links = save_table(linkage.link_deliveries(bronze(spark, tables_dir)), f"{output_folder(spark, tables_dir)}/verknuepfung")
+    publish_view(linkage.link_quality(bronze(spark, tables_dir), links), "verknuepfung_guete")
+    return links
+
+
 def duplicate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of raw rows identical in every column (NULLs equal), with their copy count."""
     return deliveries.duplicate_record_report(bronze(spark, tables_dir))
@@ -521,3 +574,13 @@ def streaming_delivery_monitor(spark: SparkSession, tables_dir: str) -> DataFram
     from crashlake.streaming.aggregates import start_delivery_monitor
     return _run_stream(spark, tables_dir, "lieferungen", start_delivery_monitor).select(
         "quelldatei", "datei_zeit", "zeilen", "jahre", "min_jahr", "max_jahr", "rescued", "ohne_id")
+
+
+def streaming_distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw record once, from a feed that a stream over the raw records appends to."""
+    from crashlake.streaming import aggregates, distinct
+
+    run = f"{output_folder(spark, tables_dir)}/stream-datensaetze"
+    raw = aggregates.raw_stream(spark, f"{tables_dir.rstrip('/')}/unfall_roh.parquet")
+    distinct.start_distinct_records(raw, f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return distinct.read_distinct_records(spark, f"{run}/result")
