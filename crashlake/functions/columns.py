@@ -94,6 +94,11 @@ def plain_file_name(c: str | Column) -> Column:
     return F.url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
 
 
+def value_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the values that tells NULL from any value, and one column from the next."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def delivery_year(file_name: str | Column) -> Column:
     """The four-digit year in a delivery's file name, as an integer (NULL if there is none)."""
     year = F.regexp_extract(_col(file_name), r"(\d{4})", 1)

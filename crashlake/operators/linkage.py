@@ -17,17 +17,13 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.functions.columns import value_hash
 from crashlake.sources.tables import stage
 
 
-def _hash(columns: Sequence[str]) -> Column:
-    """A hash of values that tells NULL from any text."""
-    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
-
-
 def _keyed(records: DataFrame, groups: Sequence[str], left_out: list[tuple[int, ...]]) -> DataFrame:
     """Each record once for every pattern of groups that are left out."""
     keys = [F.xxhash64(*[g for i, g in enumerate(groups) if i not in pattern]) for pattern in left_out]
@@ -42,7 +38,7 @@ def link_records(left: DataFrame, right: DataFrame, groups: Mapping[str, Sequenc
     told apart and stay unlinked."""
     names = list(groups)
     left_out = [p for n in range(3) for p in combinations(range(len(names)), n)]
-    hashes = [_hash(columns).alias(name) for name, columns in groups.items()]
+    hashes = [value_hash(columns).alias(name) for name, columns in groups.items()]
     every = stage(left.select("id", F.lit(True).alias("is_left"), *hashes)
                   .union(right.select("id", F.lit(False).alias("is_left"), *hashes)), "linkage_records")
     others = every.where("not is_left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.functions.columns import delivery_year
+from crashlake.functions.columns import delivery_year, value_hash
 from crashlake.plans.deliveries import is_header_line
 from crashlake.sources.tables import load_table, save_table, stage, table_exists
 
@@ -44,20 +44,24 @@ def periods(records: DataFrame, deliveries: DataFrame) -> DataFrame:
 def update_history(incoming: DataFrame, path: str) -> DataFrame:
     """Adds the deliveries in ``incoming`` to the history stored at ``path`` and returns it.
 
-    Beside the history lies a small table of the deliveries it holds, with their number of rows.
-    Those that it holds already change nothing; one that came again with another number of rows
-    replaces its former self.  Only delivery years with news are rewritten, and late deliveries
+    Beside the history lies a small table of the deliveries it holds, with their number of rows and a
+    checksum of all values.  Those that it holds already change nothing; one that came again with
+    other rows replaces its former self.  Only delivery years with news are rewritten, and late deliveries
     find their place.  The deliveries are noted last, so a stopped update is done again.
     """
     spark, log_path = incoming.sparkSession, f"{path}_lieferungen"
     records = _dated_records(incoming)
-    arrived = stage(records.groupBy("lieferjahr", "datei_zeit").agg(F.count(F.lit(1)).alias("zeilen")), "arrived")
+    checksum = F.sum(value_hash(c for c in records.columns if c not in ("lieferjahr", "datei_zeit")).cast("decimal(20,0)"))
+    arrived = stage(records.groupBy("lieferjahr", "datei_zeit").agg(F.count(F.lit(1)).alias("zeilen"), checksum.alias("pruefsumme")),
+                    "arrived")
     if not (table_exists(spark, path) and table_exists(spark, log_path)):
         history = save_table(periods(records, arrived), path, partition_by=["lieferjahr"])
         save_table(arrived, log_path)
         return history
     history, known = load_table(spark, path), load_table(spark, log_path)
-    news = stage(arrived.join(known, _same(arrived, known, "lieferjahr", "datei_zeit", "zeilen"), "left_anti"), "news")
+    if "pruefsumme" not in known.columns:  # noted before checksums were
+        known = known.withColumn("pruefsumme", F.lit(None).cast("decimal(30,0)"))
+    news = stage(arrived.join(known, _same(arrived, known, *arrived.columns), "left_anti"), "news")
     if news.isEmpty():
         return history
     kept = known.join(news, _same(known, news, "lieferjahr", "datei_zeit"), "left_anti")
