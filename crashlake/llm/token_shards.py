@@ -115,7 +115,7 @@ def write_shards(docs: DataFrame, ranks: str, folder: str, length: int = 512, pe
     ``ranks`` is a byte-level ``.tiktoken`` file; its first free id ends every text, also an empty or
     null one.  Shard s is the one file in ``folder/shard=s``, of ``record_type(length)`` records.  Read
     back from the shards come ``slot``, ``shard``, ``place`` in it, the ``doc_id`` and ``token`` that the
-    sequence starts at, and its ``checksum`` (CRC-32 of the tokens).
+    sequence starts at, and its ``checksum`` (CRC-32 of the tokens).  Without documents there are none.
 
     ``docs`` must be a stored table: it is read twice, first to count the sequences of each task.
     """
@@ -158,6 +158,9 @@ def read_places(spark: SparkSession, folder: str, length: int = 512, per_shard:
                      pa.array(records["doc_id"].copy()), pa.array(records["token"].copy()), pa.array(sums, pa.int64())],
                     names=["slot", "shard", "place", "doc_id", "token", "checksum"])
 
+    places = "slot long, shard long, place long, doc_id long, token long, checksum long"
     files = spark.read.format("binaryFile").load(folder)
+    if "shard" not in files.columns:  # nothing was written
+        return spark.createDataFrame([], places)
     return files.select("content", F.col("shard").cast("long").alias("shard")).mapInArrow(
-        read, "slot long, shard long, place long, doc_id long, token long, checksum long")
+        read, places)
