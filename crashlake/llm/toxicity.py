@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.labels import labelled_sample
 from crashlake.llm.text import each_text
+from crashlake.session import shared_folder
 
 #: Labelled documents that the model is fitted on, at most.
 FITTED = 8_000
-#: Features in the model, at most, and how many standard errors more frequent they are in toxic text.
-FEATURES, STANDARD_ERRORS = 192, 4.5
+#: How many standard errors more frequent the model's features are in toxic text.
+STANDARD_ERRORS = 4.5
 #: Chance of a grade over 0 from which a text counts as toxic; one insult in a long text reaches it.
 LIKELY = 0.15
 EDGES = b".,;:!?\"'()[]{}*#$%&|<>-_"
@@ -39,7 +40,10 @@ class SeverityModel:
 
     def at_least(self, found: np.ndarray) -> np.ndarray:
         """P(grade >= k) for k from 1, by row of features found (0 or 1)."""
-        sums = found @ self.weights
+        return self.by_sum(found @ self.weights)
+
+    def by_sum(self, sums: np.ndarray) -> np.ndarray:
+        """The same, by the sum of the weights of a text's features."""
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - sums[:, None], -50, 50)))
 
 
@@ -97,25 +101,25 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400, penalty: fl
     return values[:x.shape[1]], cuts
 
 
-def telling_features(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Sorted codes of the features that clearly more toxic than other texts have."""
-    codes, which = np.unique(np.concatenate(texts), return_inverse=True)
-    from_toxic = np.repeat(toxic, [len(text) for text in texts])
-    hits, others = (np.bincount(which[from_toxic == k], minlength=len(codes)) for k in (True, False))
-    rate = (hits + others + 1) / (len(toxic) + 2)
-    error = np.sqrt(rate * (1 - rate) * (1 / toxic.sum() + 1 / (~toxic).sum()))
-    more = (hits / toxic.sum() - others / (~toxic).sum()) / error
-    more[hits < max(3, 0.01 * toxic.sum())] = 0
-    best = np.argsort(-more, kind="stable")[:FEATURES]
-    return np.sort(codes[best[more[best] > STANDARD_ERRORS]])
+def telling_features(coded: DataFrame, toxic: int, others: int) -> np.ndarray:
+    """Sorted codes of all features that clearly more of the ``toxic`` than of the ``others`` texts have.
+
+    Each of them is in a hundredth of the toxic texts at least, so there are not many."""
+    is_toxic = F.col("label") > 0
+    counts = coded.select(is_toxic.alias("toxic"), F.explode("codes").alias("code")).groupBy("code").agg(
+        F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
+    rate = (F.col("hits") + F.col("misses") + 1) / (toxic + others + 2)
+    error = F.sqrt(rate * (1 - rate) * (1 / toxic + 1 / others))
+    telling = (F.col("hits") >= max(3, 0.01 * toxic)) & (F.col("hits") / toxic - F.col("misses") / others > STANDARD_ERRORS * error)
+    return np.sort(counts.where(telling).select("code").toArrow()["code"].to_numpy().view(np.uint64))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
     """Fits the model on at most ``FITTED`` documents that ``labels`` (``doc_id``, ``toxic``) names.
 
-    ``toxic`` may hold any grades from 0.  If it only says 0 or 1, toxic documents with more
-    of the model's features than their median count as grade 2.  None if either kind of
-    document is missing or no feature tells them apart.
+    ``toxic`` may hold any grades from 0; the model has those that occur.  None if either kind of
+    document is missing or no feature tells them apart.  The driver gets, for each document, only
+    which of the model's features it has.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +128,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
             codes = [np.array(features.of(text), np.uint64).view(np.int64) for text in each_text(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(codes, pa.list_(pa.int64()))], names=["label", "codes"])
 
-    sample = labelled_sample(docs, labels, "toxic", FITTED).mapInArrow(run, "label int, codes array<long>").toArrow()
-    grades = sample["label"].to_numpy()
-    if not len(grades) or grades.min() > 0 or grades.max() < 1:
-        return None
-    texts = [x.values.to_numpy().view(np.uint64) for x in sample["codes"].combine_chunks()]
-    features = telling_features(texts, grades > 0)
+    shared_folder(docs.sparkSession)
+    coded = labelled_sample(docs, labels, "toxic", FITTED).mapInArrow(run, "label int, codes array<long>").checkpoint()
+    toxic, others = coded.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).first()
+    features = telling_features(coded, toxic, others) if toxic and others else []
     if not len(features):
         return None
-    found = np.zeros((len(texts), len(features)))
-    for row, codes in enumerate(texts):
-        found[row] = np.isin(features, codes)
-    if grades.max() == 1:
-        total = found.sum(axis=1)
-        grades = grades + ((grades > 0) & (total > np.median(total[grades > 0])))
+    known = F.array(*[F.lit(int(code)) for code in features.view(np.int64)])
+    sample = coded.select("label", F.array_intersect("codes", known).alias("codes")).toArrow().combine_chunks()
+    grades, found = sample["label"].to_numpy(), np.zeros((len(sample), len(features)))
+    for row, codes in enumerate(sample["codes"].to_pylist()):
+        found[row, np.searchsorted(features, np.array(codes, np.int64).view(np.uint64))] = 1
     grades = np.unique(grades, return_inverse=True)[1]  # grades without a row are skipped
     return SeverityModel(features, *fit_ordinal(found, grades))
 
@@ -151,10 +152,7 @@ def grade(model: SeverityModel | None):
         for column in columns:
             chances = np.zeros((len(column), 1))
             if model and len(column):
-                found = np.zeros((len(column), len(model.features)), np.float32)
-                for row, text in enumerate(each_text(column)):
-                    found[row, features.of(text)] = 1
-                chances = model.at_least(found)
+                chances = model.by_sum(np.array([model.weights[features.of(text)].sum() for text in each_text(column)]))
             yield pa.StructArray.from_arrays([pa.array(chances.sum(axis=1)), pa.array(chances[:, 0] >= LIKELY)],
                                              names=["severity", "toxic"])
 
