@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Letters of sample text for each language, and the documents they are taken from, at most.
-SAMPLE_LETTERS, SAMPLE_DOCS = 30_000, 400
+#: Labelled documents that a language is learned from, at most, and how many characters each may have.
+SAMPLE_DOCS, SAMPLE_LENGTH = 60, 1_000
+#: Groups that the documents of a language are first searched in.
+GROUPS = 256
 #: Letters that are parsed in one go; a phrase ends at the end of such a block.
 BLOCK = 1024
 UNKNOWN = "und"
@@ -116,21 +118,22 @@ class PhraseCounter:
 
 
 def language_samples(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Sample text of each language in column ``lang``: short parts of at most ``SAMPLE_DOCS`` documents.
+    """The whole text of up to ``SAMPLE_DOCS`` documents of each language in column ``lang``.
 
-    They are those with the smallest hashes, so that a rerun takes the same ones.  A part comes from
-    the middle of a text, and is short so that a passage in another language can't weigh much.
+    They are those with the smallest hashes among the documents of at most ``SAMPLE_LENGTH``
+    characters (among all, if a language has none so short), so that a rerun takes the same ones.
+    The smallest are found in many groups first, so no task gets all documents of a language.
     """
     text = F.col("text").cast("string")
-    part = F.substring(text, F.greatest(F.lit(1), F.floor(F.length(text) / 2).cast("int") - 50),
-                       F.lit(2 * SAMPLE_LETTERS // SAMPLE_DOCS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    rows = (docs.where("lang is not null and text is not null")
-            .select("lang", F.col("doc_id"), part.alias("text")).withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= SAMPLE_DOCS).select("lang", "place", "text").toPandas())
+    order = [F.col("long"), F.col("hash"), F.col("doc_id")]
+    rows = docs.where("lang is not null and text is not null").select(
+        "lang", "doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("hash"), (F.length(text) > SAMPLE_LENGTH).alias("long"))
+    for group in (["lang", F.pmod("hash", F.lit(GROUPS))], ["lang"]):
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("place") <= SAMPLE_DOCS)
     samples = {}
-    for language, group in rows.sort_values("place").groupby("lang"):
-        letters = np.concatenate([plain_letters(text) for text in group["text"]])[:SAMPLE_LETTERS]
+    for language, group in rows.select("lang", "place", "text", "long").toPandas().sort_values("place").groupby("lang"):
+        short = group[~group["long"]]
+        letters = np.concatenate([plain_letters(text) for text in (short if len(short) else group[:1])["text"]])
         if len(letters):
             samples[language] = letters
     return samples
