@@ -2,8 +2,9 @@
 
 Every tree gives a vector a string of 32 bits, the sides of 32 random hyperplanes, and keeps
 the strings sorted, so that all vectors that share a prefix with a query lie together.  A
-query starts from its longest match and climbs one bit at a time in all trees at once until
-their ranges hold enough candidates, which are then compared exactly.
+query starts from its longest match and climbs one bit at a time, tree after tree, until their
+ranges hold enough candidates, which are then compared exactly.  The larger the table, the smaller
+the share of it that is enough.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ BITS = 32
 #: Bits of a prefix that are counted to find how far a query climbs.
 COUNTED = 12
 TREES = 16
-#: Candidates to look at, summed over the trees, as a share of all vectors and at least.
-REACH, AT_LEAST = 1.0, 20_000
+#: Candidates to look at, summed over the trees: REACH * n ** GROWTH of n vectors; at least so many, and k in each tree.
+REACH, GROWTH, AT_LEAST = 4.6, 0.85, 6_000
 #: Vectors of a tree that one group holds.
 GROUP = 16_384
 
@@ -45,7 +46,7 @@ class Forest:
         rng, self.longest = np.random.default_rng(seed), longest
         turns = [np.linalg.qr(rng.standard_normal((max(size + 1, BITS), max(size + 1, BITS))))[0] for _ in range(trees)]
         self.planes = np.concatenate([turn[:size + 1, :BITS] for turn in turns], axis=1)
-        self.trees, self.counts, self.total = trees, None, 0
+        self.trees, self.counts, self.total, self.k = trees, None, 0, 1
 
     def strings(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         """One string of ``BITS`` bits as a number for each vector and tree."""
@@ -54,14 +55,18 @@ class Forest:
         return sides.reshape(len(vectors), self.trees, BITS) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
     def levels(self, strings: np.ndarray) -> np.ndarray:
-        """The longest prefix, common to all trees, that gives a query enough candidates."""
-        level, wanted = np.zeros(len(strings), np.int64), max(AT_LEAST, REACH * self.total)
-        counts = self.counts
-        for bits in range(COUNTED, 0, -1):
-            found = counts[np.arange(self.trees), strings >> (BITS - bits)].sum(axis=1)
-            level = np.where((level == 0) & (found >= wanted), bits, level)
-            counts = counts.reshape(self.trees, -1, 2).sum(axis=2)
-        return level
+        """For each query and tree the length of the prefix that it climbs to: two lengths next to each
+        other for all trees, so that the candidates are just enough."""
+        counts, found, wanted = self.counts, [], max(REACH * self.total ** GROWTH, AT_LEAST, self.trees * self.k)
+        for bits in range(COUNTED, -1, -1):
+            found.append(counts[np.arange(self.trees), strings >> (BITS - bits)])
+            counts = counts.reshape(self.trees, -1, 2).sum(axis=2) if bits else counts
+        found, query = np.array(found[::-1]), np.arange(len(strings))
+        level = np.maximum(0, (found.sum(axis=2) >= wanted).sum(axis=0) - 1)
+        before = found[np.minimum(level + 1, COUNTED), query]
+        more = found[level, query] - before
+        reached = before.sum(axis=1, keepdims=True) + np.cumsum(more, axis=1) - more
+        return np.minimum(COUNTED, level[:, None] + (reached >= wanted))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -119,16 +124,15 @@ def _placed(vectors: DataFrame, forest: Forest) -> DataFrame:
                 asked = np.flatnonzero(part["asked"].to_numpy(zero_copy_only=False))
                 if len(asked):
                     strings = forest.strings(vectors[asked], True)
-                    levels = forest.levels(strings)
+                    levels = forest.levels(strings).ravel()
                     for level in np.unique(levels):
-                        at = np.flatnonzero(levels == level)
-                        wide = max(0, root - int(level))
-                        low = (strings[at] >> (BITS - root) >> wide << wide) + (np.arange(forest.trees) << root)
-                        groups = [(first[x], first[x + (1 << wide)]) for x in low.ravel()]
+                        at = np.flatnonzero(levels == level)  # by query, then tree
+                        wide, own = max(0, root - int(level)), strings.ravel()[at]
+                        low = (own >> (BITS - root) >> wide << wide) + (at % forest.trees << root)
+                        groups = [(first[x], first[x + (1 << wide)]) for x in low]
                         sizes = np.array([b - a for a, b in groups])
-                        row = np.repeat(np.repeat(asked[at], forest.trees), sizes)
                         group = np.concatenate([np.arange(a, b) for a, b in groups])
-                        yield rows(part, row, group, np.repeat(strings[at].ravel(), sizes), int(level))
+                        yield rows(part, np.repeat(asked[at // forest.trees], sizes), group, np.repeat(own, sizes), int(level))
 
     def rows(part: pa.RecordBatch, row: np.ndarray, group: np.ndarray, strings: np.ndarray, level: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -208,7 +212,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20, trees: int = TREES,
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     count, longest = distinct.agg(F.count("*"), F.sqrt(F.max(norm))).first()
     forest = Forest(size, longest or 0.0, trees, seed)
-    forest.total, forest.counts = count, _prefix_counts(distinct, forest)
+    forest.total, forest.k, forest.counts = count, k + 1, _prefix_counts(distinct, forest)
     found = _search(_placed(distinct, forest), k + 1).groupBy("query", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best = (found.join(named.select("id", "vec_id"), "id").withColumn("place", F.row_number().over(order))
