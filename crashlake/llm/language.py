@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a language is learned from, at most, and how many characters each may have.
 SAMPLE_DOCS, SAMPLE_LENGTH = 60, 1_000
-#: Groups that the documents of a language are first searched in.
-GROUPS = 256
+#: Hashes of documents are whole numbers below this.
+HASHES = 1 << 30
 #: Letters that are parsed in one go; a phrase ends at the end of such a block.
 BLOCK = 1024
 UNKNOWN = "und"
@@ -121,19 +121,25 @@ def language_samples(docs: DataFrame) -> dict[str, np.ndarray]:
     """The whole text of up to ``SAMPLE_DOCS`` documents of each language in column ``lang``.
 
     They are those with the smallest hashes among the documents of at most ``SAMPLE_LENGTH``
-    characters (among all, if a language has none so short), so that a rerun takes the same ones.
-    The smallest are found in many groups first, so no task gets all documents of a language.
+    characters, so that a rerun takes the same ones; a language that has none so short is learned
+    from one longer text.  Documents are counted first.  Only those whose hash is small enough for
+    so many documents, a few hundred for each language, are then compared.
     """
     text = F.col("text").cast("string")
-    order = [F.col("long"), F.col("hash"), F.col("doc_id")]
     rows = docs.where("lang is not null and text is not null").select(
-        "lang", "doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("hash"), (F.length(text) > SAMPLE_LENGTH).alias("long"))
-    for group in (["lang", F.pmod("hash", F.lit(GROUPS))], ["lang"]):
-        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("place") <= SAMPLE_DOCS)
+        "lang", "doc_id", text.alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)).alias("hash"), (F.length(text) > SAMPLE_LENGTH).alias("long"))
+    least = {}  # by language: whether its texts are long, and up to which hash they are compared
+    for r in sorted(rows.groupBy("lang", "long").count().collect(), key=lambda r: r["long"]):
+        least.setdefault(r["lang"], (r["long"], min(HASHES, 8 * SAMPLE_DOCS * HASHES // r["count"])))
+    if not least:
+        return {}
+    most = F.create_map(*[F.lit(x) for lang, (long, most) in least.items() for x in (f"{int(long)}{lang}", most)])
+    few = rows.where(F.col("hash") <= F.try_element_at(most, F.concat(F.col("long").cast("int"), F.col("lang"))))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id", "text"))
     samples = {}
-    for language, group in rows.select("lang", "place", "text", "long").toPandas().sort_values("place").groupby("lang"):
-        short = group[~group["long"]]
-        letters = np.concatenate([plain_letters(text) for text in (short if len(short) else group[:1])["text"]])
+    found = few.withColumn("place", place).where(F.col("place") <= F.when(F.col("long"), 1).otherwise(SAMPLE_DOCS))
+    for language, group in found.select("lang", "place", "text").toPandas().sort_values("place").groupby("lang"):
+        letters = np.concatenate([plain_letters(text) for text in group["text"]])
         if len(letters):
             samples[language] = letters
     return samples
