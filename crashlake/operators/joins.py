@@ -1,10 +1,10 @@
-"""Joins against dimension tables, and one-row results from several inputs."""
+"""Joins against dimension tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 
 def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -18,15 +18,3 @@ def enrich(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFram
 def unmatched(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     """Fact rows whose key has no exact match in the dimension; a NULL key never matches."""
     return fact.join(dim.select(on), on, "left_anti")
-
-
-def one_row(aggregates: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
-    """Combine named single-value aggregates over different inputs into one row.
-
-    Each entry is ``name -> (input, aggregate Column)``.  The first aggregate forms the row;
-    the others enter it as uncorrelated scalar subqueries, which Spark runs once each.
-    """
-    items = list(aggregates.items())
-    first_name, (first_df, first_agg) = items[0]
-    scalars = [df.agg(agg).scalar().alias(name) for name, (df, agg) in items[1:]]
-    return first_df.agg(first_agg.alias(first_name)).select(first_name, *scalars)

@@ -37,11 +37,6 @@ def all_false(flags: Sequence[str]) -> Column:
     return reduce(and_, [~F.col(f) for f in flags])
 
 
-def without_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Rows whose flags are all false; rows with an unknown flag and no true one are excluded."""
-    return df.where(~any_flag(flags))
-
-
 def exactly_one(flags: Sequence[str], flag: str) -> Column:
     """True when ``flag`` is true and every other flag is false (a NULL disqualifies)."""
     others = [F.col(f) == F.lit(False) for f in flags if f != flag]
