@@ -49,17 +49,20 @@ def black_spots(current: DataFrame, metres: float = 100.0, least: int = 3,
     accidents = within_bbox(build_silver(distinct_accidents(current), keyed=False, keep=["gewicht"]), "lat", "lon", box)
     # At the southern edge, where cells are widest, a cell's diagonal is 0.94 times ``metres``.
     side = math.degrees(0.66 * metres / EARTH_M)
-    south, north = (math.cos(math.radians(x)) for x in box["lat"])
-    reach = math.ceil(max(1, south / north) / 0.66)
-    row, column = F.floor(F.col("lat") / side), F.floor(F.col("lon") / (side / south))
+    width = side / math.cos(math.radians(box["lat"][0]))
+    row, column = F.floor(F.col("lat") / side), F.floor(F.col("lon") / width)
     places = stage(accidents.groupBy("lat", "lon").agg(
         F.sum(weight).alias("unfaelle"),
         F.sum(F.when(severity == cb.SEVERITIES[1], weight).otherwise(0)).alias("toedliche"),
         F.sum(F.when(severity == cb.SEVERITIES[2], weight).otherwise(0)).alias("schwer"))
         .withColumn("cell", _cell(row, column)), "accident_places")
 
-    steps = range(-reach, reach + 1)
-    around = F.explode(F.array(*[_cell(row + i, column + j) for i in steps for j in steps]))
+    # The cells that positions within ``metres`` can lie in, with a millimetre to spare for rounding.
+    angle = (metres + 0.001) / EARTH_M
+    far_lat, far_lon = math.degrees(angle), F.degrees(F.asin(math.sin(angle) / F.cos(F.radians("lat"))))
+    rows = F.sequence(F.floor((F.col("lat") - far_lat) / side), F.floor((F.col("lat") + far_lat) / side))
+    columns = F.sequence(F.floor((F.col("lon") - far_lon) / width), F.floor((F.col("lon") + far_lon) / width))
+    around = F.explode(F.flatten(F.transform(rows, lambda i: F.transform(columns, lambda j: _cell(i, j)))))
     is_near = metres_apart("lat", "lon", "other_lat", "other_lon") <= metres
 
     # In a cell with few accidents each position counts what is near; there are less than ``least``
