@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.components import connected_components
+from crashlake.operators.joins import join_split
 from crashlake.llm.text import each_text
 from crashlake.session import shared_folder
 
@@ -128,12 +129,13 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     An anchor with more than ``PIECE`` fingerprints is cut into blocks, and each pair of blocks
     is a group of its own, so no task holds more than two blocks at a time.
     """
+    shared_folder(prints.sparkSession)
     placed = at_anchors(prints, max_bits)
-    shared = placed.groupBy("anchor").count().where("count > 1").select(
-        "anchor", F.ceil(F.col("count") / (PIECE // 2)).cast("int").alias("blocks"))
-    shared = shared.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+    counts = placed.groupBy("anchor").count().where("count > 1").checkpoint()
+    blocks = F.ceil(F.col("count") / (PIECE // 2)).cast("int")
+    shared = counts.select("anchor", F.when(blocks <= 2, 1).otherwise(blocks).alias("blocks"))
     block = F.expr("cast(pmod(xxhash64(fingerprint), blocks) as int)")
-    pieces = (placed.join(shared, "anchor").withColumn("block", block)
+    pieces = (join_split(placed, shared, "anchor", counts=counts).withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.xxhash64("anchor", F.least("block", "other"), F.greatest("block", "other")).alias("piece"),
                       "fingerprint"))
@@ -172,8 +174,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFra
     prints = each.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select(
         "fingerprint", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint")).alias("own"))
     roots = connected_components(links(prints.select("fingerprint"), max_bits)).withColumnRenamed("vertex", "fingerprint")
-    linked = roots.join(prints, "fingerprint")
-    named = linked.join(linked.groupBy("root").agg(F.min("own").alias("lowest")), "root")
+    linked = roots.join(prints, "fingerprint").checkpoint()
+    named = join_split(linked, linked.groupBy("root").agg(F.min("own").alias("lowest")), "root")
     return each, prints.join(named.select("fingerprint", "lowest"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "own").alias("first"))
 
@@ -188,7 +190,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Repeated rows stay repeated.  Other columns are not read.
     """
     each, groups = _groups(docs, shingle_words, max_bits)
-    return each.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return join_split(each, groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
