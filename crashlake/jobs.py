@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlake.operators import dependencies
 from crashlake.operators.joins import unmatched
 from crashlake.plans import (adaptive_map, analysis, black_spots, checks, circumstances, clusters, dashboard, datasets,
                              deliveries, history, ingest, layout_changes, level_breaks, linkage, odds, releases, sketches,
@@ -491,6 +492,14 @@ def delivery_layout_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout_changes.delivery_layout_changes(_current(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the raw records determine which others, such as the official id the place of an
+    accident, with the number of rows that break the rule.  Row numbers, which restart in each file, are
+    left out."""
+    records = bronze(spark, tables_dir).where(~deliveries.is_header_line()).drop("OBJECTID", "OID_", "_rescued_data")
+    return dependencies.column_dependencies(records)
+
+
 def link_preliminary_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preliminary 2025 records with their final versions, found without the official id.  How well is
     published as the view ``verknuepfung_guete``."""
