@@ -16,6 +16,13 @@ from crashlake.plans.deliveries import is_header_line
 from crashlake.sources.tables import stage
 
 NOT_COMPARED = ("quelldatei", "datei_zeit", "_rescued_data")
+#: Rows whose values one task counts.  Many values occur once, so a task's memory grows with its rows.
+TASK_ROWS = 250_000
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """The rows in tasks of about ``TASK_ROWS``, however large the files are that they come from."""
+    return rows.repartition(rows.count() // TASK_ROWS + 1, F.xxhash64(*rows.columns))
 
 
 def delivery_layout_changes(current: DataFrame, nearest: float = 0.2) -> DataFrame:
@@ -28,7 +35,7 @@ def delivery_layout_changes(current: DataFrame, nearest: float = 0.2) -> DataFra
     columns = [c for c in current.columns if c not in NOT_COMPARED]
     rows = current.where(~is_header_line()).withColumn("lieferjahr", delivery_year("quelldatei")).where("lieferjahr is not null")
     cells = F.inline(F.array(*[F.struct(F.lit(c).alias("spalte"), F.col(c).cast("string").alias("wert")) for c in columns]))
-    counts = stage(rows.select("lieferjahr", cells).groupBy("lieferjahr", "spalte", "wert").agg(F.count("*").alias("n")), "value_counts")
+    counts = stage(_dealt(rows.select("lieferjahr", *columns)).select("lieferjahr", cells).groupBy("lieferjahr", "spalte", "wert").agg(F.count("*").alias("n")), "value_counts")
     # From here on there is one row for each year and column, or pair of columns.
     totals = counts.groupBy("lieferjahr", "spalte").agg(F.sum("n").alias("zeilen"), F.max(F.col("wert").isNotNull()).alias("da"))
     filled = stage(totals.where("da").drop("da"), "filled_columns")

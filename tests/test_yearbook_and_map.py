@@ -71,6 +71,13 @@ def test_adaptive_map(bronze, most, deepest):
     assert sum(r["toedliche"] for r in got) == sum(bool(r["ist_toedlich"]) for r in rows)
 
 
+def test_values_are_counted_in_tasks_of_bounded_size(current, monkeypatch):
+    monkeypatch.setattr(layout_changes, "TASK_ROWS", 50)
+    dealt = layout_changes._dealt(current.coalesce(1))
+    assert as_rows(dealt.collect()) == as_rows(current.collect())
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4 * 50
+
+
 def test_layout_changes(current):
     rows = [r.asDict() for r in current.where(~is_header_line()).collect()]
     columns = [c for c in current.columns if c not in layout_changes.NOT_COMPARED]
