@@ -6,6 +6,7 @@ import math
 import random
 
 from crashlake.plans.black_spots import black_spots
+from crashlake.session import shared_folder
 from tests.rows import raw_rows
 
 
@@ -54,3 +55,27 @@ def test_black_spots_equal_brute_force(spark):
 
 def test_no_black_spot(spark):
     assert _found(spark, [(48.1, 11.5, 1), (48.1, 11.5, 1), (50.0, 8.0, 3), (0.0, 0.0, 1), (0.0, 0.0, 1), (0.0, 0.0, 1)]) == []
+
+
+def test_crowded_street_through_several_tiles(spark):
+    draw = random.Random(8)
+    # 12 km of road with gaps, crossing tiles in both directions, and single accidents beside it.
+    along = [draw.random() for _ in range(500)]
+    accidents = [(round(50 + 0.1 * t, 6), round(9 + 0.06 * t + draw.gauss(0, 2e-4), 6), draw.choice([1, 2, 3])) for t in along]
+    accidents += [(round(50 + 0.1 * t, 6), round(9.0016 + 0.06 * t, 6), 1) for t in along[:100]]
+    want = _expected(accidents)
+    assert 3 < len(want) < 60 and _found(spark, accidents) == want
+
+
+def test_a_crowd_is_stored_as_few_rows(spark):
+    draw = random.Random(9)
+    accidents = [(round(52.5 + draw.random() * 4e-3, 6), round(13.4 + draw.random() * 6e-3, 6), 3) for _ in range(600)]
+
+    def stored():
+        rows = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        return rows.schema("lat double").parquet(f"{shared_folder(spark)}/staged").where("lat is not null").count()
+
+    _found(spark, [(48.1, 11.5, 1)])
+    before = stored()
+    assert len(_found(spark, accidents)) == 1
+    assert stored() - before < 600
