@@ -1,9 +1,11 @@
 """Linking records of two tables that describe the same thing, without a common id.
 
 Values are compared in groups that change together, such as the two coordinates.  Two records may
-differ in at most two groups.  Every record is keyed once for each way to leave out up to two
-groups, and a key that exactly one record of each side has proposes a link.  Only keys are counted,
-so no record is compared with all others of its block.
+differ in at most two groups.  Records that agree in all groups are put together first: one of each
+side is a proposed link, and they only stand in the way of others.  What is left is keyed once for
+each way to leave out one or two groups, and a key that exactly one record of each side has proposes
+a link.  Only keys are counted, and only those of left records that have no equal, so no record is
+compared with all others of its block.
 
 How much a proposal weighs is learned from the data: how often linked records differ in just these
 groups, against how many records would agree on the rest by chance, given how common their values
@@ -24,10 +26,24 @@ from crashlake.functions.columns import value_hash
 from crashlake.sources.tables import stage
 
 
-def _keyed(records: DataFrame, groups: Sequence[str], left_out: list[tuple[int, ...]]) -> DataFrame:
-    """Each record once for every pattern of groups that are left out."""
-    keys = [F.xxhash64(*[g for i, g in enumerate(groups) if i not in pattern]) for pattern in left_out]
-    return records.select("id", "is_left", F.posexplode(F.array(*keys)).alias("pattern", "key"))
+def _proposed(records: DataFrame, groups: Sequence[str], left_out: list[tuple[int, ...]]) -> DataFrame:
+    """Pairs that alone agree in all groups but those of a pattern, with the first such pattern."""
+    # A right record's id is counted down from -1, so that the highest and lowest tell a pair.
+    who = F.when(F.col("is_left"), F.col("id")).otherwise(-1 - F.col("id"))
+    alike = stage(records.groupBy(*groups).agg(F.min(who).alias("low"), F.max(who).alias("high"), F.count("*").alias("n")), "alike_records")
+    pair = (F.col("n") == 2) & (F.col("low") < 0) & (F.col("high") >= 0)
+    ids = [F.col("high").alias("left_id"), (-1 - F.col("low")).alias("right_id")]
+    # The number of the pattern is part of the key, which so has a single column.
+    bits = len(left_out).bit_length()
+    keys = [F.shiftleft(F.xxhash64(*[g for i, g in enumerate(groups) if i not in pattern]), bits).bitwiseOR(F.lit(number).cast("long"))
+            for number, pattern in enumerate(left_out) if pattern]
+    single = F.when(F.col("n") == 1, F.col("low")).alias("who")
+    keyed = alike.select(single, "n", F.explode(F.array(*keys)).alias("key"))
+    asked = stage(alike.where("n = 1 and low >= 0").select(F.explode(F.array(*keys)).alias("key")), "asked_keys")
+    alone = keyed.join(asked, "key", "left_semi").groupBy("key").agg(F.min("who").alias("low"), F.max("who").alias("high"), F.sum("n").alias("n")).where(pair)
+    return (alike.where(pair).select(*ids, F.lit(0).alias("pattern"))
+            .union(alone.select(*ids, F.col("key").bitwiseAND(F.lit((1 << bits) - 1)).cast("int").alias("pattern"))
+                   .groupBy("left_id", "right_id").agg(F.min("pattern").alias("pattern"))))
 
 
 def link_records(left: DataFrame, right: DataFrame, groups: Mapping[str, Sequence[str]], certainty: float = 0.95) -> DataFrame:
@@ -52,12 +68,10 @@ def link_records(left: DataFrame, right: DataFrame, groups: Mapping[str, Sequenc
 
     links, open_records = None, every
     while True:
-        one = F.count_if("is_left") == 1
-        alone = (_keyed(open_records, names, left_out).groupBy("pattern", "key")
-                 .agg(F.max(F.when(F.col("is_left"), F.col("id"))).alias("left_id"), F.max(F.when(~F.col("is_left"), F.col("id"))).alias("right_id"),
-                      (one & (F.count("*") == 2)).alias("unique")).where("unique and left_id is not null and right_id is not null"))
+        if open_records.select("is_left").distinct().count() < 2:
+            break  # no record is left on one of the sides
         # Patterns are listed from none to two groups left out, so the first is how the pair differs.
-        pairs = stage(alone.groupBy("left_id", "right_id").agg(F.min("pattern").alias("pattern")), "proposed_links")
+        pairs = stage(_proposed(open_records, names, left_out), "proposed_links")
         seen = {r["pattern"]: r["count"] for r in pairs.groupBy("pattern").count().collect()}  # at most one row for each pattern
         if not seen:
             break

@@ -5,13 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from crashlake.operators.linkage import _proposed, link_records
 from crashlake.plans import clusters, linkage, sketches
 from crashlake.plans.deliveries import current_deliveries, is_header_line
 from crashlake.plans.silver import build_silver
+from crashlake.session import local_path, shared_folder
 from crashlake.streaming import aggregates, distinct
 from tests.conftest import as_rows
 
@@ -103,6 +107,34 @@ def test_links_without_the_official_id(spark, bronze, scratch):
     assert sum(r["UIDENTSTLAE_vorab"] in gone for r in links.collect()) <= 0.05 * len(gone)
 
 
+def test_proposed_links_equal_a_plain_count(spark):
+    draw = random.Random(4)
+    records = [(i // 2, i % 2 == 0, *[draw.randrange(n) for n in (40, 6, 4, 3)]) for i in range(160)]
+    patterns, want = [p for n in range(3) for p in combinations(range(4), n)], {}
+    for number, pattern in enumerate(patterns):
+        alike = defaultdict(list)
+        for record in records:
+            alike[tuple(v for i, v in enumerate(record[2:]) if i not in pattern)].append(record)
+        for found in alike.values():
+            if len(found) == 2 and found[0][1] != found[1][1]:
+                left, right = sorted(found, key=lambda r: not r[1])
+                want.setdefault((left[0], right[0]), number)
+    rows = spark.createDataFrame(records, "id long, is_left boolean, a long, b long, c long, d long")
+    got = {(r["left_id"], r["right_id"]): r["pattern"] for r in _proposed(rows, list("abcd"), patterns).collect()}
+    assert got == want and {0, 1} < set(want.values())
+
+
+def test_linking_ends_when_one_side_is_linked(spark):
+    def rounds():
+        return len(list(Path(local_path(shared_folder(spark)), "staged").glob("proposed_links-*")))
+
+    names = {c: [c] for c in "abcd"}
+    right = spark.range(2000).selectExpr("id", "id * 7 a", "id * 5 b", "id * 3 c", "id d")
+    before = rounds()
+    links = link_records(right.where("id < 500"), right, names).collect()
+    assert sorted(map(tuple, links)) == [(i, i) for i in range(500)] and rounds() == before + 1
+
+
 def test_every_record_passes_the_feed_once(spark, odd_tables, scratch):
     raw = spark.read.parquet(f"{odd_tables}/unfall_roh.parquet")
     names, want = raw.columns, raw.where(~is_header_line()).drop("quelldatei", "datei_zeit").distinct()
