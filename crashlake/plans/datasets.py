@@ -7,7 +7,7 @@ the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,34 +20,45 @@ from crashlake.plans import codebook as cb
 
 ACCIDENT_KEYS = ["jahr", "monat", "wochentag", "wochentag_nr", "stunde", "bundesland"]
 MODE_KEYS = ["jahr", "bundesland", "verkehrsmittel", "unfalltyp"]
+CELL_KEYS = ["jahr", "bundesland", "lat", "lon"]
+#: Map cells with fewer accidents in a year and state are left out.
+LEAST_IN_CELL = 5
 
 
 def _fatal() -> F.Column:
     return F.count_if(F.coalesce(F.col("ist_toedlich"), F.lit(False))).alias("toedliche")
 
 
-def dataset_accidents(silver: DataFrame) -> DataFrame:
-    """``ds_unfaelle``: accidents and fatal accidents by year, month, weekday, hour, state."""
-    return silver.groupBy(*ACCIDENT_KEYS).agg(F.count(F.lit(1)).alias("unfaelle"), _fatal())
+def add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts by ``keys`` from finer ones, or from those of several parts of a table."""
+    names = [c for c in counts.columns if c in ("unfaelle", "beteiligungen", "toedliche")]
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])
 
 
-def dataset_modes(bridge: DataFrame) -> DataFrame:
+def dataset_accidents(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``ds_unfaelle``: accidents and fatal accidents by year, month, weekday, hour, state.
+
+    Here and below, ``by`` names further columns to count by."""
+    return silver.groupBy(*by, *ACCIDENT_KEYS).agg(F.count(F.lit(1)).alias("unfaelle"), _fatal())
+
+
+def dataset_modes(bridge: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``ds_verkehrsmittel``: involvements (not accidents) by year, state, mode, type."""
-    return bridge.groupBy(*MODE_KEYS).agg(F.count(F.lit(1)).alias("beteiligungen"), _fatal())
+    return bridge.groupBy(*by, *MODE_KEYS).agg(F.count(F.lit(1)).alias("beteiligungen"), _fatal())
 
 
-def dataset_geo_grid(silver: DataFrame, min_count: int = 5, digits: int = 1,
-                     box: Mapping = cb.GERMANY_BOX) -> DataFrame:
+def dataset_geo_grid(silver: DataFrame, min_count: int = LEAST_IN_CELL, digits: int = 1,
+                     box: Mapping = cb.GERMANY_BOX, by: Sequence[str] = ()) -> DataFrame:
     """``ds_karte``: accidents per year, state and grid cell inside the box.
 
     The box is tested on unrounded coordinates; cells below ``min_count`` accidents are
     dropped per year and state.  Never take totals from this dataset.
     """
-    inside = within_bbox(silver.select("jahr", "bundesland", "lat", "lon", "ist_toedlich"),
+    inside = within_bbox(silver.select(*by, *CELL_KEYS, "ist_toedlich"),
                          "lat", "lon", box)
-    out = grid_counts(inside, "lat", "lon", ["jahr", "bundesland"], [_fatal()], digits=digits,
+    out = grid_counts(inside, "lat", "lon", [*by, "jahr", "bundesland"], [_fatal()], digits=digits,
                       min_count=min_count, count_col="unfaelle")
-    return out.select("jahr", "bundesland", "lat", "lon", "unfaelle", "toedliche")
+    return out.select(*by, *CELL_KEYS, "unfaelle", "toedliche")
 
 
 def dataset_states(silver: DataFrame, population: DataFrame) -> DataFrame:
@@ -58,6 +69,11 @@ def dataset_states(silver: DataFrame, population: DataFrame) -> DataFrame:
     """
     per_state = (silver.groupBy("jahr", "bundesland")
                  .agg(F.count(F.lit(1)).alias("unfaelle"), _fatal()))
+    return with_residents(per_state, population)
+
+
+def with_residents(per_state: DataFrame, population: DataFrame) -> DataFrame:
+    """Yearly accidents of each state with its population."""
     joined = enrich(per_state, population.select("bundesland", "einwohner"), "bundesland")
     return joined.select("jahr", "bundesland", "einwohner", "unfaelle", "toedliche")
 

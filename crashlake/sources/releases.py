@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crashlake.sources.tables import load_table, save_table, table_exists
+from crashlake.sources.tables import load_table, make_folder, save_table, table_exists
 
 #: For each table the folders of its parts, by the part's name.
 Contents = dict[str, dict[str, str]]
@@ -59,12 +59,22 @@ class Releases:
     def contents(self) -> Contents:
         return {name: dict(parts) for name, parts in self.steps[-1]["contents"].items()} if self.steps else {}
 
-    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
+    def write(self, table: str, df: DataFrame) -> str:
         """Stores a part of a table in a new folder, which no reader sees before it is published."""
         path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
-        save_table(df, path, partition_by=[partition_by] if partition_by else None)
+        save_table(df, path)
         return path
 
+    def write_parts(self, table: str, df: DataFrame, number: str, count: int) -> list[str]:
+        """Stores ``count`` parts of a table at once, each in a new folder; column ``number`` (from 0) tells
+        whose a row is.  Rows stay in the tasks they are in, so a large part is written by many."""
+        path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
+        save_table(df, path, partition_by=[number], rebalance=False)
+        parts = [f"{path}/{number}={i}" for i in range(count)]
+        for part in parts:
+            make_folder(self.spark, part)
+        return parts
+
     def read(self, parts: Mapping[str, str], schema: T.StructType) -> DataFrame:
         """The rows of all parts of a table."""
         return self.spark.read.schema(schema).parquet(*sorted(parts.values()))

@@ -7,9 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from crashlake.plans.datasets import dataset_accidents
+from crashlake.plans import codebook as cb
+from crashlake.plans import releases
+from crashlake.plans.datasets import dataset_accidents, dataset_geo_grid, dataset_modes, dataset_states
 from crashlake.plans.releases import release_deliveries
-from crashlake.plans.silver import build_silver
+from crashlake.plans.silver import build_bridge, build_silver
 from crashlake.sources.releases import Releases
 from tests.conftest import as_rows
 
@@ -81,3 +83,22 @@ def test_a_corrected_delivery_replaces_its_year(spark, tables, scratch, database
     rows = release_deliveries(old.unionByName(new), population, scratch, database).collect()
     assert sorted(r["release"] for r in rows) == [1, 2]
     assert {r[0] for r in spark.table(f"{database}.bronze").select("quelldatei").distinct().collect()} == {"unfaelle_2021_neu.csv"}
+
+
+def test_waiting_deliveries_are_built_together(spark, tables, scratch, database, monkeypatch):
+    bronze, population = tables
+    built = []
+    monkeypatch.setattr(releases, "build_silver", lambda rows: built.append(rows) or build_silver(rows))
+    release_deliveries(files(bronze, 2019), population, scratch, database)
+    without_flags = files(bronze, 2020).withColumns({c: F.lit(None).cast("int") for c in cb.FLAG_SOURCES.values()})
+    waiting = files(bronze, 2019, 2021, 2022).unionByName(without_flags)
+    rows = release_deliveries(waiting, population, scratch, database).collect()
+    assert sorted(r["release"] for r in rows) == [1, 2, 3, 4]
+    assert len(built) == 2  # once in each run, however many deliveries wait
+
+    silver = build_silver(waiting)
+    expected = {"silver": silver, "beteiligte": build_bridge(silver), "ds_unfaelle": dataset_accidents(silver),
+                "ds_verkehrsmittel": dataset_modes(build_bridge(silver)), "ds_karte": dataset_geo_grid(silver),
+                "ds_bundesland": dataset_states(silver, population)}
+    for name, df in expected.items():
+        assert as_rows(spark.table(f"{database}.{name}").select(*df.columns).collect()) == as_rows(df.collect()), name
